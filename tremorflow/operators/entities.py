@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorflow.functions import text as T
-from tremorflow.session import bounded_broadcast
+from tremorflow.session import BROADCAST_ROW_LIMIT
 
 MENTION = "struct<start:int,len:int,label:string,text:string>"
 
@@ -22,25 +22,20 @@ def lexicon_terms(lexicon: DataFrame) -> DataFrame:
             .withColumn("n", F.size(F.split("term", " "))))
 
 
-def _max_words(terms: DataFrame) -> int:
-    n = terms.agg(F.max("n")).first()[0]
-    return int(n or 0)
-
-
-def _ngrams(toks: Column, max_n: int) -> Column:
-    """All (start, len, text) token n-grams up to ``max_n`` words."""
-    grams = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.lit(max_n)),
-        lambda n: F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size(toks) - n, F.lit(0))),
-            lambda i: F.struct(i.cast("int").alias("start"), n.cast("int").alias("len"),
-                               F.array_join(F.slice(toks, i + 1, n), " ").alias("gram")))))
-    return F.filter(grams, lambda g: g["start"] + g["len"] <= F.size(toks))
+def _lexicon_lookup(lexicon: DataFrame) -> tuple[DataFrame, int]:
+    """The (term, label) lookup, broadcast when its size is within bounds, and the longest term's
+    word count; one small job reads both figures."""
+    terms = lexicon_terms(lexicon)
+    stats = terms.agg(F.max("n").alias("max_n"), F.count("*").alias("rows")).first()
+    lookup = terms.select(F.col("term").alias("_gram"), F.col("label").alias("_label"))
+    if (stats["rows"] or 0) <= BROADCAST_ROW_LIMIT:
+        lookup = F.broadcast(lookup)
+    return lookup, max(int(stats["max_n"] or 0), 1)
 
 
 def _resolve_overlaps(cands: Column) -> Column:
     """Keep the longest occurrences first, then the earliest; drop any that overlap a kept one.
-    The result is ordered by start."""
+    The result is ordered by start. Lists of one mention (the common case) skip the search."""
     ranked = F.array_sort(cands, lambda a, b: (
         F.when(a["len"] > b["len"], -1).when(a["len"] < b["len"], 1)
         .when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1)
@@ -49,32 +44,41 @@ def _resolve_overlaps(cands: Column) -> Column:
     kept = F.aggregate(ranked, empty, lambda acc, c: F.when(
         F.exists(acc, lambda k: (k["start"] < c["start"] + c["len"]) & (c["start"] < k["start"] + k["len"])),
         acc).otherwise(F.concat(acc, F.array(c))))
-    return F.array_sort(kept)
-
-
-def lexicon_mentions(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """``key`` and ``mentions`` (array of start, len, label, text, ordered by start) for rows of
-    ``df`` whose text names at least one lexicon term; case must match exactly.
-
-    The n-gram explode and the broadcast join stay in one stage; only matches are grouped by
-    ``key``, which needs no exchange when ``df`` is already partitioned by it.
-    """
-    terms = lexicon_terms(lexicon)
-    max_n = _max_words(terms)
-    lookup = bounded_broadcast(terms.select(F.col("term").alias("gram"), "label"))
-    grams = df.select(key, F.explode(_ngrams(T.case_tokens(F.col(text)), max(max_n, 1))).alias("g")) \
-        .select(key, "g.start", "g.len", "g.gram")
-    hits = grams.join(lookup, "gram")
-    cands = hits.groupBy(key).agg(F.collect_list(F.struct(
-        F.col("start"), F.col("len"), F.col("label"), F.col("gram").alias("text"))).alias("c"))
-    return cands.select(key, _resolve_overlaps(F.col("c")).cast(f"array<{MENTION}>").alias("mentions"))
+    return F.when(F.size(cands) <= 1, cands).otherwise(F.array_sort(kept))
 
 
 def with_lexicon_mentions(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """``df`` with ``mentions`` added; an empty array where the text names nothing."""
-    found = lexicon_mentions(df, key, text, lexicon)
-    return (df.join(found, key, "left")
-            .withColumn("mentions", F.coalesce("mentions", F.array().cast(f"array<{MENTION}>"))))
+    """``df`` with ``mentions``: the lexicon terms its text names, as (start, len, label, text)
+    ordered by start; an empty array when none. ``key`` must be unique per row.
+
+    A term occurs where its space-separated words equal consecutive tokens, case included. Token
+    n-grams are generated per token position in generated code, joined to the broadcast lexicon and
+    filtered in the same stage; each row also sends one marker row so that rows without a mention
+    survive. Grouping by ``key`` then needs no exchange when ``df`` is already partitioned by it,
+    and the input is computed once, not joined back to itself.
+    """
+    lookup, max_n = _lexicon_lookup(lexicon)
+    cols = df.columns
+    base = df.select(F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"), F.col(key).alias("_key"),
+                     T.case_tokens(F.col(text)).alias("_toks"))
+    pos = base.select("_row", "_key", "_toks", F.posexplode_outer("_toks").alias("_i", "_t"))
+    i = F.coalesce(F.col("_i"), F.lit(0))
+    marker = F.when(i == 0, F.struct(F.lit(-1).alias("start"), F.lit(0).alias("len"),
+                                     F.lit(None).cast("string").alias("gram")))
+    grams = [F.struct(i.cast("int").alias("start"), F.lit(n).alias("len"),
+                      F.array_join(F.slice("_toks", i + 1, F.lit(n)), " ").alias("gram"))
+             for n in range(1, max_n + 1)]
+    exploded = pos.select("_row", "_key", F.size("_toks").alias("_sz"),
+                          F.explode(F.array(marker, *grams)).alias("_g")).filter(
+        F.col("_g").isNotNull() & ((F.col("_g.len") == 0) | (F.col("_g.start") + F.col("_g.len") <= F.col("_sz"))))
+    hits = exploded.join(lookup, F.col("_g.gram") == F.col("_gram"), "left").filter(
+        (F.col("_g.len") == 0) | F.col("_label").isNotNull())
+    found = F.when(F.col("_label").isNotNull(), F.struct(
+        F.col("_g.start").alias("start"), F.col("_g.len").alias("len"), F.col("_label").alias("label"),
+        F.col("_g.gram").alias("text")))
+    grouped = hits.groupBy("_key").agg(F.first("_row").alias("_row"),
+                                       F.collect_list(found).alias("_c"))
+    return grouped.select("_row.*", _resolve_overlaps(F.col("_c")).cast(f"array<{MENTION}>").alias("mentions"))
 
 
 def location_of(mentions: Column) -> Column:

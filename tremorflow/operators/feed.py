@@ -19,7 +19,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Columns other than ``value`` (such as ``received_at``) are carried along; repeats stay.
     """
-    parsed = drop_blank_lines(lines).withColumn("env", E.parse_envelope(F.col("value")))
+    # The parse sits in a one-element generator so that filters on its result are not pushed
+    # below it and the JSON is parsed once per line, not once per expression that reads it.
+    others = [c for c in lines.columns if c != "value"]
+    parsed = drop_blank_lines(lines).select(
+        *others, "value", F.explode(F.array(E.parse_envelope(F.col("value")))).alias("env"))
     reason = E.reject_reason(F.col("value"), F.col("env"))
     return (parsed
             .withColumn("reason", reason)

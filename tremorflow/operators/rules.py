@@ -57,10 +57,12 @@ def _any_term(feature: Column, terms: list[str]) -> Column:
     return F.coalesce(F.arrays_overlap(feature, F.array(*[F.lit(t) for t in sorted(terms)])), F.lit(False))
 
 
-def rule_conditions(rows: list, env: Column, apply_retweet_flag: bool = True) -> dict[int, Column]:
-    """One boolean column per rule id from collected rule rows."""
-    feats = post_features(env)
-    retweet = E.is_retweet(env)
+def rule_conditions(rows: list, env: Column | None, apply_retweet_flag: bool = True,
+                    feats: dict[str, Column] | None = None, retweet: Column | None = None) -> dict[int, Column]:
+    """One boolean column per rule id from collected rule rows; features come from ``env`` unless
+    precomputed columns are given."""
+    feats = feats if feats is not None else post_features(env)
+    retweet = retweet if retweet is not None else E.is_retweet(env)
     by_rule: dict[int, dict[int, dict[str, list[str]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
     excludes: dict[int, bool] = {}
     for r in rows:
@@ -85,17 +87,33 @@ def rule_conditions(rows: list, env: Column, apply_retweet_flag: bool = True) ->
     return conds
 
 
-def matched_rule_ids(rows: list, env: Column) -> Column:
+def matched_rule_ids(rows: list, env: Column | None, feats: dict[str, Column] | None = None,
+                     retweet: Column | None = None) -> Column:
     """Ascending ids of the rules that hold for the envelope; an empty array when none."""
-    conds = rule_conditions(rows, env)
+    conds = rule_conditions(rows, env, feats=feats, retweet=retweet)
     if not conds:
         return F.array().cast("array<int>")
     return F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in sorted(conds.items())]))
 
 
+FEATURE_COLUMNS = {k: f"_f_{k}" for k in KINDS}
+
+
+def with_features(posts: DataFrame) -> DataFrame:
+    """Add the token, hashtag, topic and author features and the retweet flag as columns, computed
+    once per row: a one-element generator keeps later filters from re-evaluating them."""
+    feats = post_features(F.col("env"))
+    packed = F.struct(*[feats[k].alias(c) for k, c in FEATURE_COLUMNS.items()],
+                      E.is_retweet(F.col("env")).alias("_f_rt"))
+    return posts.select("*", F.inline(F.array(packed)))
+
+
 def match_rules_expr(posts: DataFrame, rows: list) -> DataFrame:
     """Posts that some rule keeps, with ``rule_ids``; evaluated per row, no shuffle."""
-    return (posts.withColumn("rule_ids", matched_rule_ids(rows, F.col("env")))
+    feats = {k: F.col(c) for k, c in FEATURE_COLUMNS.items()}
+    ids = matched_rule_ids(rows, None, feats=feats, retweet=F.col("_f_rt"))
+    return (with_features(posts).withColumn("rule_ids", ids)
+            .drop(*FEATURE_COLUMNS.values(), "_f_rt")
             .filter(F.size("rule_ids") > 0))
 
 
