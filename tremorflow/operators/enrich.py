@@ -37,6 +37,12 @@ def enrich(posts: DataFrame, id_col: str, text_col: str, lexicon: DataFrame, gaz
     located = named.withColumn("location", location_of(F.col("mentions")))
     coded = geocode(located, "location", gazetteer)
     text = F.col(text_col)
+    # The last date and time mentions are extracted once per row (a one-element generator keeps
+    # the parsers below from re-running the extraction for every field they read).
+    last = F.struct(F.try_element_at(T.date_mentions(text), F.lit(-1)).alias("_date_mention"),
+                    F.try_element_at(T.time_mentions(text), F.lit(-1)).alias("_time_mention"),
+                    T.magnitude(text).alias("_magnitude"))
+    coded = coded.select("*", F.inline(F.array(last)))
     return coded.select(
         F.col(id_col).alias("ml_tweet_id"),
         text.alias("ml_translated_text"),
@@ -44,9 +50,9 @@ def enrich(posts: DataFrame, id_col: str, text_col: str, lexicon: DataFrame, gaz
         "place_id",
         F.col("lat").alias("ml_geo_lat"),
         F.col("lng").alias("ml_geo_lng"),
-        T.magnitude(text).alias("ml_magnitude"),
-        T.event_date(text).alias("ml_date"),
-        T.event_time(text).alias("ml_time"),
+        F.col("_magnitude").alias("ml_magnitude"),
+        T.parse_date_mention(F.col("_date_mention")).alias("ml_date"),
+        T.parse_time_mention(F.col("_time_mention")).alias("ml_time"),
         T.placeholder_label(F.col(id_col), seed).alias("ml_label"),
         *keep,
     )
