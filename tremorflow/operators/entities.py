@@ -41,8 +41,10 @@ def _resolve_overlaps(cands: Column) -> Column:
         .when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1)
         .when(a["label"] < b["label"], -1).when(a["label"] > b["label"], 1).otherwise(0)))
     empty = F.filter(ranked, lambda x: F.lit(False))
+    # The same span under two labels is one occurrence per label, not an overlap.
     kept = F.aggregate(ranked, empty, lambda acc, c: F.when(
-        F.exists(acc, lambda k: (k["start"] < c["start"] + c["len"]) & (c["start"] < k["start"] + k["len"])),
+        F.exists(acc, lambda k: (k["start"] < c["start"] + c["len"]) & (c["start"] < k["start"] + k["len"])
+                 & ~((k["start"] == c["start"]) & (k["len"] == c["len"]))),
         acc).otherwise(F.concat(acc, F.array(c))))
     return F.when(F.size(cands) <= 1, cands).otherwise(F.array_sort(kept))
 
