@@ -29,7 +29,7 @@ def reject_reason(value: Column, env: Column) -> Column:
     The syntax-only parse runs just for lines the full parse flagged.
     """
     syntax_bad = F.from_json(value, _SYNTAX_ONLY, STRICT_JSON)[CORRUPT].isNotNull()
-    corrupt = env[CORRUPT].isNotNull() & syntax_bad
+    corrupt = env.isNull() | (env[CORRUPT].isNotNull() & syntax_bad)
     data = env["data"]
     return (F.when(corrupt, F.lit("corrupt"))
             .when(data.isNull(), F.lit("no_data"))

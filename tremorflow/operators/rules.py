@@ -128,10 +128,11 @@ def match_rules_join(posts: DataFrame, rules: DataFrame) -> DataFrame:
     need = bounded_broadcast(norm.groupBy("rule_id").agg(
         F.countDistinct("clause").alias("n_clauses"), F.first("exclude_retweets").alias("exclude_retweets")))
     feats = post_features(F.col("env"))
+    def tag(kind: str):
+        return lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("term"))
+
     tagged = F.flatten(F.array(*[
-        F.transform(F.coalesce(feats[k], F.array().cast("array<string>")),
-                    lambda v, k=k: F.struct(F.lit(k).alias("kind"), v.alias("term")))
-        for k in KINDS]))
+        F.transform(F.coalesce(feats[k], F.array().cast("array<string>")), tag(k)) for k in KINDS]))
     exploded = posts.select("post_id", E.is_retweet(F.col("env")).alias("retweet"),
                             F.explode(F.array_distinct(tagged)).alias("f")).select(
         "post_id", "retweet", "f.kind", "f.term")
