@@ -147,7 +147,8 @@ def key_audit(store: DataFrame) -> DataFrame:
 
 
 # CSV export: quoted where needed, quotes doubled, one header line per part.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(df: DataFrame, folder: str) -> None:

@@ -96,6 +96,13 @@ def enrich_raw_store(spark: SparkSession, folder: str) -> DataFrame:
     return S.insert_processed(spark, table, good, f"{work}/inserted")
 
 
+def split_rejects_ids(spark: SparkSession, folder: str) -> list:
+    """The archive ids the processed table refuses (blank ids excluded)."""
+    archive = read_table(spark, folder, "post_archive").select("row_index", "tweet_id", "tweet_text")
+    return EN.archive_rejects(archive, read_table(spark, folder, "lexicon"),
+                              read_table(spark, folder, "gazetteer")).filter("tweet_id <> ''").collect()
+
+
 def scan_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_posts").select(*RAW_COLUMNS)
 

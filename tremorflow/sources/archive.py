@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # Options that read a quoted, multi-line CSV export back exactly; every value stays text.
 CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
-                    "inferSchema": "false", "mode": "PERMISSIVE"}
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "false"}
+                    "inferSchema": "false", "mode": "PERMISSIVE",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_posts_csv(spark: SparkSession, path: str, index_column: str = "row_index",
