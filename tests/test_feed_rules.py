@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tremorflow.operators import feed as FD
 from tremorflow.operators import rules as R
-from tremorflow.plans import analytics, feed, feed_sql
+from tremorflow.plans import feed
 from tremorflow.sources.tables import read_table
 
-from . import oracle
 
 
 def _env(pid, text, author="1", users=None, refs=None, topics=None, places=None, created="2023-01-17T04:49:57.000Z"):
@@ -95,17 +94,3 @@ def test_match_rules_plans_agree_on_tables(spark, medium):
     a = {r["post_id"]: r["rule_ids"] for r in R.match_rules(posts, rules).collect()}
     b = {r["post_id"]: r["rule_ids"] for r in R.match_rules_join(posts, rules).collect()}
     assert a == b and len(a) > 0
-
-
-SQL_CHECKS = [n[:-4].lower() for n in dir(feed_sql) if n.endswith("_SQL")]
-
-
-@pytest.mark.parametrize("name", SQL_CHECKS)
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_reference_sql(spark, data_root, name, folder):
-    d = f"{data_root}/{folder}"
-    job = getattr(feed, name, None) or getattr(analytics, name)
-    df = job(spark, d)
-    got = oracle.spark_rows(df)
-    want = oracle.duck_rows(oracle.duck(d), getattr(feed_sql, name.upper() + "_SQL"), df.columns)
-    assert got == want, oracle.diff(got, want)

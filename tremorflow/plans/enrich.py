@@ -12,7 +12,7 @@ from tremorflow.operators.entities import entity_rows, location_of, with_lexicon
 from tremorflow.operators.geocode import gazetteer_ambiguity as _ambiguity
 from tremorflow.operators.geocode import geocode
 from tremorflow.plans.feed import kept_posts
-from tremorflow.session import use_utc
+from tremorflow.session import use_utc, work_path
 from tremorflow.sources.tables import read_table
 
 
@@ -88,7 +88,11 @@ def to_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return EN.archive_rejects(_archive(spark, folder), _lex(spark, folder), _gaz(spark, folder))
+    """Archive rows the processed table would refuse, written to a rejects table and read back."""
+    target = f"{work_path(spark, 'split_rejects')}/rejects"
+    EN.archive_rejects(_archive(spark, folder), _lex(spark, folder), _gaz(spark, folder)) \
+        .write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def feed_enriched(spark: SparkSession, folder: str) -> DataFrame:

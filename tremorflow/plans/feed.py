@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorflow.operators import feed as FD
 from tremorflow.operators import rules as R
-from tremorflow.session import bounded_broadcast, use_utc
+from tremorflow.session import bounded_broadcast, use_utc, work_path
 from tremorflow.sources.tables import read_table
 
 
@@ -35,7 +35,10 @@ def parse_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return FD.quarantine_rejects(_lines(spark, folder))
+    """Bad lines with their reason, written to a quarantine table and read back."""
+    target = f"{work_path(spark, 'quarantine')}/quarantine"
+    FD.quarantine_rejects(_lines(spark, folder)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def flatten_posts(spark: SparkSession, folder: str) -> DataFrame:

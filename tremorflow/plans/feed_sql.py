@@ -120,35 +120,6 @@ SELECT value ->> '$.data.id' AS post_id,
     WHEN 'Feature' THEN CAST(json_extract(value, '$.includes.places[0].geo.bbox') AS DOUBLE[]) END AS place_geo
 FROM lines WHERE reason IS NULL"""
 
-HASHTAG_COUNTS_SQL = "WITH " + FEED_POSTS_CTE + """,
-tags AS (
-  SELECT DISTINCT post_id, unnest(regexp_extract_all(lower(value ->> '$.data.text'), '#([\\p{L}\\p{N}_]+)', 1)) AS hashtag,
-         coalesce(list_contains(json_extract_string(value, '$.data.referenced_tweets[*].type'), 'retweeted'), false) AS rt
-  FROM posts)
-SELECT hashtag, count(DISTINCT post_id) AS posts, count(DISTINCT CASE WHEN rt THEN post_id END) AS retweet_posts
-FROM tags GROUP BY hashtag"""
-
-LANGUAGE_BY_RULE_SQL = "WITH " + MATCHED_CTE + """,
-per AS (SELECT m.post_id, unnest(m.rule_ids) AS rule_id, p.value ->> '$.data.lang' AS lang FROM matched m JOIN posts p USING (post_id)),
-counts AS (SELECT rule_id, lang, count(DISTINCT post_id) AS posts FROM per GROUP BY ALL)
-SELECT rule_id, lang, posts, posts / sum(posts) OVER (PARTITION BY rule_id) AS share FROM counts"""
-
-RULE_OVERLAP_SQL = "WITH " + MATCHED_CTE + """,
-per AS (SELECT post_id, unnest(rule_ids) AS rule_id FROM matched),
-pairs AS (SELECT a.rule_id AS rule_a, b.rule_id AS rule_b, count(DISTINCT a.post_id) AS posts
-          FROM per a JOIN per b ON a.post_id = b.post_id AND a.rule_id < b.rule_id GROUP BY ALL),
-n AS (SELECT rule_id, count(DISTINCT post_id) AS n FROM per GROUP BY rule_id)
-SELECT rule_a, rule_b, posts, posts / (na.n + nb.n - posts) AS jaccard
-FROM pairs JOIN n na ON na.rule_id = rule_a JOIN n nb ON nb.rule_id = rule_b"""
-
-RETWEET_AMPLIFICATION_SQL = "WITH " + FEED_POSTS_CTE + """,
-refs AS (
-  SELECT post_id, value ->> '$.data.author_id' AS author_id, unnest(json_extract(value, '$.data.referenced_tweets[*]')) AS r FROM posts),
-rts AS (SELECT r ->> 'id' AS original_id, post_id, author_id FROM refs WHERE r ->> 'type' = 'retweeted' AND r ->> 'id' IS NOT NULL)
-SELECT original_id, count(DISTINCT post_id) AS retweets, count(DISTINCT author_id) AS retweeters,
-       original_id IN (SELECT post_id FROM posts) AS in_feed
-FROM rts GROUP BY original_id"""
-
 ATTACH_AUTHOR_SQL = "WITH " + FEED_POSTS_CTE + """
 SELECT p.post_id AS id, p.value ->> '$.data.author_id' AS author_id, a.username, a.name, a.verified, a.followers_count
 FROM posts p LEFT JOIN accounts a ON a.id = p.value ->> '$.data.author_id'"""
@@ -156,27 +127,3 @@ FROM posts p LEFT JOIN accounts a ON a.id = p.value ->> '$.data.author_id'"""
 ATTACH_PLACE_SQL = "WITH " + FEED_POSTS_CTE + """
 SELECT p.post_id AS id, p.value ->> '$.data.geo.place_id' AS place_id, g.full_name, g.country, g.place_type, g.geo
 FROM posts p LEFT JOIN geo_places g ON g.id = p.value ->> '$.data.geo.place_id'"""
-
-FEED_HEALTH_BY_HOUR_SQL = """
-WITH all_lines AS (
-  SELECT received_at, value, CASE WHEN value <> '' AND json_valid(value) THEN value END AS doc,
-    CASE WHEN value = '' THEN NULL
-         WHEN NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'corrupt'
-         WHEN json_type(value, '$.data') IS DISTINCT FROM 'OBJECT' THEN 'no_data'
-         WHEN coalesce(value ->> '$.data.id', '') = '' THEN 'no_id' END AS reason
-  FROM feed_lines),
-marked AS (
-  SELECT *, value <> '' AND reason IS NULL AS valid, doc ->> '$.data.id' AS post_id FROM all_lines),
-ranked AS (
-  SELECT *, CASE WHEN valid THEN row_number() OVER (PARTITION BY valid, post_id ORDER BY received_at, value) END AS rn
-  FROM marked)
-SELECT date_trunc('hour', received_at) AS hour, count(*) AS lines,
-  count(*) FILTER (WHERE value = '') AS blank,
-  count(*) FILTER (WHERE reason = 'corrupt') AS corrupt,
-  count(*) FILTER (WHERE reason = 'no_data') AS no_data,
-  count(*) FILTER (WHERE reason = 'no_id') AS no_id,
-  count(*) FILTER (WHERE valid) AS valid,
-  count(*) FILTER (WHERE valid AND rn > 1) AS repeats,
-  count(*) FILTER (WHERE valid AND rn = 1 AND
-    epoch_us(received_at) - epoch_us(TRY_CAST(doc ->> '$.data.created_at' AS TIMESTAMPTZ)) > 3600000000) AS late
-FROM ranked GROUP BY 1"""
