@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tremorflow.functions import envelope as E
 from tremorflow.functions import text as T
 from tremorflow.functions.geo import haversine_km
+from tremorflow.session import bounded_broadcast
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
@@ -43,16 +44,18 @@ def rule_overlap(kept: DataFrame) -> DataFrame:
                     (F.col("posts") / (F.col("n_a") + F.col("n_b") - F.col("posts"))).alias("jaccard")))
 
 
-def author_activity(posts: DataFrame, kept: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per author: posts, rule-matched posts, retweets, first and last creation time, username."""
-    marked = posts.join(kept.select("post_id", F.lit(True).alias("m")), "post_id", "left")
+def author_activity(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per author: posts, rule-matched posts, retweets, first and last creation time, username.
+    ``posts`` carries ``rule_ids`` for every post (empty when no rule keeps it), so the feed is
+    read and parsed once. One author may hold a large share of the posts: every measure is a
+    count, minimum or maximum with map-side partial aggregation."""
     created = F.col("env.data.created_at").try_cast("timestamp")
-    per = (marked.filter(F.col("env.data.author_id").isNotNull())
+    per = (posts.filter(F.col("env.data.author_id").isNotNull())
            .groupBy(F.col("env.data.author_id").alias("author_id"))
-           .agg(F.count("*").alias("posts"), F.count("m").alias("matched"),
+           .agg(F.count("*").alias("posts"), F.count(F.when(F.size("rule_ids") > 0, 1)).alias("matched"),
                 F.count(F.when(E.is_retweet(F.col("env")), 1)).alias("retweets"),
                 F.min(created).alias("first_post"), F.max(created).alias("last_post")))
-    names = accounts.select(F.col("id").alias("author_id"), "username")
+    names = bounded_broadcast(accounts.select(F.col("id").alias("author_id"), "username"))
     return per.join(names, "author_id", "left").select(
         "author_id", "username", "posts", "matched", "retweets", "first_post", "last_post")
 
@@ -80,22 +83,28 @@ def duplicate_text_groups(posts: DataFrame) -> DataFrame:
 
 def feed_health_by_hour(parsed: DataFrame) -> DataFrame:
     """Per arrival hour: lines, blanks, rejects by reason, valid lines, repeats and late first arrivals.
-    ``parsed`` holds every line (blank ones included) with reason and post_id."""
+
+    ``parsed`` holds every line (blank ones included) with valid, reason, post_id and env. Only
+    valid lines are ranked per post id; blank and rejected lines, which have no id, skip the
+    window, so they never gather in one task under a NULL key."""
     w = Window.partitionBy("post_id").orderBy("received_at", "value")
-    valid = F.col("valid")
-    ranked = parsed.withColumn("_rn", F.when(valid, F.row_number().over(w)))
     created = F.col("env.data.created_at").try_cast("timestamp")
-    late = valid & (F.col("_rn") == 1) & (
-        F.unix_micros(F.col("received_at")) - F.unix_micros(created) > 3600 * 1_000_000)
-    return (ranked.groupBy(F.date_trunc("hour", "received_at").alias("hour"))
+    valid = (parsed.filter(F.col("valid"))
+             .select("received_at", "value", "reason", "valid", F.row_number().over(w).alias("_rn"),
+                     (F.unix_micros(F.col("received_at")) - F.unix_micros(created) > 3600 * 1_000_000).alias("_late")))
+    other = parsed.filter(~F.col("valid")).select("received_at", "value", "reason", "valid",
+                                                  F.lit(None).cast("int").alias("_rn"), F.lit(False).alias("_late"))
+    lines = valid.unionByName(other)
+    v = F.col("valid")
+    return (lines.groupBy(F.date_trunc("hour", "received_at").alias("hour"))
             .agg(F.count("*").alias("lines"),
                  F.count(F.when(F.col("value") == "", 1)).alias("blank"),
                  F.count(F.when(F.col("reason") == "corrupt", 1)).alias("corrupt"),
                  F.count(F.when(F.col("reason") == "no_data", 1)).alias("no_data"),
                  F.count(F.when(F.col("reason") == "no_id", 1)).alias("no_id"),
-                 F.count(F.when(valid, 1)).alias("valid"),
-                 F.count(F.when(valid & (F.col("_rn") > 1), 1)).alias("repeats"),
-                 F.count(F.when(late, 1)).alias("late")))
+                 F.count(F.when(v, 1)).alias("valid"),
+                 F.count(F.when(v & (F.col("_rn") > 1), 1)).alias("repeats"),
+                 F.count(F.when(v & (F.col("_rn") == 1) & F.col("_late"), 1)).alias("late")))
 
 
 def processed_summary_by_date(processed: DataFrame) -> DataFrame:

@@ -108,13 +108,16 @@ def with_features(posts: DataFrame) -> DataFrame:
     return posts.select("*", F.inline(F.array(packed)))
 
 
-def match_rules_expr(posts: DataFrame, rows: list) -> DataFrame:
-    """Posts that some rule keeps, with ``rule_ids``; evaluated per row, no shuffle."""
+def with_rule_ids(posts: DataFrame, rows: list) -> DataFrame:
+    """Every post with ``rule_ids`` (empty when no rule holds); evaluated per row, no shuffle."""
     feats = {k: F.col(c) for k, c in FEATURE_COLUMNS.items()}
     ids = matched_rule_ids(rows, None, feats=feats, retweet=F.col("_f_rt"))
-    return (with_features(posts).withColumn("rule_ids", ids)
-            .drop(*FEATURE_COLUMNS.values(), "_f_rt")
-            .filter(F.size("rule_ids") > 0))
+    return with_features(posts).withColumn("rule_ids", ids).drop(*FEATURE_COLUMNS.values(), "_f_rt")
+
+
+def match_rules_expr(posts: DataFrame, rows: list) -> DataFrame:
+    """Posts that some rule keeps, with ``rule_ids``; evaluated per row, no shuffle."""
+    return with_rule_ids(posts, rows).filter(F.size("rule_ids") > 0)
 
 
 def match_rules_join(posts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -157,6 +160,17 @@ def match_rules(posts: DataFrame, rules: DataFrame) -> DataFrame:
     return match_rules_expr(posts, rows)
 
 
+def all_posts_with_rule_ids(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every post with its ``rule_ids`` (empty when no rule holds), by whichever plan suits the
+    rule set's size."""
+    rows = collect_rule_set(rules)
+    if rows is not None:
+        return with_rule_ids(posts, rows)
+    ids = match_rules_join(posts, rules).select("post_id", "rule_ids")
+    return posts.join(ids, "post_id", "left").withColumn(
+        "rule_ids", F.coalesce("rule_ids", F.array().cast("array<int>")))
+
+
 def keyword_rule_flags(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per post and token rule: whether every clause has a term equal to a token of the
     text. Retweets are not excluded here."""

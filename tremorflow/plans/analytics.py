@@ -11,6 +11,7 @@ from tremorflow.operators import approx as AP
 from tremorflow.operators import enrich as EN
 from tremorflow.operators import feed as FD
 from tremorflow.operators import graph as G
+from tremorflow.operators import rules as R
 from tremorflow.operators.geocode import geocode
 from tremorflow.operators.entities import location_of, with_lexicon_mentions
 from tremorflow.plans.enrich import feed_enriched
@@ -32,9 +33,8 @@ def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def author_activity(spark: SparkSession, folder: str) -> DataFrame:
-    posts = feed_posts(spark, folder)
-    kept = kept_posts(spark, folder)
-    return A.author_activity(posts, kept, read_table(spark, folder, "accounts"))
+    posts = R.all_posts_with_rule_ids(feed_posts(spark, folder), read_table(spark, folder, "feed_rules"))
+    return A.author_activity(posts, read_table(spark, folder, "accounts"))
 
 
 def retweet_amplification(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,9 +117,9 @@ def gazetteer_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Location strings that found no gazetteer place, by how many posts named them."""
-    coded = geocode_locations(spark, folder)
-    loc = location_string(spark, folder)
-    misses = loc.join(coded.select("id", "place_id"), "id").filter(
-        (F.col("location") != "") & F.col("place_id").isNull())
-    return misses.groupBy("location").agg(F.countDistinct("id").alias("posts")).select(
+    named = with_lexicon_mentions(_firsts(spark, folder), "tweet_id", "tweet_text", _lex(spark, folder))
+    located = named.select("tweet_id", location_of(F.col("mentions")).alias("location"))
+    coded = geocode(located, "location", _gaz(spark, folder))
+    misses = coded.filter((F.col("location") != "") & F.col("place_id").isNull())
+    return misses.groupBy("location").agg(F.countDistinct("tweet_id").alias("posts")).select(
         "location", "posts", F.get(F.split("location", ", "), 0).alias("first_part"))
