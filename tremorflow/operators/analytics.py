@@ -61,13 +61,20 @@ def author_activity(posts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def retweet_amplification(posts: DataFrame) -> DataFrame:
-    refs = posts.select("post_id", F.col("env.data.author_id").alias("author_id"),
-                        F.explode(F.filter("env.data.referenced_tweets", lambda r: r["type"] == "retweeted")).alias("r"))
-    per = (refs.filter(F.col("r.id").isNotNull()).groupBy(F.col("r.id").alias("original_id"))
-           .agg(F.countDistinct("post_id").alias("retweets"), F.countDistinct("author_id").alias("retweeters")))
-    in_feed = posts.select(F.col("post_id").alias("original_id"), F.lit(True).alias("in_feed"))
-    return per.join(in_feed, "original_id", "left").select(
-        "original_id", "retweets", "retweeters", F.coalesce("in_feed", F.lit(False)).alias("in_feed"))
+    """Per retweeted post id: distinct retweeting posts and authors, and whether it is itself a
+    feed post. One pass: each post emits a marker for its own id and one row per retweet it makes."""
+    own = F.array(F.struct(F.col("post_id").alias("original_id"), F.lit(True).alias("is_post"),
+                           F.lit(None).cast("string").alias("by_post"), F.lit(None).cast("string").alias("by_author")))
+    rts = F.transform(
+        F.filter("env.data.referenced_tweets", lambda r: (r["type"] == "retweeted") & r["id"].isNotNull()),
+        lambda r: F.struct(r["id"].alias("original_id"), F.lit(False).alias("is_post"),
+                           F.col("post_id").alias("by_post"), F.col("env.data.author_id").alias("by_author")))
+    empty = F.array().cast("array<struct<original_id:string,is_post:boolean,by_post:string,by_author:string>>")
+    rows = posts.select(F.inline(F.concat(own, F.coalesce(rts, empty))))
+    per = rows.groupBy("original_id").agg(F.countDistinct("by_post").alias("retweets"),
+                                          F.countDistinct("by_author").alias("retweeters"),
+                                          F.bool_or("is_post").alias("in_feed"))
+    return per.filter(F.col("retweets") > 0)
 
 
 def duplicate_text_groups(posts: DataFrame) -> DataFrame:
@@ -84,27 +91,32 @@ def duplicate_text_groups(posts: DataFrame) -> DataFrame:
 def feed_health_by_hour(parsed: DataFrame) -> DataFrame:
     """Per arrival hour: lines, blanks, rejects by reason, valid lines, repeats and late first arrivals.
 
-    ``parsed`` holds every line (blank ones included) with valid, reason, post_id and env. Only
-    valid lines are ranked per post id; blank and rejected lines, which have no id, skip the
-    window, so they never gather in one task under a NULL key."""
-    w = Window.partitionBy("post_id").orderBy("received_at", "value")
-    created = F.col("env.data.created_at").try_cast("timestamp")
-    valid = (parsed.filter(F.col("valid"))
-             .select("received_at", "value", "reason", "valid", F.row_number().over(w).alias("_rn"),
-                     (F.unix_micros(F.col("received_at")) - F.unix_micros(created) > 3600 * 1_000_000).alias("_late")))
-    other = parsed.filter(~F.col("valid")).select("received_at", "value", "reason", "valid",
-                                                  F.lit(None).cast("int").alias("_rn"), F.lit(False).alias("_late"))
-    lines = valid.unionByName(other)
+    ``parsed`` holds every line (blank ones included) with valid, reason, post_id and env. Lines
+    are first aggregated per (hour, post id) with map-side combining, so copies of one line
+    collapse before any shuffle; each post's first arrival is then found over those few rows per
+    post. Repeats in an hour are its valid lines minus the first arrivals it holds."""
     v = F.col("valid")
-    return (lines.groupBy(F.date_trunc("hour", "received_at").alias("hour"))
-            .agg(F.count("*").alias("lines"),
-                 F.count(F.when(F.col("value") == "", 1)).alias("blank"),
-                 F.count(F.when(F.col("reason") == "corrupt", 1)).alias("corrupt"),
-                 F.count(F.when(F.col("reason") == "no_data", 1)).alias("no_data"),
-                 F.count(F.when(F.col("reason") == "no_id", 1)).alias("no_id"),
-                 F.count(F.when(v, 1)).alias("valid"),
-                 F.count(F.when(v & (F.col("_rn") > 1), 1)).alias("repeats"),
-                 F.count(F.when(v & (F.col("_rn") == 1) & F.col("_late"), 1)).alias("late")))
+    created = F.col("env.data.created_at").try_cast("timestamp")
+    key = F.when(v, F.col("post_id"))
+    per_post_hour = (parsed.groupBy(F.date_trunc("hour", "received_at").alias("hour"), key.alias("key"))
+                     .agg(F.count("*").alias("lines"),
+                          F.count(F.when(F.col("value") == "", 1)).alias("blank"),
+                          F.count(F.when(F.col("reason") == "corrupt", 1)).alias("corrupt"),
+                          F.count(F.when(F.col("reason") == "no_data", 1)).alias("no_data"),
+                          F.count(F.when(F.col("reason") == "no_id", 1)).alias("no_id"),
+                          F.count(F.when(v, 1)).alias("valid"),
+                          F.min(F.when(v, F.struct("received_at", "value", created.alias("created")))).alias("first")))
+    overall = F.min("first").over(Window.partitionBy("key"))
+    marked = per_post_hour.withColumn("_is_first", F.col("key").isNotNull() & (F.col("first") == overall))
+    late = F.col("_is_first") & (
+        F.unix_micros(F.col("first.received_at")) - F.unix_micros(F.col("first.created")) > 3600 * 1_000_000)
+    return (marked.groupBy("hour").agg(
+        F.sum("lines").alias("lines"), F.sum("blank").alias("blank"), F.sum("corrupt").alias("corrupt"),
+        F.sum("no_data").alias("no_data"), F.sum("no_id").alias("no_id"), F.sum("valid").alias("valid"),
+        (F.sum("valid") - F.count(F.when(F.col("_is_first"), 1))).alias("repeats"),
+        F.count(F.when(late, 1)).alias("late"))
+        .select("hour", *[F.col(c).cast("bigint") for c in
+                          ("lines", "blank", "corrupt", "no_data", "no_id", "valid", "repeats", "late")]))
 
 
 def processed_summary_by_date(processed: DataFrame) -> DataFrame:

@@ -90,17 +90,18 @@ def location_of(mentions: Column) -> Column:
 
 def entity_rows(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
     """The long entity table: ``keys``, label, ord, text; ord counts from 0 by position within each
-    row and label."""
-    first_key = keys[0]
-    with_names = with_lexicon_mentions(df, first_key, text, lexicon)
-    names = with_names.select(*keys, F.inline(F.transform(
-        F.col("mentions"),
-        lambda m, i: F.struct(m["label"].alias("label"),
-                              F.size(F.filter(F.slice(F.col("mentions"), 1, i),
-                                              lambda p: p["label"] == m["label"])).cast("int").alias("ord"),
-                              m["text"].alias("text")))))
-    dates = df.select(*keys, F.posexplode(T.date_mentions(F.col(text))).alias("ord", "text")) \
-        .select(*keys, F.lit("DATE").alias("label"), F.col("ord").cast("int"), "text")
-    times = df.select(*keys, F.posexplode(T.time_mentions(F.col(text))).alias("ord", "text")) \
-        .select(*keys, F.lit("TIME").alias("label"), F.col("ord").cast("int"), "text")
-    return names.unionByName(dates).unionByName(times)
+    row and label. Names, dates and times come from one pass over ``df``."""
+    with_names = with_lexicon_mentions(df, keys[0], text, lexicon)
+    names = F.transform(F.col("mentions"), lambda m, i: F.struct(
+        m["label"].alias("label"),
+        F.size(F.filter(F.slice(F.col("mentions"), 1, i), lambda p: p["label"] == m["label"])).cast("int").alias("ord"),
+        m["text"].alias("text")))
+
+    def pattern_rows(mentions: Column, label: str) -> Column:
+        return F.transform(mentions, lambda t, i: F.struct(F.lit(label).alias("label"), i.cast("int").alias("ord"),
+                                                           t.alias("text")))
+
+    t = F.col(text)
+    every = F.concat(names, F.coalesce(pattern_rows(T.date_mentions(t), "DATE"), F.array().cast("array<struct<label:string,ord:int,text:string>>")),
+                     F.coalesce(pattern_rows(T.time_mentions(t), "TIME"), F.array().cast("array<struct<label:string,ord:int,text:string>>")))
+    return with_names.select(*keys, F.inline(every))

@@ -14,21 +14,24 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("value") != "")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Every non-blank line with its parsed envelope ``env``, ``post_id``, ``valid`` and ``reason``.
 
-    Columns other than ``value`` (such as ``received_at``) are carried along; repeats stay.
+    Columns other than ``value`` (such as ``received_at``) are carried along; repeats stay. With
+    ``keep_blank`` blank lines stay too, with no reason and ``valid`` false.
     """
     # The parse sits in a one-element generator so that filters on its result are not pushed
     # below it and the JSON is parsed once per line, not once per expression that reads it.
     others = [c for c in lines.columns if c != "value"]
-    parsed = drop_blank_lines(lines).select(
+    source = lines if keep_blank else drop_blank_lines(lines)
+    parsed = source.select(
         *others, "value", F.explode(F.array(E.parse_envelope(F.col("value")))).alias("env"))
-    reason = E.reject_reason(F.col("value"), F.col("env"))
+    blank = F.col("value") == ""
+    reason = F.when(~blank, E.reject_reason(F.col("value"), F.col("env")))
     return (parsed
             .withColumn("reason", reason)
-            .withColumn("valid", F.col("reason").isNull())
-            .withColumn("post_id", F.col("env.data.id")))
+            .withColumn("valid", F.col("reason").isNull() & ~blank)
+            .withColumn("post_id", F.when(~blank, F.col("env.data.id"))))
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorflow.functions import envelope as E
@@ -209,12 +209,18 @@ def is_original(posts: DataFrame) -> DataFrame:
 
 def rule_match_counts(matched: DataFrame, rules: DataFrame) -> DataFrame:
     """Distinct posts per rule id of the rule set (0 for rules that keep nothing) and their share
-    of all kept posts."""
-    total = matched.agg(F.countDistinct("post_id")).scalar()
-    per_rule = (matched.select("post_id", F.explode("rule_ids").alias("rule_id"))
-                .groupBy("rule_id").agg(F.countDistinct("post_id").alias("posts")))
-    ids = rules.select("rule_id").distinct()
+    of all kept posts. One pass: each kept post also counts once under a NULL rule id, which gives
+    the total; the share is taken over the handful of aggregated rows."""
+    per = (matched.select("post_id", F.explode(F.concat(
+        F.col("rule_ids").cast("array<int>"), F.array(F.lit(None).cast("int")))).alias("rule_id"))
+        .groupBy("rule_id").agg(F.count("*").alias("posts")))
+    listed = rules.select("rule_id").distinct().select(
+        "rule_id", F.lit(0).cast("bigint").alias("posts"), F.lit(True).alias("_listed"))
+    joined = (per.select("rule_id", "posts", F.lit(False).alias("_listed")).unionByName(listed)
+              .groupBy("rule_id").agg(F.sum("posts").alias("posts"), F.bool_or("_listed").alias("_listed")))
+    total = F.max(F.when(F.col("rule_id").isNull(), F.col("posts"))).over(Window.partitionBy(F.lit(0)))
     posts = F.coalesce("posts", F.lit(0)).cast("bigint")
-    return (ids.join(per_rule, "rule_id", "left")
+    return (joined.withColumn("_total", F.coalesce(total, F.lit(0)))
+            .filter(F.col("rule_id").isNotNull() & F.col("_listed"))
             .select("rule_id", posts.alias("posts"),
-                    F.when(total > 0, posts / total).otherwise(F.lit(0.0)).alias("share")))
+                    F.when(F.col("_total") > 0, posts / F.col("_total")).otherwise(F.lit(0.0)).alias("share")))

@@ -48,12 +48,7 @@ def duplicate_text_groups(spark: SparkSession, folder: str) -> DataFrame:
 def feed_health_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     lines = read_table(spark, folder, "feed_lines").select("received_at", "value")
-    parsed = FD.parse_lines(lines)
-    blanks = lines.filter(F.col("value") == "").select(
-        "received_at", "value", F.lit(None).cast(parsed.schema["env"].dataType).alias("env"),
-        F.lit(None).cast("string").alias("reason"), F.lit(False).alias("valid"),
-        F.lit(None).cast("string").alias("post_id"))
-    return A.feed_health_by_hour(parsed.unionByName(blanks))
+    return A.feed_health_by_hour(FD.parse_lines(lines, keep_blank=True))
 
 
 def processed_summary_by_date(spark: SparkSession, folder: str) -> DataFrame:
