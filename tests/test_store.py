@@ -34,7 +34,9 @@ def raw(spark):
 
 
 def test_search_semantics(raw):
-    ids = lambda attr, v: sorted(r["id"] for r in S.search_raw(raw, attr, v).collect())
+    def ids(attr, v):
+        return sorted(r["id"] for r in S.search_raw(raw, attr, v).collect())
+
     assert ids("tweet_text", "a_c") == ["1"]
     assert ids("tweet_text", "abc") == ["1"]
     assert ids("tweet_text", "") == ["1", "2", "4", "5", "6"]
@@ -74,8 +76,9 @@ def test_append_raw_twice_appends_nothing(spark, small):
 def test_insert_processed_first_write_wins(spark):
     work = work_path(spark, "test-insert")
     table = f"{work}/processed"
-    mk = lambda rows: spark.createDataFrame(rows, "row_index bigint, " + ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in PROCESSED.fields))
+    def mk(rows):
+        return spark.createDataFrame(rows, "row_index bigint, " + ", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in PROCESSED.fields))
     S.copy_table(mk([(0, "1", "stored", None, None, None, None, None, 1)]).drop("row_index"), table)
     cands = mk([(5, "1", "new text", None, None, None, None, None, 2), (9, "2", "later", None, None, None, None, None, 0),
                 (3, "2", "earlier", None, None, None, None, None, 3)])

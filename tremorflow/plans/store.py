@@ -71,14 +71,20 @@ def insert_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Batch enrichment of the archive: rejects written aside, new ids inserted, first write wins.
-    Returns the inserted rows."""
+    The archive is enriched once into a staging table; rejects and inserts both read it. Returns
+    the inserted rows."""
     use_utc(spark)
     work = work_path(spark, "enrich_archive")
     table = _processed_copy(spark, folder, work)
     archive = read_table(spark, folder, "post_archive").select("row_index", "tweet_id", "tweet_text")
-    EN.archive_rejects(archive, read_table(spark, folder, "lexicon"), read_table(spark, folder, "gazetteer")) \
-        .write.mode("overwrite").parquet(f"{work}/rejects")
-    return S.insert_processed(spark, table, _archive_candidates(spark, folder), f"{work}/inserted")
+    judged = S.stage(EN.with_reject_reason(archive_enriched(spark, folder, keep=("row_index",))), f"{work}/judged")
+    blank = archive.filter(EN.is_blank(F.col("tweet_id"))).select(
+        "row_index", "tweet_id", F.lit("null_id").alias("reason"))
+    bad = judged.filter(F.col("reject_reason").isNotNull()).select(
+        "row_index", F.col("ml_tweet_id").alias("tweet_id"), F.col("reject_reason").alias("reason"))
+    blank.unionByName(bad).write.mode("overwrite").parquet(f"{work}/rejects")
+    good = EN.to_processed(judged.filter(F.col("reject_reason").isNull()), keep=("row_index",))
+    return S.insert_processed(spark, table, good, f"{work}/inserted")
 
 
 def enrich_raw_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,12 +93,12 @@ def enrich_raw_store(spark: SparkSession, folder: str) -> DataFrame:
     work = work_path(spark, "enrich_raw_store")
     table = _processed_copy(spark, folder, work)
     raw = read_table(spark, folder, "raw_posts").select("id", "tweet_text")
-    enriched = EN.with_reject_reason(EN.enrich(raw, "id", "tweet_text", read_table(spark, folder, "lexicon"),
-                                               read_table(spark, folder, "gazetteer")))
-    enriched.filter(F.col("reject_reason").isNotNull()).select(
+    judged = S.stage(EN.with_reject_reason(EN.enrich(raw, "id", "tweet_text", read_table(spark, folder, "lexicon"),
+                                                     read_table(spark, folder, "gazetteer"))), f"{work}/judged")
+    judged.filter(F.col("reject_reason").isNotNull()).select(
         F.col("ml_tweet_id").alias("tweet_id"), F.col("reject_reason").alias("reason")) \
         .write.mode("overwrite").parquet(f"{work}/rejects")
-    good = EN.to_processed(enriched.filter(F.col("reject_reason").isNull()))
+    good = EN.to_processed(judged.filter(F.col("reject_reason").isNull()))
     return S.insert_processed(spark, table, good, f"{work}/inserted")
 
 
