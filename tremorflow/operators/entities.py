@@ -26,7 +26,8 @@ def _lexicon_lookup(lexicon: DataFrame) -> tuple[DataFrame, int]:
     """The (term, label) lookup, broadcast when its size is within bounds, and the longest term's
     word count; one small job reads both figures."""
     terms = lexicon_terms(lexicon)
-    stats = terms.agg(F.max("n").alias("max_n"), F.count("*").alias("rows")).first()
+    # Bounds read from the table as it is (copies included), in one pass without a shuffle.
+    stats = lexicon.agg(F.max(F.size(F.split("term", " "))).alias("max_n"), F.count("*").alias("rows")).first()
     lookup = terms.select(F.col("term").alias("_gram"), F.col("label").alias("_label"))
     if (stats["rows"] or 0) <= BROADCAST_ROW_LIMIT:
         lookup = F.broadcast(lookup)

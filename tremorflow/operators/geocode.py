@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorflow.session import bounded_broadcast
+from tremorflow.session import BROADCAST_ROW_LIMIT
 
 
 def candidates_by_name(gazetteer: DataFrame) -> DataFrame:
@@ -44,7 +44,10 @@ def geocode(df: DataFrame, location: str, gazetteer: DataFrame) -> DataFrame:
     unknown location gives NULLs.
     """
     parts = F.split(F.col(location), ", ")
-    lookup = bounded_broadcast(candidates_by_name(gazetteer))
+    # The candidate lists have at most as many entries as the gazetteer has rows: bound on those.
+    lookup = candidates_by_name(gazetteer)
+    if gazetteer.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        lookup = F.broadcast(lookup)
     with_parts = df.withColumn("_first", F.when(F.col(location) != "", F.get(parts, 0)))
     joined = with_parts.join(lookup, "_first", "left")
     best = _best(F.col("cands"), F.slice(parts, 2, 1 << 20))

@@ -48,9 +48,28 @@ def post_features(env: Column) -> dict[str, Column]:
 
 
 def collect_rule_set(rules: DataFrame, limit: int = MAX_INLINE_TERMS) -> list | None:
-    """The normalized rule rows, or None when the set has more than ``limit`` terms."""
-    rows = normalized_rules(rules).limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
+    """The normalized rule rows, or None when the set has more than ``limit`` term rows.
+
+    The rule set is a small configuration table; at most ``limit + 1`` rows are read, and copies
+    are folded here rather than with a shuffle."""
+    raw = rules.select("rule_id", "clause", "kind", "term", "exclude_retweets").limit(limit + 1).collect()
+    if len(raw) > limit:
+        return None
+    excludes: dict = {}
+    for r in raw:
+        excludes[r["rule_id"]] = excludes.get(r["rule_id"], False) or bool(r["exclude_retweets"])
+    seen = set()
+    rows = []
+    for r in raw:
+        kind = r["kind"].lower() if r["kind"] is not None else None
+        term = r["term"].lower() if r["term"] is not None else None
+        key = (r["rule_id"], r["clause"], kind, term)
+        if key in seen:
+            continue
+        seen.add(key)
+        rows.append({"rule_id": r["rule_id"], "clause": r["clause"], "kind": kind, "term": term,
+                     "exclude_retweets": excludes[r["rule_id"]]})
+    return rows
 
 
 def _any_term(feature: Column, terms: list[str]) -> Column:
