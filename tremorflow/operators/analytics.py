@@ -22,6 +22,7 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
 
 
 def language_by_rule(kept: DataFrame) -> DataFrame:
+    """Posts per (rule, language) and their share of the rule's posts."""
     per = (kept.select("post_id", F.col("env.data.lang").alias("lang"), F.explode("rule_ids").alias("rule_id"))
            .groupBy("rule_id", "lang").agg(F.count("*").alias("posts")))
     w = Window.partitionBy("rule_id")
@@ -120,6 +121,7 @@ def feed_health_by_hour(parsed: DataFrame) -> DataFrame:
 
 
 def processed_summary_by_date(processed: DataFrame) -> DataFrame:
+    """Per ml_date: rows, coverage counts and rows per label."""
     lab = F.col("ml_label")
     return processed.groupBy("ml_date").agg(
         F.count("*").alias("rows"),
@@ -169,6 +171,7 @@ def geotag_point(posts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def distance_rows(df: DataFrame) -> DataFrame:
+    """id, distance_km and far (over 100 km) for rows with both a geotag and a text point."""
     d = haversine_km(F.col("g_lat"), F.col("g_lng"), F.col("lat").cast("double"), F.col("lng").cast("double"))
     return df.filter(F.col("g_lat").isNotNull() & F.col("g_lng").isNotNull() & F.col("lat").isNotNull()
                      & F.col("lng").isNotNull()).select(

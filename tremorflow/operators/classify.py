@@ -19,6 +19,7 @@ from tremorflow.functions.text import TOKEN_PATTERN
 
 
 def label_pipeline(num_features: int = 1 << 16, max_iter: int = 50, reg: float = 0.01) -> Pipeline:
+    """Tokenise, hash term frequencies, weight by IDF, fit a multinomial logistic regression."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
@@ -43,6 +44,7 @@ def predict(model: PipelineModel, posts: DataFrame, key: str) -> DataFrame:
 
 
 def accuracy(model: PipelineModel, labelled: DataFrame) -> float:
+    """Share of labelled rows the model predicts correctly."""
     scored = model.transform(labelled.filter(F.col("text").isNotNull() & F.col("label").isNotNull()).select(
         "text", F.col("label").cast("double").alias("label")))
     return scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0

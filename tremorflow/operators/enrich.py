@@ -15,6 +15,7 @@ REJECT_REASONS = ("null_id", "lat_overflow", "lng_overflow")
 
 
 def is_blank(c) -> F.Column:
+    """NULL or the empty string."""
     return c.isNull() | (c == "")
 
 
@@ -66,6 +67,7 @@ def reject_reason(enriched: DataFrame) -> F.Column:
 
 
 def with_reject_reason(enriched: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` (NULL for rows the processed table accepts)."""
     return enriched.withColumn("reject_reason", reject_reason(enriched))
 
 
@@ -86,6 +88,7 @@ def to_processed(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def accepted(enriched: DataFrame) -> DataFrame:
+    """Rows the processed table accepts."""
     return with_reject_reason(enriched).filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 

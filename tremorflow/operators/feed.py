@@ -86,17 +86,20 @@ def document_round_trip(flat: DataFrame) -> DataFrame:
 
 
 def first_user_fields(valid: DataFrame) -> DataFrame:
+    """post_id, user_id and user_username of the first included user."""
     user = E.first_user(F.col("env"))
     return valid.select("post_id", user["id"].alias("user_id"), user["username"].alias("user_username"))
 
 
 def first_place_fields(valid: DataFrame) -> DataFrame:
+    """post_id and the first included place's country, name and type."""
     place = E.first_place(F.col("env"))
     return valid.select("post_id", place["country"].alias("place_country"),
                         place["name"].alias("place_city"), place["place_type"].alias("place_place_type"))
 
 
 def place_geometry_fields(valid: DataFrame) -> DataFrame:
+    """post_id and the first included place's point or box."""
     return valid.select("post_id", E.place_geometry(E.first_place(F.col("env"))).alias("place_geo"))
 
 

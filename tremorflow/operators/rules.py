@@ -205,24 +205,28 @@ def _kind_terms(rules: DataFrame, kind: str) -> list[str]:
 
 
 def has_any_hashtag(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """id and whether the post carries any hashtag term."""
     terms = _kind_terms(rules, "hashtag")
     feat = post_features(F.col("env"))["hashtag"]
     return posts.select(F.col("post_id").alias("id"), _any_term(feat, terms).alias("holds"))
 
 
 def has_any_topic(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """id and whether the post is annotated with any topic term."""
     terms = _kind_terms(rules, "topic")
     feat = post_features(F.col("env"))["topic"]
     return posts.select(F.col("post_id").alias("id"), _any_term(feat, terms).alias("holds"))
 
 
 def from_any_author(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """id and whether the author's username is an author term."""
     terms = _kind_terms(rules, "author")
     feat = post_features(F.col("env"))["author"]
     return posts.select(F.col("post_id").alias("id"), _any_term(feat, terms).alias("holds"))
 
 
 def is_original(posts: DataFrame) -> DataFrame:
+    """id and whether the post is not a retweet."""
     return posts.select(F.col("post_id").alias("id"), (~E.is_retweet(F.col("env"))).alias("original"))
 
 

@@ -19,6 +19,7 @@ BATCH_BROADCAST_LIMIT = 5_000_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -80,6 +81,7 @@ def insert_processed(spark: SparkSession, table_path: str, candidates: DataFrame
 
 
 def copy_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` to ``path`` (replacing it) and return the path."""
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -171,6 +173,7 @@ def export_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """A CSV export read back with the options it was written with, every value as text."""
     return spark.read.options(**CSV_OPTIONS, inferSchema="false").csv(folder)
 
 
@@ -187,12 +190,14 @@ def ensure_table(spark: SparkSession, database: str, table: str, schema, locatio
 
 
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
+    """position, column_name and data_type of a catalog table's columns."""
     fields = spark.table(name).schema.fields
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
 def count_rows(df: DataFrame) -> DataFrame:
+    """One row: the number of rows, repeats and NULLs included."""
     return df.agg(F.count("*").cast("bigint").alias("rows"))
 
 

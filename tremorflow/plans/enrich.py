@@ -34,6 +34,7 @@ def _gaz(spark, folder):
 
 
 def extract_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, organisation, date and time mentions of every archive row with an id, in text order per label."""
     rows = _archive(spark, folder).filter(~EN.is_blank(F.col("tweet_id")))
     ents = entity_rows(rows.withColumnRenamed("tweet_id", "id"), ["row_index", "id"], "tweet_text",
                        _lex(spark, folder))
@@ -41,49 +42,58 @@ def extract_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archive post's place mentions joined into one location string, repeats kept."""
     named = with_lexicon_mentions(_firsts(spark, folder), "tweet_id", "tweet_text", _lex(spark, folder))
     return named.select(F.col("tweet_id").alias("id"), location_of(F.col("mentions")).alias("location"))
 
 
 def geocode_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archive post's location string resolved to one gazetteer place and its coordinates, or nothing."""
     located = location_string(spark, folder)
     return geocode(located, "location", _gaz(spark, folder)).select(
         "id", F.col("place_id").cast("bigint"), "lat", "lng")
 
 
 def event_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The date each archive post names in its last date mention."""
     return _firsts(spark, folder).select(F.col("tweet_id").alias("id"),
                                          T.event_date(F.col("tweet_text")).alias("event_date"))
 
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The time of day each archive post names in its last time mention."""
     return _firsts(spark, folder).select(F.col("tweet_id").alias("id"),
                                          T.event_time(F.col("tweet_text")).alias("event_time"))
 
 
 def magnitude(spark: SparkSession, folder: str) -> DataFrame:
+    """The earthquake magnitude each archive post states."""
     return _firsts(spark, folder).select(F.col("tweet_id").alias("id"),
                                          T.magnitude(F.col("tweet_text")).alias("magnitude"))
 
 
 def placeholder_label(spark: SparkSession, folder: str, seed: int = EN.LABEL_SEED) -> DataFrame:
+    """A stable, meaningless label 0 to 3 per archive post id (the project's placeholder prediction)."""
     ids = _archive(spark, folder).filter(~EN.is_blank(F.col("tweet_id"))).select(
         F.col("tweet_id").alias("id")).distinct()
     return ids.select("id", T.placeholder_label(F.col("id"), seed).alias("label"))
 
 
 def archive_enriched(spark: SparkSession, folder: str, keep=("row_index",)) -> DataFrame:
+    """The archive's first row per id, enriched (before validation)."""
     return EN.enrich(_firsts(spark, folder), "tweet_id", "tweet_text", _lex(spark, folder),
                      _gaz(spark, folder), keep=keep)
 
 
 def enrich_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """One processed record per archive post id, with its location string, before validation or insert."""
     return archive_enriched(spark, folder, keep=()).select(
         "ml_tweet_id", "ml_translated_text", "location", "ml_geo_lat", "ml_geo_lng", "ml_magnitude",
         "ml_date", "ml_time", "ml_label")
 
 
 def to_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted archive records typed for the processed table."""
     return EN.processed_rows(archive_enriched(spark, folder, keep=()))
 
 
@@ -112,6 +122,7 @@ def quake_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gazetteer_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
+    """Names several gazetteer rows share, and the row a bare mention of the name resolves to."""
     return _ambiguity(_gaz(spark, folder))
 
 

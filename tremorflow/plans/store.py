@@ -40,6 +40,7 @@ def collect_batch(spark: SparkSession, lines: DataFrame, rules: DataFrame, store
 
 
 def collect_feed_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill a copy of the raw store from the landed feed; returns the appended documents."""
     use_utc(spark)
     work = work_path(spark, "collect_feed_batch")
     store = _raw_copy(spark, folder, work)
@@ -110,28 +111,34 @@ def split_rejects_ids(spark: SparkSession, folder: str) -> list:
 
 
 def scan_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored document of the raw store, as stored."""
     return read_table(spark, folder, "raw_posts").select(*RAW_COLUMNS)
 
 
 def search_raw(spark: SparkSession, folder: str, attribute: str = "tweet_text", value: str = "sismo") -> DataFrame:
+    """Stored documents whose attribute equals, or contains as a LIKE pattern, the given value."""
     return S.search_raw(scan_raw(spark, folder), attribute, value)
 
 
 def missing_attribute(spark: SparkSession, folder: str, key: str = "place_geo") -> DataFrame:
+    """Ids of stored documents in which the given key is undefined (a key set to null is defined)."""
     return S.missing_attribute(scan_raw(spark, folder), key)
 
 
 def purge_missing(spark: SparkSession, folder: str, key: str = "tweet_raw") -> DataFrame:
+    """Delete the documents lacking the given key from a copy of the raw store; returns their ids."""
     work = work_path(spark, "purge_missing")
     store = _raw_copy(spark, folder, work)
     return S.purge_missing(spark, store, key, work)
 
 
 def raw_store_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each top-level document key is present, null or missing: schema drift in the store."""
     return S.key_audit(read_table(spark, folder, "raw_posts"))
 
 
 def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the raw store as CSV (replacing an earlier export) and return it read back."""
     use_utc(spark)
     target = f"{work_path(spark, 'export_raw_csv')}/export"
     S.export_csv(scan_raw(spark, folder), target)
@@ -139,12 +146,14 @@ def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_processed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the processed table as CSV (replacing an earlier export) and return it read back."""
     target = f"{work_path(spark, 'export_processed_csv')}/export"
     S.export_csv(read_table(spark, folder, "processed_posts"), target)
     return S.read_csv_export(spark, target)
 
 
 def count_rows(spark: SparkSession, folder: str, table: str = "processed_posts") -> DataFrame:
+    """The row count of a named table."""
     return S.count_rows(read_table(spark, folder, table))
 
 

@@ -9,6 +9,7 @@ TABLES = ("feed_lines", "raw_posts", "post_archive", "processed_posts", "account
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet path of a table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

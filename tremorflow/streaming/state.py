@@ -19,6 +19,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
+    """All batches of a batch-id keyed table, or None before the first write."""
     if not path_exists(spark, table):
         return None
     return spark.read.parquet(table)
