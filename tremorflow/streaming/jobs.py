@@ -9,7 +9,7 @@ replayed batch rewrites, never duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorflow.functions import envelope as E
@@ -224,8 +224,10 @@ def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon:
 
     _run(read_feed_stream(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
     changes = spark.read.parquet(f"{work}/sessions")
-    last = F.max("batch_id").over(Window.partitionBy("place_id"))
-    return changes.withColumn("_last", last).filter(F.col("batch_id") == F.col("_last")).select(
+    # The latest batch per place holds that place's current sessions; found by aggregation, so a
+    # busy place's long changelog is never gathered in one task.
+    last = changes.groupBy("place_id").agg(F.max("batch_id").alias("batch_id"))
+    return changes.join(last, ["place_id", "batch_id"], "left_semi").select(
         F.col("place_id").cast("bigint"), "session_start", "session_end", "reports", "max_magnitude")
 
 
