@@ -3,11 +3,12 @@ tables (scaled tables and the table copy with nulls, repeats and repeated keys).
 
 import pytest
 
-from tremorflow.plans import analytics, analytics_sql, feed, feed_sql
+from tremorflow.plans import analytics, analytics_sql, enrich, enrich_sql, feed, feed_sql, store, store_sql
 
 from . import oracle
 
-PAIRS = [(sqlmod, mod, c[:-4].lower()) for sqlmod, mod in [(feed_sql, feed), (analytics_sql, analytics)]
+MODULES = [(feed_sql, feed), (analytics_sql, analytics), (store_sql, store), (enrich_sql, enrich)]
+PAIRS = [(sqlmod, mod, c[:-4].lower()) for sqlmod, mod in MODULES
          for c in dir(sqlmod) if c.endswith("_SQL")]
 
 
