@@ -15,7 +15,8 @@ from tremorflow.functions.envelope import STRICT_JSON, _SYNTAX_ONLY
 from tremorflow.schemas import CORRUPT, PROCESSED, PROCESSED_COLUMNS, RAW_COLUMNS, RAW_POSTS
 from tremorflow.session import bounded_broadcast
 
-BATCH_BROADCAST_LIMIT = 5_000_000
+# A batch of new keys is broadcast to the stored side only up to this many keys.
+BATCH_BROADCAST_LIMIT = 1_000_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
