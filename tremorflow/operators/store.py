@@ -35,10 +35,20 @@ def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def new_keys(batch: DataFrame, key: str, stored: DataFrame, stored_key: str) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored. The stored ids are first reduced to the batch's ids
-    with a semi-join against the batch keys (broadcast when the batch is bounded)."""
-    batch_keys = bounded_broadcast(batch.select(F.col(key).alias("_k")).distinct(), BATCH_BROADCAST_LIMIT)
-    present = stored.select(F.col(stored_key).alias("_k")).join(batch_keys, "_k", "left_semi")
+    """Rows of ``batch`` whose key is not stored.
+
+    The batch's smallest and largest keys bound a range filter that reaches the stored side's
+    Parquet scan, so row groups outside the range are skipped by their statistics (stores are
+    written sorted by key, and post ids grow with time, so a batch of recent posts skips most of
+    the history). The remaining stored ids are semi-joined against the batch keys (broadcast when
+    the batch is bounded) before the anti-join, so the stored side is never shuffled whole."""
+    keys = batch.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+    lo, hi = keys.agg(F.min("_k"), F.max("_k")).first()
+    if lo is None:
+        return batch
+    batch_keys = bounded_broadcast(keys, BATCH_BROADCAST_LIMIT)
+    candidates = stored.select(F.col(stored_key).alias("_k")).filter(F.col("_k").between(F.lit(lo), F.lit(hi)))
+    present = candidates.join(batch_keys, "_k", "left_semi")
     return batch.join(present.distinct(), batch[key] == present["_k"], "left_anti")
 
 
@@ -61,7 +71,7 @@ def append_raw(spark: SparkSession, store_path: str, docs: DataFrame, staging: s
     order = [F.col("received_at").asc_nulls_last(), F.col("doc").asc()] if "received_at" in docs.columns \
         else [F.col("doc").asc()]
     firsts = first_per_key(docs.filter(F.col("id").isNotNull()), "id", order)
-    fresh = new_keys(firsts, "id", stored, "id").select(*RAW_COLUMNS)
+    fresh = new_keys(firsts, "id", stored, "id").select(*RAW_COLUMNS).sortWithinPartitions("id")
     appended = stage(fresh, staging)
     appended.write.mode("append").parquet(store_path)
     return appended
@@ -75,7 +85,8 @@ def insert_processed(spark: SparkSession, table_path: str, candidates: DataFrame
     ordering = [F.col(order).asc_nulls_last()] if order in candidates.columns else []
     ordering += [F.col(c).asc_nulls_last() for c in PROCESSED_COLUMNS[1:]]
     firsts = first_per_key(candidates.filter(F.col("ml_tweet_id").isNotNull()), "ml_tweet_id", ordering)
-    fresh = new_keys(firsts, "ml_tweet_id", stored, "ml_tweet_id").select(*PROCESSED_COLUMNS)
+    fresh = new_keys(firsts, "ml_tweet_id", stored, "ml_tweet_id").select(*PROCESSED_COLUMNS) \
+        .sortWithinPartitions("ml_tweet_id")
     inserted = stage(fresh, staging)
     inserted.write.mode("append").parquet(table_path)
     return inserted

@@ -34,7 +34,7 @@ def first_arrivals(spark: SparkSession, firsts: DataFrame, seen_table: str, batc
     so it is never shuffled whole.
     """
     seen = read_batches(spark, seen_table)
-    write_batch(firsts.select(key), seen_table, batch_id)
+    write_batch(firsts.select(key).sortWithinPartitions(key), seen_table, batch_id)
     if seen is None:
         return firsts
     prior = seen.filter(F.col("batch_id") < batch_id).select(key)
