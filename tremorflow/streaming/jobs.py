@@ -41,6 +41,17 @@ def _valid_firsts(batch: DataFrame, work: str, batch_id: int) -> DataFrame:
     return FD.earliest_per_post(valid)
 
 
+def collect_step(spark: SparkSession, batch: DataFrame, batch_id: int, rules: DataFrame, rows: list | None,
+                 store_path: str, work: str) -> None:
+    """One micro-batch of the collector; running it again for the same batch id changes nothing."""
+    batch = batch.persist()
+    firsts = first_arrivals(spark, _valid_firsts(batch, work, batch_id), f"{work}/seen", batch_id)
+    kept = R.match_rules_expr(firsts, rows) if rows is not None else R.match_rules_join(firsts, rules)
+    docs = FD.with_documents(FD.flatten(kept))
+    S.append_raw(spark, store_path, docs, f"{work}/appended/batch_id={batch_id}")
+    batch.unpersist()
+
+
 def collect_stream(spark: SparkSession, source: str, rules: DataFrame, store_path: str, work: str,
                    checkpoint: str, max_files_per_trigger: int = 1) -> None:
     """The live collector: quarantine bad lines, keep rule-matching posts judged on each id's first
@@ -48,24 +59,24 @@ def collect_stream(spark: SparkSession, source: str, rules: DataFrame, store_pat
     rows = R.collect_rule_set(rules)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        firsts = first_arrivals(spark, _valid_firsts(batch, work, batch_id), f"{work}/seen", batch_id)
-        kept = R.match_rules_expr(firsts, rows) if rows is not None else R.match_rules_join(firsts, rules)
-        docs = FD.with_documents(FD.flatten(kept))
-        S.append_raw(spark, store_path, docs, f"{work}/appended/batch_id={batch_id}")
-        batch.unpersist()
+        collect_step(spark, batch, batch_id, rules, rows, store_path, work)
 
     _run(read_feed_stream(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
 
 
+def ingest_step(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str, work: str) -> None:
+    """One micro-batch of flat post documents appended to the raw store; replay-safe."""
+    docs = FD.with_documents(FD.flatten(FD.valid_envelopes(batch)))
+    S.append_raw(spark, store_path, docs, f"{work}/appended/batch_id={batch_id}")
+
+
 def ingest_stream(spark: SparkSession, source: str, store_path: str, work: str, checkpoint: str,
                   max_files_per_trigger: int = 1) -> None:
     """Append each micro-batch of flat post documents to the raw store; an id already stored, or
     seen again in a later batch, is not appended twice. Every batch counts, the first included."""
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        docs = FD.with_documents(FD.flatten(FD.valid_envelopes(batch)))
-        S.append_raw(spark, store_path, docs, f"{work}/appended/batch_id={batch_id}")
+        ingest_step(spark, batch, batch_id, store_path, work)
 
     _run(read_feed_stream(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
 
