@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tremorflow.functions.envelope import STRICT_JSON, _SYNTAX_ONLY
 from tremorflow.schemas import CORRUPT, PROCESSED, PROCESSED_COLUMNS, RAW_COLUMNS, RAW_POSTS
-from tremorflow.session import bounded_broadcast
+
 
 # A batch of new keys is broadcast to the stored side only up to this many keys.
 BATCH_BROADCAST_LIMIT = 1_000_000
@@ -42,11 +42,12 @@ def new_keys(batch: DataFrame, key: str, stored: DataFrame, stored_key: str) ->
     written sorted by key, and post ids grow with time, so a batch of recent posts skips most of
     the history). The remaining stored ids are semi-joined against the batch keys (broadcast when
     the batch is bounded) before the anti-join, so the stored side is never shuffled whole."""
-    keys = batch.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    lo, hi = keys.agg(F.min("_k"), F.max("_k")).first()
+    keys = batch.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull())
+    lo, hi, n = keys.agg(F.min("_k"), F.max("_k"), F.count("*")).first()
     if lo is None:
         return batch
-    batch_keys = bounded_broadcast(keys, BATCH_BROADCAST_LIMIT)
+    keys = keys.distinct()
+    batch_keys = F.broadcast(keys) if n <= BATCH_BROADCAST_LIMIT else keys
     candidates = stored.select(F.col(stored_key).alias("_k")).filter(F.col("_k").between(F.lit(lo), F.lit(hi)))
     present = candidates.join(batch_keys, "_k", "left_semi")
     return batch.join(present.distinct(), batch[key] == present["_k"], "left_anti")
@@ -70,9 +71,10 @@ def append_raw(spark: SparkSession, store_path: str, docs: DataFrame, staging: s
     stored = read_store(spark, store_path, RAW_POSTS)
     order = [F.col("received_at").asc_nulls_last(), F.col("doc").asc()] if "received_at" in docs.columns \
         else [F.col("doc").asc()]
-    firsts = first_per_key(docs.filter(F.col("id").isNotNull()), "id", order)
+    # The candidates are written once, so the key checks below do not recompute their lineage.
+    firsts = stage(first_per_key(docs.filter(F.col("id").isNotNull()), "id", order), f"{staging}/_candidates")
     fresh = new_keys(firsts, "id", stored, "id").select(*RAW_COLUMNS).sortWithinPartitions("id")
-    appended = stage(fresh, staging)
+    appended = stage(fresh, f"{staging}/rows")
     appended.write.mode("append").parquet(store_path)
     return appended
 
@@ -84,10 +86,11 @@ def insert_processed(spark: SparkSession, table_path: str, candidates: DataFrame
     stored = read_store(spark, table_path, PROCESSED)
     ordering = [F.col(order).asc_nulls_last()] if order in candidates.columns else []
     ordering += [F.col(c).asc_nulls_last() for c in PROCESSED_COLUMNS[1:]]
-    firsts = first_per_key(candidates.filter(F.col("ml_tweet_id").isNotNull()), "ml_tweet_id", ordering)
+    firsts = stage(first_per_key(candidates.filter(F.col("ml_tweet_id").isNotNull()), "ml_tweet_id", ordering),
+                   f"{staging}/_candidates")
     fresh = new_keys(firsts, "ml_tweet_id", stored, "ml_tweet_id").select(*PROCESSED_COLUMNS) \
         .sortWithinPartitions("ml_tweet_id")
-    inserted = stage(fresh, staging)
+    inserted = stage(fresh, f"{staging}/rows")
     inserted.write.mode("append").parquet(table_path)
     return inserted
 
