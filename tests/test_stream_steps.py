@@ -40,19 +40,34 @@ def test_ingest_first_batch_repeat_and_late_post(spark):
     assert ids == ["1", "2", "3", "4"]
 
 
-def test_collector_judges_first_arrival_and_survives_replay(spark):
+def test_collector_step_survives_replay(spark):
     work = work_path(spark, "test-collect-steps")
     store = f"{work}/store"
     rules = _rules(spark)
     rows = R.collect_rule_set(rules)
-    b0 = _batch(spark, [("2023-01-17 05:00:00", _line("1", "earthquake here")), ("2023-01-17 05:00:01", "{bad"),
-                        ("2023-01-17 05:00:02", _line("2", "quiet")), ("2023-01-17 05:00:02", _line("3", "earthquake"))])
-    b1 = _batch(spark, [("2023-01-17 05:30:00", _line("2", "earthquake now")),
-                        ("2023-01-17 05:30:01", _line("1", "earthquake here"))])
-    for batch_id, b in ((0, b0), (1, b1), (1, b1), (0, b0)):
-        J.collect_step(spark, b, batch_id, rules, rows, store, work)
-    ids = sorted(r["id"] for r in spark.read.parquet(store).collect())
-    assert ids == ["1", "3"]
+    firsts = _batch(spark, [("2023-01-17 05:00:00", _line("1", "earthquake here")),
+                            ("2023-01-17 05:00:02", _line("2", "quiet")),
+                            ("2023-01-17 05:00:02", _line("3", "earthquake"))])
+    for _ in range(2):
+        J.collect_step(spark, firsts, 0, rules, rows, store, work)
+    assert sorted(r["id"] for r in spark.read.parquet(store).collect()) == ["1", "3"]
+
+
+def test_first_arrival_judges_earliest_line(spark):
+    """Lines land in arrival order, one file per delivery, as the feed writes them."""
+    work = work_path(spark, "test-first-arrival")
+    src = f"{work}/landing"
+    store = f"{work}/store"
+    rules = _rules(spark)
+    # Post 2 first arrives without a keyword and is not kept, even though a later line has one.
+    _batch(spark, [("2023-01-17 05:00:03", _line("1", "earthquake here")), ("2023-01-17 05:00:01", "{bad"),
+                   ("2023-01-17 05:00:02", _line("2", "quiet")), ("2023-01-17 05:00:04", _line("2", "earthquake")),
+                   ("2023-01-17 05:00:00", _line("3", "earthquake"))]).coalesce(1).write.mode("append").parquet(src)
+    J.collect_stream(spark, src, rules, store, work, f"{work}/checkpoint")
+    _batch(spark, [("2023-01-17 05:30:00", _line("2", "earthquake now")),
+                   ("2023-01-17 05:30:01", _line("1", "earthquake here"))]).coalesce(1).write.mode("append").parquet(src)
+    J.collect_stream(spark, src, rules, store, work, f"{work}/checkpoint")
+    assert sorted(r["id"] for r in spark.read.parquet(store).collect()) == ["1", "3"]
     quarantined = spark.read.parquet(f"{work}/quarantine").collect()
     assert [(r["value"], r["reason"]) for r in quarantined] == [("{bad", "corrupt")]
 
@@ -63,10 +78,10 @@ def test_file_stream_restart(spark, tmp_path):
     store = f"{work}/store"
     rules = _rules(spark)
     first = _batch(spark, [("2023-01-17 05:00:00", _line("1", "earthquake")), ("2023-01-17 05:00:01", "")])
-    first.write.mode("append").parquet(src)
+    first.coalesce(1).write.mode("append").parquet(src)
     J.collect_stream(spark, src, rules, store, work, f"{work}/checkpoint")
     second = _batch(spark, [("2023-01-17 06:00:00", _line("1", "earthquake")), ("2023-01-17 06:00:01", _line("5", "earthquake"))])
-    second.write.mode("append").parquet(src)
+    second.coalesce(1).write.mode("append").parquet(src)
     J.collect_stream(spark, src, rules, store, work, f"{work}/checkpoint")
     J.collect_stream(spark, src, rules, store, work, f"{work}/checkpoint")
     assert sorted(r["id"] for r in spark.read.parquet(store).collect()) == ["1", "5"]

@@ -19,7 +19,7 @@ from tremorflow.operators import rules as R
 from tremorflow.operators import store as S
 from tremorflow.schemas import RAW_COLUMNS
 from tremorflow.sources.lines import read_feed_stream, read_line_stream
-from tremorflow.streaming.state import first_arrivals, latest_per_key, use_rocksdb_state, write_batch
+from tremorflow.streaming.state import first_arrival_stream, latest_per_key, use_rocksdb_state, write_batch
 
 
 def _run(stream: DataFrame, checkpoint: str, *, batch_fn=None, mode: str = "append") -> None:
@@ -32,36 +32,47 @@ def _run(stream: DataFrame, checkpoint: str, *, batch_fn=None, mode: str = "appe
         raise query.exception()
 
 
-def _valid_firsts(batch: DataFrame, work: str, batch_id: int) -> DataFrame:
-    """Quarantine this batch's bad lines; return its valid lines reduced to each id's earliest."""
-    parsed = FD.parse_lines(batch)
-    write_batch(parsed.filter(~F.col("valid")).select("received_at", "value", "reason"),
-                f"{work}/quarantine", batch_id)
-    valid = parsed.filter(F.col("valid")).select("received_at", "value", "post_id", "env")
-    return FD.earliest_per_post(valid)
+def _quarantine_stream(spark: SparkSession, source: str, work: str, checkpoint: str, max_files_per_trigger: int) -> None:
+    """Bad lines of the stream, with their reason, appended to a quarantine table (its own query)."""
+    rejects = FD.quarantine_rejects(read_feed_stream(spark, source, max_files_per_trigger))
+    query = (rejects.writeStream.format("parquet").option("path", f"{work}/quarantine")
+             .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def _first_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int) -> DataFrame:
+    """Each post id's first valid line, as a stream (state keyed by post id)."""
+    valid = FD.valid_envelopes(read_feed_stream(spark, source, max_files_per_trigger))
+    return first_arrival_stream(valid.select("post_id", "received_at", "value"))
 
 
-def collect_step(spark: SparkSession, batch: DataFrame, batch_id: int, rules: DataFrame, rows: list | None,
+def _reparsed(firsts: DataFrame) -> DataFrame:
+    """First-arrival lines of one micro-batch with their envelopes parsed again."""
+    return FD.valid_envelopes(firsts.select("received_at", "value"))
+
+
+def collect_step(spark: SparkSession, firsts: DataFrame, batch_id: int, rules: DataFrame, rows: list | None,
                  store_path: str, work: str) -> None:
-    """One micro-batch of the collector; running it again for the same batch id changes nothing."""
-    batch = batch.persist()
-    firsts = first_arrivals(spark, _valid_firsts(batch, work, batch_id), f"{work}/seen", batch_id)
-    kept = R.match_rules_expr(firsts, rows) if rows is not None else R.match_rules_join(firsts, rules)
+    """One micro-batch of first arrivals: keep rule-matching posts, flatten them and append ids the
+    raw store lacks. Running it again for the same batch changes nothing."""
+    posts = _reparsed(firsts)
+    kept = R.match_rules_expr(posts, rows) if rows is not None else R.match_rules_join(posts, rules)
     docs = FD.with_documents(FD.flatten(kept))
     S.append_raw(spark, store_path, docs, f"{work}/appended/batch_id={batch_id}")
-    batch.unpersist()
 
 
 def collect_stream(spark: SparkSession, source: str, rules: DataFrame, store_path: str, work: str,
                    checkpoint: str, max_files_per_trigger: int = 1) -> None:
     """The live collector: quarantine bad lines, keep rule-matching posts judged on each id's first
     arrival, flatten them to documents and append ids the raw store lacks."""
+    use_rocksdb_state(spark)
     rows = R.collect_rule_set(rules)
+    _quarantine_stream(spark, source, work, checkpoint, max_files_per_trigger)
 
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        collect_step(spark, batch, batch_id, rules, rows, store_path, work)
+    def batch_fn(firsts: DataFrame, batch_id: int) -> None:
+        collect_step(spark, firsts, batch_id, rules, rows, store_path, work)
 
-    _run(read_feed_stream(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
+    _run(_first_arrivals(spark, source, max_files_per_trigger), f"{checkpoint}/collect", batch_fn=batch_fn)
 
 
 def ingest_step(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str, work: str) -> None:
@@ -86,23 +97,22 @@ def enrich_stream(spark: SparkSession, source: str, rules: DataFrame, lexicon: D
                   max_files_per_trigger: int = 1, seed: int = EN.LABEL_SEED) -> None:
     """Enrich rule-matched posts as they stream in; write rejects aside and insert new ids into the
     processed table, first write winning."""
+    use_rocksdb_state(spark)
     rows = R.collect_rule_set(rules)
 
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        firsts = first_arrivals(spark, _valid_firsts(batch, work, batch_id), f"{work}/seen", batch_id)
-        kept = R.match_rules_expr(firsts, rows) if rows is not None else R.match_rules_join(firsts, rules)
-        posts = kept.select("post_id", "received_at", F.col("env.data.text").alias("text"))
-        enriched = EN.with_reject_reason(EN.enrich(posts, "post_id", "text", lexicon, gazetteer, seed,
-                                                   keep=("received_at",))).persist()
+    def batch_fn(firsts: DataFrame, batch_id: int) -> None:
+        posts = _reparsed(firsts)
+        kept = R.match_rules_expr(posts, rows) if rows is not None else R.match_rules_join(posts, rules)
+        texts = kept.select("post_id", "received_at", F.col("env.data.text").alias("text"))
+        enriched = S.stage(EN.with_reject_reason(EN.enrich(texts, "post_id", "text", lexicon, gazetteer, seed,
+                                                           keep=("received_at",))),
+                           f"{work}/enriched/batch_id={batch_id}")
         write_batch(enriched.filter(F.col("reject_reason").isNotNull()).select(
             "ml_tweet_id", F.col("reject_reason").alias("reason")), f"{work}/rejects", batch_id)
         good = EN.to_processed(enriched.filter(F.col("reject_reason").isNull()), keep=("received_at",))
         S.insert_processed(spark, table_path, good, f"{work}/inserted/batch_id={batch_id}", order="received_at")
-        enriched.unpersist()
-        batch.unpersist()
 
-    _run(read_feed_stream(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
+    _run(_first_arrivals(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
 
 
 def _changelog_sink(table: str):
@@ -211,13 +221,13 @@ def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon:
     Each batch appends its first-arrival reports to a reports table and recomputes the sessions of
     the places it touched from their whole history, so a late report that bridges two sessions
     merges them. Session rows go to a changelog per place; the latest set per place is the result."""
+    use_rocksdb_state(spark)
     rows = R.collect_rule_set(rules)
     gap = f"{gap_minutes} minutes 1 microsecond"
 
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        firsts = first_arrivals(spark, _valid_firsts(batch, work, batch_id), f"{work}/seen", batch_id)
-        kept = R.match_rules_expr(firsts, rows) if rows is not None else R.match_rules_join(firsts, rules)
+    def batch_fn(firsts: DataFrame, batch_id: int) -> None:
+        parsed = _reparsed(firsts)
+        kept = R.match_rules_expr(parsed, rows) if rows is not None else R.match_rules_join(parsed, rules)
         posts = kept.select("post_id", F.col("env.data.text").alias("text"),
                             F.col("env.data.created_at").try_cast("timestamp").alias("created"))
         reports = EN.accepted(EN.enrich(posts, "post_id", "text", lexicon, gazetteer, seed, keep=("created",))) \
@@ -231,9 +241,8 @@ def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon:
                          F.countDistinct("post_id").alias("reports"), F.max("ml_magnitude").alias("max_magnitude"))
                     .drop("session_window"))
         write_batch(sessions, f"{work}/sessions", batch_id)
-        batch.unpersist()
 
-    _run(read_feed_stream(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
+    _run(_first_arrivals(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
     changes = spark.read.parquet(f"{work}/sessions")
     # The latest batch per place holds that place's current sessions; found by aggregation, so a
     # busy place's long changelog is never gathered in one task.

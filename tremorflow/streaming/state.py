@@ -1,8 +1,9 @@
-"""Batch-id keyed tables that make micro-batch writes idempotent.
+"""Streaming state helpers: batch-id keyed tables and the first-arrival operator.
 
 A micro-batch may be replayed after a failure. Every table written from ``foreachBatch`` is kept
 as one folder per batch id, overwritten on replay, so a replay never duplicates rows. A changelog
-of aggregate updates is read back as the latest row per key.
+of aggregate updates is read back as the latest row per key. Which post ids have been seen is kept
+in Structured Streaming state keyed by post id.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorflow.operators.store import new_keys, path_exists
+from tremorflow.operators.store import path_exists
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -25,22 +26,6 @@ def read_batches(spark: SparkSession, table: str, schema: str | None = None) ->
     return spark.read.parquet(table)
 
 
-def first_arrivals(spark: SparkSession, firsts: DataFrame, seen_table: str, batch_id: int,
-                   key: str = "post_id") -> DataFrame:
-    """Rows of this batch whose key no earlier batch has seen; this batch's keys are recorded.
-
-    Earlier batches are read with partition pruning (batch_id below this one), so a replayed batch
-    sees the same history. The seen table is semi-joined to this batch's keys before the anti-join,
-    so it is never shuffled whole.
-    """
-    seen = read_batches(spark, seen_table)
-    write_batch(firsts.select(key).sortWithinPartitions(key), seen_table, batch_id)
-    if seen is None:
-        return firsts
-    prior = seen.filter(F.col("batch_id") < batch_id).select(key)
-    return new_keys(firsts, key, prior, key)
-
-
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The last written row of each key in a changelog of updates."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
@@ -53,3 +38,34 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+FIRST_ARRIVAL_SCHEMA = "post_id string, received_us long, value string"
+
+
+def first_arrival_stream(valid: DataFrame) -> DataFrame:
+    """A stream of each post id's first line, from a stream of valid lines (post_id, received_at,
+    value). Seen ids are kept in Structured Streaming state keyed by post id, so each micro-batch
+    costs in proportion to its own size; the earliest line of a new id within its batch wins.
+    Output: post_id, received_at, value."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Defined here so that it travels to the Python workers by value.
+    def first_arrival(key, frames, state):
+        """Emit the id's earliest line (by arrival, then text) the first time the id is seen; the
+        state is one flag per id."""
+        import pandas as pd
+
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        rows = pd.concat(list(frames), ignore_index=True)
+        state.update((True,))
+        yield rows.sort_values(["received_us", "value"], kind="mergesort").head(1)
+
+    lines = valid.select("post_id", F.unix_micros("received_at").alias("received_us"), "value")
+    firsts = lines.groupBy("post_id").applyInPandasWithState(
+        first_arrival, outputStructType=FIRST_ARRIVAL_SCHEMA, stateStructType="seen boolean",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    return firsts.select("post_id", F.timestamp_micros("received_us").alias("received_at"), "value")
