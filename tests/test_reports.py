@@ -143,3 +143,31 @@ def test_thread_roots_with_cycle(spark):
     got = {r["id"]: (r["root_id"], r["depth"]) for r in G.thread_roots(posts).collect()}
     assert got["1"] == ("1", 0) and got["2"] == ("1", 1) and got["3"] == ("1", 2) and got["x"] == ("x", 0)
     assert got["a"][0] == "a" and got["b"][0] == "a"
+
+
+def test_gazetteer_coordinate_audit(spark, medium):
+    from tremorflow.sources.tables import read_table
+
+    gaz = read_table(spark, medium, "gazetteer").toPandas()
+
+    def problem(r):
+        if r.lat is None or r.lng is None:
+            return "missing"
+        try:
+            la, ln = float(r.lat), float(r.lng)
+        except ValueError:
+            return "unreadable"
+        if abs(la) > 90:
+            return "lat_out_of_range"
+        if abs(ln) > 180:
+            return "lng_out_of_range"
+        return None
+
+    want = {r.place_id: problem(r) for r in gaz.itertuples() if problem(r)}
+    got = {r["place_id"]: (r["problem"], r["posts"]) for r in enrich.gazetteer_coordinate_audit(spark, medium).collect()}
+    assert {k: v[0] for k, v in got.items()} == want
+    uses = defaultdict(int)
+    for r in enrich.geocode_locations(spark, medium).collect():
+        if r["place_id"] is not None:
+            uses[r["place_id"]] += 1
+    assert all(posts == uses.get(pid, 0) for pid, (_, posts) in got.items())

@@ -134,3 +134,20 @@ def unknown_locations(spark: SparkSession, folder: str) -> DataFrame:
     misses = coded.filter((F.col("location") != "") & F.col("place_id").isNull())
     return misses.groupBy("location").agg(F.countDistinct("tweet_id").alias("posts")).select(
         "location", "posts", F.get(F.split("location", ", "), 0).alias("first_part"))
+
+
+def gazetteer_coordinate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Gazetteer rows whose coordinates cannot be right (missing, unreadable, latitude beyond 90 or
+    longitude beyond 180, as when the two are swapped), with how many archive posts geocode to each:
+    the rows to fix first."""
+    gaz = _gaz(spark, folder)
+    lat, lng = F.col("lat").try_cast("double"), F.col("lng").try_cast("double")
+    problem = (F.when(F.col("lat").isNull() | F.col("lng").isNull(), F.lit("missing"))
+               .when(lat.isNull() | lng.isNull(), F.lit("unreadable"))
+               .when(F.abs(lat) > 90, F.lit("lat_out_of_range"))
+               .when(F.abs(lng) > 180, F.lit("lng_out_of_range")))
+    flagged = gaz.select("place_id", "name", "lat", "lng", problem.alias("problem")).filter(F.col("problem").isNotNull())
+    uses = geocode_locations(spark, folder).filter(F.col("place_id").isNotNull()).groupBy("place_id").agg(
+        F.count("*").alias("posts"))
+    return flagged.join(uses, "place_id", "left").select(
+        "place_id", "name", "lat", "lng", "problem", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"))
