@@ -94,3 +94,12 @@ def test_match_rules_plans_agree_on_tables(spark, medium):
     a = {r["post_id"]: r["rule_ids"] for r in R.match_rules(posts, rules).collect()}
     b = {r["post_id"]: r["rule_ids"] for r in R.match_rules_join(posts, rules).collect()}
     assert a == b and len(a) > 0
+
+
+def test_rule_sets_missing_a_kind(spark, lines):
+    posts = FD.feed_posts(lines)
+    only_topics = spark.createDataFrame([(8, 0, "topic", "Weather", False)],
+                                        "rule_id int, clause int, kind string, term string, exclude_retweets boolean")
+    assert R.keyword_rule_flags(posts, only_topics).count() == 0
+    assert R.has_any_hashtag(posts, only_topics).filter("holds").count() == 0
+    assert {r["post_id"] for r in R.match_rules(posts, only_topics).collect()} == {"15"}

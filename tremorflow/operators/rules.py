@@ -73,6 +73,8 @@ def collect_rule_set(rules: DataFrame, limit: int = MAX_INLINE_TERMS) -> list |
 
 
 def _any_term(feature: Column, terms: list[str]) -> Column:
+    if not terms:
+        return F.lit(False)
     return F.coalesce(F.arrays_overlap(feature, F.array(*[F.lit(t) for t in sorted(terms)])), F.lit(False))
 
 
@@ -195,7 +197,10 @@ def keyword_rule_flags(posts: DataFrame, rules: DataFrame) -> DataFrame:
     text. Retweets are not excluded here."""
     rows = [r for r in collect_rule_set(rules.filter(F.lower("kind") == "token")) or []]
     conds = rule_conditions(rows, F.col("env"), apply_retweet_flag=False)
-    pairs = F.array(*[F.struct(F.lit(r).alias("rule_id"), c.alias("holds")) for r, c in sorted(conds.items())])
+    pairs = F.array(*[F.struct(F.lit(r).cast("int").alias("rule_id"), c.alias("holds"))
+                      for r, c in sorted(conds.items())])
+    if not conds:
+        pairs = F.array().cast("array<struct<rule_id:int,holds:boolean>>")
     return posts.select(F.col("post_id").alias("id"), F.inline(pairs))
 
 
