@@ -136,13 +136,14 @@ def test_classifier_held_out_accuracy(spark):
 def test_thread_roots_with_cycle(spark):
     # Made-up references: a chain 3 -> 2 -> 1, a cycle a -> b -> a, and a parent outside the feed.
     refs = {"1": None, "2": ("replied_to", "1"), "3": ("quoted", "2"), "a": ("replied_to", "b"),
-            "b": ("replied_to", "a"), "x": ("retweeted", "zz")}
+            "b": ("replied_to", "a"), "x": ("retweeted", "zz"), "t": ("replied_to", "u"), "u": ("quoted", "b")}
     rows = [(k, [{"type": v[0], "id": v[1]}] if v else None) for k, v in refs.items()]
     posts = spark.createDataFrame(rows, "post_id string, refs array<struct<type:string,id:string>>").select(
         "post_id", F.struct(F.struct(F.col("refs").alias("referenced_tweets")).alias("data")).alias("env"))
     got = {r["id"]: (r["root_id"], r["depth"]) for r in G.thread_roots(posts).collect()}
     assert got["1"] == ("1", 0) and got["2"] == ("1", 1) and got["3"] == ("1", 2) and got["x"] == ("x", 0)
-    assert got["a"][0] == "a" and got["b"][0] == "a"
+    # a <-> b is a cycle of two; t -> u -> b enters it after two links.
+    assert got["a"] == ("a", 2) and got["b"] == ("a", 2) and got["u"] == ("a", 3) and got["t"] == ("a", 4)
 
 
 def test_gazetteer_coordinate_audit(spark, medium):

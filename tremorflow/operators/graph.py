@@ -70,11 +70,10 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     # Keep only parents that are themselves posts of the feed.
     links = nodes.join(ids.withColumn("_in", F.lit(True)), "parent", "left").select(
         "id", F.when(F.col("_in"), F.col("parent")).alias("parent"))
-    # state: id, hop (node reached), dist (steps walked), done (hop has no parent), low (smallest id seen)
+    # state: id, hop (node reached), dist (steps walked), done (hop has no parent)
     state = _cut(links.select("id", F.coalesce("parent", "id").alias("hop"),
                               F.when(F.col("parent").isNotNull(), 1).otherwise(0).alias("dist"),
-                              F.col("parent").isNull().alias("done"),
-                              F.least("id", F.coalesce("parent", "id")).alias("low")))
+                              F.col("parent").isNull().alias("done")))
     # After r rounds every acyclic walk of up to 2**r steps is finished.
     rounds = min(MAX_ROUNDS, max(1, state.count()).bit_length() + 1)
     for _ in range(rounds):
@@ -85,8 +84,45 @@ def thread_roots(posts: DataFrame) -> DataFrame:
             F.col("s.id").alias("id"),
             F.when(F.col("s.done"), F.col("s.hop")).otherwise(F.col("h.hop")).alias("hop"),
             F.when(F.col("s.done"), F.col("s.dist")).otherwise(F.col("s.dist") + F.col("h.dist")).alias("dist"),
-            F.when(F.col("s.done"), F.lit(True)).otherwise(F.col("h.done")).alias("done"),
-            F.when(F.col("s.done"), F.col("s.low")).otherwise(F.least("s.low", "h.low")).alias("low")))
-    # Unfinished walks are in or lead into a cycle: report the smallest id seen on the walk.
-    return state.select("id", F.when(F.col("done"), F.col("hop")).otherwise(F.col("low")).alias("root_id"),
-                        F.col("dist").cast("int").alias("depth"))
+            F.when(F.col("s.done"), F.lit(True)).otherwise(F.col("h.done")).alias("done")))
+    finished = state.filter(F.col("done")).select(
+        "id", F.col("hop").alias("root_id"), F.col("dist").cast("int").alias("depth"))
+    looping = state.filter(~F.col("done")).select("id", "hop")
+    if looping.isEmpty():
+        return finished
+    return finished.unionByName(_cycle_walks(links, looping, rounds))
+
+
+def _cycle_walks(links: DataFrame, looping: DataFrame, rounds: int) -> DataFrame:
+    """Walks that enter a reference cycle stop on returning to a visited post: after the tail
+    and one turn of the cycle. Root: the smallest id on the cycle.
+
+    After enough doubling rounds every looping walk's hop lies on its cycle, and those hops are
+    exactly the cycle members. Per member, doubling again gives the smallest id on its cycle; the
+    cycle length is the number of members sharing that smallest id; tails are measured by walking
+    back from the cycles one link per round."""
+    parent = links.select("id", "parent")
+    members = _cut(looping.select(F.col("hop").alias("id")).distinct().join(parent, "id"))
+    ring = _cut(members.select("id", F.col("parent").alias("hop"), F.least("id", "parent").alias("low")))
+    for _ in range(rounds):
+        nxt = ring.alias("r").join(ring.alias("h"), F.col("r.hop") == F.col("h.id"))
+        ring = _cut(nxt.select(F.col("r.id").alias("id"), F.col("h.hop").alias("hop"),
+                               F.least("r.low", "h.low").alias("low")))
+    cycle = ring.select("id", F.col("low").alias("cycle_root"))
+    sizes = cycle.groupBy("cycle_root").agg(F.count("*").alias("cycle_len"))
+    cycle = _cut(cycle.join(sizes, "cycle_root"))
+    # Tails: walk back from the cycles one link at a time over the looping posts.
+    level = cycle.select("id", "cycle_root", "cycle_len", F.lit(0).alias("tail"))
+    known = level
+    pending = looping.select("id").join(cycle.select("id"), "id", "left_anti").join(parent, "id")
+    step = 0
+    while not pending.isEmpty() and step < MAX_ROUNDS * 64:
+        step += 1
+        reached = pending.join(level.select(F.col("id").alias("parent"), "cycle_root", "cycle_len"), "parent")
+        level = _cut(reached.select("id", "cycle_root", "cycle_len", F.lit(step).alias("tail")))
+        if level.isEmpty():
+            break
+        known = _cut(known.unionByName(level))
+        pending = pending.join(level.select("id"), "id", "left_anti")
+    return known.select("id", F.col("cycle_root").alias("root_id"),
+                        (F.col("tail") + F.col("cycle_len")).cast("int").alias("depth"))
