@@ -135,3 +135,16 @@ def test_split_rejects_law(spark, medium):
     distinct_ids = archive.filter(F.col("tweet_id") != "").select("tweet_id").distinct().count()
     repeats = archive.count() - blank - distinct_ids
     assert accepted + rejects + repeats == archive.count()
+
+
+def test_ready_entity_table_gives_the_same_records(spark, small):
+    """Enriching from the entity table equals enriching from the text directly."""
+    from tremorflow.sources.tables import read_table
+
+    archive = read_table(spark, small, "post_archive")
+    firsts = EN.archive_first_rows(archive)
+    lex, gaz = read_table(spark, small, "lexicon"), read_table(spark, small, "gazetteer")
+    ents = entity_rows(firsts.withColumnRenamed("tweet_id", "id"), ["id"], "tweet_text", lex)
+    direct = EN.enrich(firsts, "tweet_id", "tweet_text", lex, gaz).collect()
+    via = EN.enrich_from_entities(firsts, "tweet_id", "tweet_text", ents, gaz).collect()
+    assert sorted(map(tuple, direct), key=str) == sorted(map(tuple, via), key=str)

@@ -114,3 +114,36 @@ def archive_rejects(archive: DataFrame, lexicon: DataFrame, gazetteer: DataFrame
 
 __all__ = ["enrich", "to_processed", "processed_rows", "archive_rejects", "archive_first_rows",
            "with_reject_reason", "accepted", "PROCESSED_COLUMNS"]
+
+
+def enrich_from_entities(posts: DataFrame, id_col: str, text_col: str, entities: DataFrame, gazetteer: DataFrame,
+                         seed: int = LABEL_SEED, keep: tuple[str, ...] = ()) -> DataFrame:
+    """As :func:`enrich`, but with mentions taken from a ready entity table (``id``, ``label``,
+    ``ord``, ``text``), for instance one a team's own tagging model wrote with ``mapInPandas``.
+
+    The location joins the GPE mentions in ord order; date and time come from the DATE and TIME
+    mentions with the highest ord. Mentions are grouped per id once (a shuffle of the entity
+    table only) and joined to the posts; no post is dropped."""
+    gpe = F.when(F.col("label") == "GPE", F.struct("ord", "text"))
+    per_post = entities.groupBy(F.col("id").alias("_eid")).agg(
+        F.array_sort(F.collect_list(gpe)).alias("_gpe"),
+        F.max_by("text", F.when(F.col("label") == "DATE", F.col("ord"))).alias("_date_mention"),
+        F.max_by("text", F.when(F.col("label") == "TIME", F.col("ord"))).alias("_time_mention"))
+    joined = posts.join(per_post, posts[id_col] == per_post["_eid"], "left")
+    located = joined.withColumn("location", F.coalesce(
+        F.array_join(F.transform("_gpe", lambda m: m["text"]), ", "), F.lit("")))
+    coded = geocode(located, "location", gazetteer)
+    text = F.col(text_col)
+    return coded.select(
+        F.col(id_col).alias("ml_tweet_id"),
+        text.alias("ml_translated_text"),
+        "location",
+        "place_id",
+        F.col("lat").alias("ml_geo_lat"),
+        F.col("lng").alias("ml_geo_lng"),
+        T.magnitude(text).alias("ml_magnitude"),
+        T.parse_date_mention(F.col("_date_mention")).alias("ml_date"),
+        T.parse_time_mention(F.col("_time_mention")).alias("ml_time"),
+        T.placeholder_label(F.col(id_col), seed).alias("ml_label"),
+        *keep,
+    )
