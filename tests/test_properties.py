@@ -73,3 +73,24 @@ def test_magnitude_matches_reference(spark, text):
 
 def test_two_digit_years():
     assert brute.parse_date("1/17/69") == dt.date(1969, 1, 17)
+
+
+NAMES = ["Mentone", "Texas", "Chile", "Tokyo", "New Town"]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(NAMES), st.one_of(st.none(), st.sampled_from(NAMES)),
+                          st.one_of(st.none(), st.sampled_from(NAMES)), st.one_of(st.none(), st.integers(0, 5)),
+                          st.booleans()), min_size=1, max_size=8),
+       st.lists(st.lists(st.sampled_from(NAMES), min_size=0, max_size=3), min_size=1, max_size=6))
+def test_geocode_matches_reference(spark, places, locations):
+    from tremorflow.operators.geocode import geocode
+
+    gaz_rows = [(i + 1, n, r, c, p, "1.234565" if has else None, "-2.5") for i, (n, r, c, p, has) in enumerate(places)]
+    gaz = spark.createDataFrame(gaz_rows, "place_id bigint, name string, region string, country string, "
+                                          "population bigint, lat string, lng string")
+    locs = [", ".join(parts) for parts in locations]
+    df = spark.createDataFrame([(str(i), l) for i, l in enumerate(locs)], "id string, location string")
+    got = {r["id"]: (r["place_id"], r["lat"], r["lng"]) for r in geocode(df, "location", gaz).collect()}
+    ref_gaz = [dict(zip(["place_id", "name", "region", "country", "population", "lat", "lng"], g)) for g in gaz_rows]
+    assert got == {str(i): brute.geocode(l, ref_gaz) for i, l in enumerate(locs)}
