@@ -4,7 +4,6 @@ import datetime as dt
 import math
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from tremorflow.operators import approx as AP

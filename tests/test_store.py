@@ -4,7 +4,6 @@ import json
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tremorflow.operators import feed as FD
 from tremorflow.operators import store as S

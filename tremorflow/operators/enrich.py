@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tremorflow.functions import text as T
 from tremorflow.operators.entities import location_of, with_lexicon_mentions
 from tremorflow.operators.geocode import geocode
-from tremorflow.schemas import PROCESSED_COLUMNS
 
 LABEL_SEED = 42
 REJECT_REASONS = ("null_id", "lat_overflow", "lng_overflow")
@@ -112,8 +111,8 @@ def archive_rejects(archive: DataFrame, lexicon: DataFrame, gazetteer: DataFrame
     return blank.unionByName(bad)
 
 
-__all__ = ["enrich", "to_processed", "processed_rows", "archive_rejects", "archive_first_rows",
-           "with_reject_reason", "accepted", "PROCESSED_COLUMNS"]
+__all__ = ["enrich", "enrich_from_entities", "to_processed", "processed_rows", "archive_rejects",
+           "archive_first_rows", "with_reject_reason", "accepted"]
 
 
 def enrich_from_entities(posts: DataFrame, id_col: str, text_col: str, entities: DataFrame, gazetteer: DataFrame,

@@ -223,5 +223,4 @@ def truncate_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 __all__ = ["append_raw", "insert_processed", "search_raw", "missing_attribute", "purge_missing",
-           "export_csv", "read_csv_export", "ensure_table", "count_rows", "truncate_table",
-           "key_audit", "RAW_COLUMNS"]
+           "export_csv", "read_csv_export", "ensure_table", "count_rows", "truncate_table", "key_audit"]

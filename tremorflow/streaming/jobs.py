@@ -17,7 +17,6 @@ from tremorflow.operators import enrich as EN
 from tremorflow.operators import feed as FD
 from tremorflow.operators import rules as R
 from tremorflow.operators import store as S
-from tremorflow.schemas import RAW_COLUMNS
 from tremorflow.sources.lines import read_feed_stream, read_line_stream
 from tremorflow.streaming.state import first_arrival_stream, latest_per_key, use_rocksdb_state, write_batch
 
@@ -262,5 +261,4 @@ def stream_lines(spark: SparkSession, source: str, checkpoint: str, sink: str, m
 
 
 __all__ = ["collect_stream", "ingest_stream", "enrich_stream", "rule_counts_windowed", "first_delivery",
-           "author_rate_alerts", "window_counts", "burst_alerts", "event_sessions", "stream_lines",
-           "RAW_COLUMNS"]
+           "author_rate_alerts", "window_counts", "burst_alerts", "event_sessions", "stream_lines"]

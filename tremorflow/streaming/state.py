@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorflow.operators.store import path_exists
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -19,13 +18,6 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
-    """All batches of a batch-id keyed table, or None before the first write."""
-    if not path_exists(spark, table):
-        return None
-    return spark.read.parquet(table)
-
-
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The last written row of each key in a changelog of updates."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
