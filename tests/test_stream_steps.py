@@ -85,3 +85,28 @@ def test_file_stream_restart(spark, tmp_path):
     J.collect_stream(spark, src, rules, store, work, f"{work}/checkpoint")
     J.collect_stream(spark, src, rules, store, work, f"{work}/checkpoint")
     assert sorted(r["id"] for r in spark.read.parquet(store).collect()) == ["1", "5"]
+
+
+def test_session_merge_with_bridging_late_report(spark):
+    """Two sessions 50 minutes apart; a late report between them merges them into one."""
+    work = work_path(spark, "test-sessions")
+    log = f"{work}/sessions"
+    gap = 30 * 60 * 1_000_000
+
+    def reports(rows):
+        return spark.createDataFrame(rows, "place_id bigint, created string, ml_magnitude decimal(3,1)").select(
+            "place_id", F.col("created").cast("timestamp").alias("created"), "ml_magnitude")
+
+    from decimal import Decimal
+    J.merge_sessions(spark, log, reports([(1, "2024-01-01 00:00:00", Decimal("2.0")),
+                                          (1, "2024-01-01 00:20:00", None),
+                                          (1, "2024-01-01 01:10:00", Decimal("3.5")),
+                                          (2, "2024-01-01 00:00:00", None)]), 0, gap)
+    before = J._live_sessions(spark.read.parquet(log)).filter("place_id = 1").count()
+    J.merge_sessions(spark, log, reports([(1, "2024-01-01 00:45:00", Decimal("1.0"))]), 1, gap)
+    J.merge_sessions(spark, log, reports([(1, "2024-01-01 00:45:00", Decimal("1.0"))]), 1, gap)  # replayed
+    live = sorted((r["place_id"], str(r["session_start"]), str(r["session_end"]), r["reports"], r["max_magnitude"])
+                  for r in J._live_sessions(spark.read.parquet(log)).collect())
+    assert before == 2
+    assert live == [(1, "2024-01-01 00:00:00", "2024-01-01 01:10:00", 4, Decimal("3.5")),
+                    (2, "2024-01-01 00:00:00", "2024-01-01 00:00:00", 1, None)]

@@ -9,7 +9,7 @@ replayed batch rewrites, never duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorflow.functions import envelope as E
@@ -212,17 +212,79 @@ def burst_alerts(counts: DataFrame, windows_back: int = 144, min_posts: int = 10
     return j.filter((F.col("posts") >= min_posts) & (F.col("posts") >= F.col("baseline") * factor))
 
 
+SESSION_LOG = "place_id bigint, session_start timestamp, session_end timestamp, reports bigint, " \
+              "max_magnitude decimal(3,1), live boolean, prio int"
+
+
+def _live_sessions(log: DataFrame) -> DataFrame:
+    """The current sessions in a session changelog: the last record per (place, start), live ones."""
+    w = Window.partitionBy("place_id", "session_start").orderBy(F.col("batch_id").desc(), F.col("prio").desc())
+    return (log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").filter(F.col("live"))
+            .drop("_rn", "batch_id", "live", "prio"))
+
+
+def merge_sessions(spark: SparkSession, log_path: str, reports: DataFrame, batch_id: int, gap_us: int) -> None:
+    """Fold one batch of reports (place_id, created, ml_magnitude) into the session changelog.
+
+    Only sessions within the gap of a new report can change. They are found with a time-binned
+    equi-join (bins one gap wide) rather than a range product, merged with the new reports by
+    interval union per place, and replaced in the changelog: a deletion record for each affected
+    session and a live record for each merged one. Later batches read only records before their
+    own batch id, so a replay rewrites the same records."""
+    new = reports.select("place_id", F.unix_micros("created").alias("t"), "ml_magnitude")
+    if new.isEmpty():
+        write_batch(spark.createDataFrame([], SESSION_LOG), log_path, batch_id)
+        return
+    items = new.select("place_id", F.col("t").alias("s"), F.col("t").alias("e"), F.lit(1).cast("bigint").alias("n"),
+                       F.col("ml_magnitude").alias("m"))
+    affected = None
+    try:
+        log = spark.read.parquet(log_path).filter(F.col("batch_id") < batch_id)
+    except Exception:
+        log = None
+    if log is not None:
+        lo, hi = new.agg(F.min("t"), F.max("t")).first()
+        near = log.filter((F.unix_micros("session_end") >= lo - gap_us) & (F.unix_micros("session_start") <= hi + gap_us))
+        current = _live_sessions(near.join(F.broadcast(new.select("place_id").distinct()), "place_id", "left_semi"))
+        cur = current.select("place_id", "session_start", "session_end", "reports", "max_magnitude",
+                             F.unix_micros("session_start").alias("s"), F.unix_micros("session_end").alias("e"))
+        binned = cur.select("*", F.explode(F.sequence(F.floor((F.col("s") - gap_us) / gap_us),
+                                                      F.floor((F.col("e") + gap_us) / gap_us))).alias("bin"))
+        hits = new.select("place_id", "t", F.floor(F.col("t") / gap_us).alias("bin"))
+        affected = (binned.join(hits, ["place_id", "bin"])
+                    .filter((F.col("t") >= F.col("s") - gap_us) & (F.col("t") <= F.col("e") + gap_us))
+                    .select("place_id", "session_start", "session_end", "reports", "max_magnitude", "s", "e")
+                    .dropDuplicates(["place_id", "session_start"]))
+        items = items.unionByName(affected.select("place_id", "s", "e", F.col("reports").alias("n"),
+                                                  F.col("max_magnitude").alias("m")))
+    order = Window.partitionBy("place_id").orderBy("s", "e")
+    prior_end = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = items.withColumn("_new", F.when(prior_end.isNull() | (F.col("s") - prior_end > gap_us), 1).otherwise(0))
+    grouped = starts.withColumn("_grp", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = grouped.groupBy("place_id", "_grp").agg(
+        F.timestamp_micros(F.min("s")).alias("session_start"), F.timestamp_micros(F.max("e")).alias("session_end"),
+        F.sum("n").alias("reports"), F.max("m").alias("max_magnitude"))
+    records = merged.select("place_id", "session_start", "session_end", "reports", "max_magnitude",
+                            F.lit(True).alias("live"), F.lit(1).alias("prio"))
+    if affected is not None:
+        records = records.unionByName(affected.select(
+            "place_id", "session_start", "session_end", "reports", "max_magnitude",
+            F.lit(False).alias("live"), F.lit(0).alias("prio")))
+    write_batch(records.select(*[F.col(c.split(" ")[0]) for c in SESSION_LOG.split(", ")]), log_path, batch_id)
+
+
 def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon: DataFrame, gazetteer: DataFrame,
                    work: str, checkpoint: str, gap_minutes: int = 30, max_files_per_trigger: int = 1,
                    seed: int = EN.LABEL_SEED) -> DataFrame:
     """Sessions of quake reports per geocoded place, split by gaps over ``gap_minutes``.
 
-    Each batch appends its first-arrival reports to a reports table and recomputes the sessions of
-    the places it touched from their whole history, so a late report that bridges two sessions
-    merges them. Session rows go to a changelog per place; the latest set per place is the result."""
+    Each batch's first-arrival reports are merged into a session changelog (see
+    :func:`merge_sessions`), so a late report that bridges two sessions merges them, and a batch
+    costs in proportion to the sessions near its reports. The live sessions of the changelog are
+    the result."""
     use_rocksdb_state(spark)
     rows = R.collect_rule_set(rules)
-    gap = f"{gap_minutes} minutes 1 microsecond"
+    gap_us = gap_minutes * 60 * 1_000_000
 
     def batch_fn(firsts: DataFrame, batch_id: int) -> None:
         parsed = _reparsed(firsts)
@@ -231,22 +293,12 @@ def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon:
                             F.col("env.data.created_at").try_cast("timestamp").alias("created"))
         reports = EN.accepted(EN.enrich(posts, "post_id", "text", lexicon, gazetteer, seed, keep=("created",))) \
             .filter(F.col("place_id").isNotNull() & F.col("created").isNotNull()) \
-            .select("place_id", F.col("ml_tweet_id").alias("post_id"), "created", "ml_magnitude")
-        write_batch(reports, f"{work}/reports", batch_id)
-        touched = spark.read.parquet(f"{work}/reports/batch_id={batch_id}").select("place_id").distinct()
-        history = spark.read.parquet(f"{work}/reports").join(touched, "place_id", "left_semi")
-        sessions = (history.groupBy("place_id", F.session_window("created", gap))
-                    .agg(F.min("created").alias("session_start"), F.max("created").alias("session_end"),
-                         F.countDistinct("post_id").alias("reports"), F.max("ml_magnitude").alias("max_magnitude"))
-                    .drop("session_window"))
-        write_batch(sessions, f"{work}/sessions", batch_id)
+            .select(F.col("place_id").cast("bigint").alias("place_id"), "created", "ml_magnitude")
+        staged = S.stage(reports, f"{work}/reports/batch_id={batch_id}")
+        merge_sessions(spark, f"{work}/sessions", staged, batch_id, gap_us)
 
     _run(_first_arrivals(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
-    changes = spark.read.parquet(f"{work}/sessions")
-    # The latest batch per place holds that place's current sessions; found by aggregation, so a
-    # busy place's long changelog is never gathered in one task.
-    last = changes.groupBy("place_id").agg(F.max("batch_id").alias("batch_id"))
-    return changes.join(last, ["place_id", "batch_id"], "left_semi").select(
+    return _live_sessions(spark.read.parquet(f"{work}/sessions")).select(
         F.col("place_id").cast("bigint"), "session_start", "session_end", "reports", "max_magnitude")
 
 
