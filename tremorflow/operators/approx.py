@@ -14,12 +14,13 @@ def approx_distinct_daily(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("day").agg(F.approx_count_distinct("author_id", rsd).alias("authors")))
 
 
-def approx_top_k(counts_input: DataFrame, item: str, k: int = 20, e: float = 0.001) -> DataFrame:
-    """The k most frequent items with counts within e*N. Counts are exact partial aggregates merged
-    by key (a count of one row per item and post), so memory per task is bounded by the items it
-    sees; only the k winners reach the driver."""
-    counts = counts_input.groupBy(item).agg(F.count("*").alias("est_posts"))
-    return counts.orderBy(F.col("est_posts").desc(), F.col(item).asc()).limit(k)
+def approx_top_k(items: DataFrame, item: str, k: int = 20, max_tracked: int = 10_000) -> DataFrame:
+    """The k most frequent values of ``item`` with estimated counts, from a frequent-items sketch
+    that tracks at most ``max_tracked`` values: partial sketches are built per task and merged, so
+    memory stays bounded however many distinct values there are. The count error is at most about
+    3.5 / max_tracked of the total, and a value is exact when fewer values than that exist."""
+    top = items.agg(F.expr(f"approx_top_k(`{item}`, {int(k)}, {int(max_tracked)})").alias("_top"))
+    return top.select(F.inline("_top")).select(F.col("item").alias(item), F.col("count").alias("est_posts"))
 
 
 def approx_quantiles(values: DataFrame, group: str, value: str, qs=(0.5, 0.9, 0.99),
