@@ -127,3 +127,15 @@ FROM posts p LEFT JOIN accounts a ON a.id = p.value ->> '$.data.author_id'"""
 ATTACH_PLACE_SQL = "WITH " + FEED_POSTS_CTE + """
 SELECT p.post_id AS id, p.value ->> '$.data.geo.place_id' AS place_id, g.full_name, g.country, g.place_type, g.geo
 FROM posts p LEFT JOIN geo_places g ON g.id = p.value ->> '$.data.geo.place_id'"""
+
+FLATTEN_POSTS_SQL = "WITH " + FEED_LINES_CTE + """
+SELECT received_at, value ->> '$.data.id' AS id, value ->> '$.data.text' AS tweet_text,
+  value ->> '$.data.author_id' AS tweet_author_id, TRY_CAST(value ->> '$.data.created_at' AS TIMESTAMPTZ) AS tweet_created_at,
+  value ->> '$.data.lang' AS tweet_lang, value ->> '$.includes.users[0].id' AS user_id,
+  value ->> '$.includes.users[0].username' AS user_username, value ->> '$.includes.places[0].country' AS place_country,
+  value ->> '$.includes.places[0].name' AS place_city,
+  CASE value ->> '$.includes.places[0].geo.type'
+    WHEN 'Point' THEN CAST(json_extract(value, '$.includes.places[0].geo.coordinates') AS DOUBLE[])
+    WHEN 'Feature' THEN CAST(json_extract(value, '$.includes.places[0].geo.bbox') AS DOUBLE[]) END AS place_geo,
+  value ->> '$.includes.places[0].place_type' AS place_place_type
+FROM lines WHERE reason IS NULL"""
