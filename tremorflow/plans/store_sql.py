@@ -21,3 +21,11 @@ SELECT key, count(*) AS present, count(*) FILTER (WHERE type = 'NULL') AS null_v
 FROM pairs GROUP BY key
 UNION ALL
 SELECT NULL, count(*) FILTER (WHERE NOT ok), 0, 0 FROM docs"""
+
+# The CSV export read back as text: decimals at full scale, dates as yyyy-MM-dd, empty text as NULL.
+EXPORT_PROCESSED_CSV_SQL = """
+SELECT NULLIF(ml_tweet_id, '') AS ml_tweet_id, NULLIF(ml_translated_text, '') AS ml_translated_text,
+  CAST(ml_geo_lat AS VARCHAR) AS ml_geo_lat, CAST(ml_geo_lng AS VARCHAR) AS ml_geo_lng,
+  CAST(ml_magnitude AS VARCHAR) AS ml_magnitude, strftime(ml_date, '%Y-%m-%d') AS ml_date,
+  NULLIF(ml_time, '') AS ml_time, CAST(ml_label AS VARCHAR) AS ml_label
+FROM processed_posts"""
