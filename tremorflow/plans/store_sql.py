@@ -29,3 +29,13 @@ SELECT NULLIF(ml_tweet_id, '') AS ml_tweet_id, NULLIF(ml_translated_text, '') AS
   CAST(ml_magnitude AS VARCHAR) AS ml_magnitude, strftime(ml_date, '%Y-%m-%d') AS ml_date,
   NULLIF(ml_time, '') AS ml_time, CAST(ml_label AS VARCHAR) AS ml_label
 FROM processed_posts"""
+
+# The raw store's CSV export read back as text: instants as ISO-8601 UTC, arrays as JSON text.
+EXPORT_RAW_CSV_SQL = """
+SELECT NULLIF(id, '') AS id, NULLIF(tweet_text, '') AS tweet_text, NULLIF(tweet_author_id, '') AS tweet_author_id,
+  strftime(tweet_created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') AS tweet_created_at,
+  NULLIF(tweet_lang, '') AS tweet_lang, NULLIF(user_id, '') AS user_id, NULLIF(user_username, '') AS user_username,
+  NULLIF(place_country, '') AS place_country, NULLIF(place_city, '') AS place_city,
+  CAST(to_json(place_geo) AS VARCHAR) AS place_geo, NULLIF(place_place_type, '') AS place_place_type,
+  NULLIF(doc, '') AS doc
+FROM raw_posts"""
