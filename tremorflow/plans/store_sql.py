@@ -39,3 +39,9 @@ SELECT NULLIF(id, '') AS id, NULLIF(tweet_text, '') AS tweet_text, NULLIF(tweet_
   CAST(to_json(place_geo) AS VARCHAR) AS place_geo, NULLIF(place_place_type, '') AS place_place_type,
   NULLIF(doc, '') AS doc
 FROM raw_posts"""
+
+PURGE_MISSING_SQL = """
+SELECT id FROM raw_posts
+WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND NOT list_contains(json_keys(doc), 'tweet_raw')"""
+
+TRUNCATE_TABLE_SQL = "SELECT * FROM processed_posts WHERE false"
