@@ -4,6 +4,7 @@ import json
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tremorflow.operators import feed as FD
 from tremorflow.operators import store as S
@@ -124,3 +125,21 @@ def test_tables_count_truncate(spark, small):
     assert S.truncate_table(spark, f"{db}.p").count() == 0
     spark.createDataFrame([("2", None, None, None, None, None, None, 1)], PROCESSED).write.insertInto(f"{db}.p")
     assert spark.table(f"{db}.p").count() == 1
+
+
+def test_collect_batch_twice_appends_nothing(spark, small):
+    """A second backfill of the same lines appends nothing, and line order does not matter."""
+    work = work_path(spark, "test-collect-twice")
+    store = f"{work}/store"
+    raw = read_table(spark, small, "raw_posts").select(*RAW_COLUMNS)
+    S.copy_table(raw, store)
+    lines = read_table(spark, small, "feed_lines")
+    rules = read_table(spark, small, "feed_rules")
+    first = P.collect_batch(spark, lines, rules, store, f"{work}/a")
+    n_first = first.count()
+    again = P.collect_batch(spark, lines.orderBy(F.rand(seed=1)), rules, store, f"{work}/b").count()
+    assert n_first > 0 and again == 0
+    other = f"{work}/store2"
+    S.copy_table(raw, other)
+    shuffled = P.collect_batch(spark, lines.repartition(5, F.rand(seed=2)), rules, other, f"{work}/c")
+    assert sorted(map(tuple, first.select("id", "doc").collect())) == sorted(map(tuple, shuffled.select("id", "doc").collect()))
