@@ -70,3 +70,11 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     shuffle join. The check reads at most ``limit + 1`` rows."""
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared work folder and read it back: later steps start
+    from files that survive a lost executor, and earlier steps run once."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
