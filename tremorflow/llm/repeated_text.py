@@ -29,7 +29,7 @@ from tremorflow.llm.tables import keyed_texts
 from tremorflow.session import settle
 
 LENGTH = 50
-DIGIT_BYTES = 16
+DIGIT_BYTES = 24
 # Text whose runs one sorting group holds on average.
 GROUP_BYTES = 24 << 20
 # A block's byte positions fill the low bits of its suffixes' first digits.
@@ -45,13 +45,13 @@ def suffix_runs(body: np.ndarray, offsets: np.ndarray, length: int = LENGTH):
     size, grams = len(body), length - DIGIT_BYTES + 1
     if size < length:
         return (np.zeros(0, np.int64),) * 4
-    padded = np.concatenate([body, np.zeros(DIGIT_BYTES + 8, np.uint8)])
-    eight = np.ndarray((size + 8,), dtype="<u8", buffer=padded, strides=(1,))
-    digit = eight[:size] * MIX
-    digit ^= digit >> np.uint64(31)
-    digit += eight[8:]
-    digit *= np.uint64(0xD6E8FEB86659FD93)
-    digit ^= digit >> np.uint64(32)
+    padded = np.concatenate([body, np.zeros(DIGIT_BYTES, np.uint8)])
+    eight = np.ndarray((len(padded) - 7,), dtype="<u8", buffer=padded, strides=(1,))
+    digit = np.zeros(size, np.uint64)
+    for at in range(0, DIGIT_BYTES, 8):
+        digit += eight[at:at + size]
+        digit *= MIX
+        digit ^= digit >> np.uint64(31)
     digit *= MIX
     digit &= ~np.uint64(0) << PLACE_BITS
     digit |= np.arange(size, dtype=np.uint64)
