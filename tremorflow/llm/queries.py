@@ -8,9 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tremorflow.llm import bpe, decontaminate, repeated_text, secret_scan, simhash
+from tremorflow.llm import bpe, decontaminate, quality, repeated_text, secret_scan, simhash, token_rollup, topk_search
 from tremorflow.llm.tables import corpus_table
+from tremorflow.session import work_path
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,3 +45,21 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, and whether to keep it."""
+    return quality.score_quality(corpus_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return topk_search.top_k(corpus_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals of all documents by source and language, from a ledger that they are committed to."""
+    counts = token_rollup.count_tokens(corpus_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    ledger = work_path(spark, "token-ledger")
+    token_rollup.commit(ledger, "documents", token_rollup.count_changes(counts.limit(0), counts))
+    return token_rollup.totals(spark, ledger)

@@ -31,7 +31,7 @@ from tremorflow.session import settle
 LENGTH = 50
 DIGIT_BYTES = 24
 # Text whose runs one sorting group holds on average.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 16 << 20
 # A block's byte positions fill the low bits of its suffixes' first digits.
 PLACE_BITS = np.uint64(26)
 
