@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorflow.llm import bpe, decontaminate, quality, repeated_text, secret_scan, simhash, token_rollup, topk_search
+from tremorflow.llm import (bpe, decontaminate, license_scan, quality, repeated_text, secret_scan, simhash, token_rollup, topk_search,
+                            toxicity)
 from tremorflow.llm.tables import corpus_table
 from tremorflow.session import work_path
 
@@ -63,3 +64,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     ledger = work_path(spark, "token-ledger")
     token_rollup.commit(ledger, "documents", token_rollup.count_changes(counts.limit(0), counts))
     return token_rollup.totals(spark, ledger)
+
+
+def license_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return license_scan.license_summary(license_scan.scan_licenses(corpus_table(spark, folder, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, by a network trained on the labelled ones outside the held-out fifth."""
+    return toxicity.score_toxicity(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
