@@ -15,18 +15,16 @@ from tremorflow.streaming.jobs import burst_alerts
 
 
 def test_top_places_and_place_days_agree_with_reports(spark, medium):
-    reports = enrich.quake_reports(spark, medium)
-    fe = enrich.feed_enriched(spark, medium)
-    accepted = fe.join(reports.select("ml_tweet_id"), "ml_tweet_id", "left_semi")
+    kept = enrich.feed_enriched(spark, medium)
     per_place = defaultdict(int)
-    for r in accepted.filter(F.col("place_id").isNotNull()).collect():
+    for r in kept.filter(F.col("place_id").isNotNull()).collect():
         per_place[r["place_id"]] += 1
     top = analytics.top_reported_places(spark, medium, k=5).orderBy("rank").collect()
     want = sorted(per_place.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     assert [(r["place_id"], r["posts"]) for r in top] == want
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     days = analytics.reports_by_place_day(spark, medium)
-    with_time = accepted.filter(F.col("place_id").isNotNull() & F.col("tweet_created_at").isNotNull()).count()
+    with_time = kept.filter(F.col("place_id").isNotNull() & F.col("tweet_created_at").isNotNull()).count()
     assert days.agg(F.sum("reports")).first()[0] == with_time
 
 

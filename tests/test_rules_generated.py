@@ -1,5 +1,6 @@
 """Rule matching on generated posts and rule sets: both plans agree with a direct evaluation."""
 
+import datetime as dt
 import json
 import re
 
@@ -65,3 +66,31 @@ def test_generated_rules(spark, posts, rule_specs):
     want = {str(i): _direct(p, rules) for i, p in enumerate(posts)}
     want = {k: v for k, v in want.items() if v}
     assert a == b == want
+
+
+def _posts(spark, lines):
+    rows = [(dt.datetime(2024, 1, 1, 0, i), line) for i, line in enumerate(lines)]
+    return FD.feed_posts(spark.createDataFrame(rows, "received_at timestamp, value string"))
+
+
+def _line(post_id, text, user):
+    return json.dumps({"data": {"id": post_id, "text": text, "author_id": "7"}, "includes": {"users": [{"id": "7", "username": user}]}})
+
+
+def test_rule_sets_of_any_size_give_the_same_answers(spark):
+    posts = _posts(spark, [_line("1", "strong quake", "Late_Author"), _line("2", "quake", "nobody"), _line("3", "calm", "user5")])
+    terms = [(1, 0, "author", f"user{i}", False) for i in range(6000)] + [(1, 0, "author", "late_author", False)]
+    words = [(2, 0, "token", f"word{i}", False) for i in range(6000)] + [(2, 0, "token", "quake", False), (3, 0, "token", "calm", False)]
+    large = spark.createDataFrame(terms + words, "rule_id int, clause int, kind string, term string, exclude_retweets boolean")
+    assert {r["post_id"]: r["rule_ids"] for r in R.match_rules(posts, large).collect()} == {"1": [1, 2], "2": [2], "3": [1, 3]}
+    assert {r["id"]: r["holds"] for r in R.from_any_author(posts, large).collect()} == {"1": True, "2": False, "3": True}
+    flags = {(r["id"], r["rule_id"]): r["holds"] for r in R.keyword_rule_flags(posts, large).collect()}
+    assert flags == {("1", 2): True, ("2", 2): True, ("3", 2): False, ("1", 3): False, ("2", 3): False, ("3", 3): True}
+
+
+def test_a_clause_of_unknown_kind_never_holds_in_either_plan(spark):
+    posts = _posts(spark, [_line("1", "quake", "a")])
+    rules = spark.createDataFrame([(1, 0, "token", "quake", False), (1, 1, "planet", "mars", False), (2, 0, "token", "quake", False)],
+                                  "rule_id int, clause int, kind string, term string, exclude_retweets boolean")
+    for matched in (R.match_rules_expr(posts, R.collect_rule_set(rules)), R.match_rules_join(posts, rules)):
+        assert [r["rule_ids"] for r in matched.collect()] == [[2]]

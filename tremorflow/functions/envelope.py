@@ -13,6 +13,13 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                "columnNameOfCorruptRecord": CORRUPT}
 _SYNTAX_ONLY = StructType([StructField(CORRUPT, StringType())])
 
+def is_strict_json(value: Column) -> Column:
+    """Whether a text is one JSON value and nothing else. The parser stops behind the first value, so
+    the text is put before a marker that is only read if nothing else follows the value."""
+    marked = F.concat(F.lit('{"value":'), value, F.lit(',"end":1}'))
+    return F.coalesce(F.from_json(marked, "end int", {k: v for k, v in STRICT_JSON.items() if k.startswith("allow")})["end"] == 1, F.lit(False))
+
+
 REJECT_REASONS = ("corrupt", "no_data", "no_id")
 
 
@@ -24,12 +31,12 @@ def parse_envelope(value: Column) -> Column:
 def reject_reason(value: Column, env: Column) -> Column:
     """Why a non-blank line cannot become a post, or NULL when it can.
 
-    'corrupt': not a JSON object (dict notation with single quotes or None included);
+    'corrupt': not a JSON object (dict notation with single quotes or None included), or text behind it;
     'no_data': an object without an object-valued ``data``; 'no_id': ``data.id`` missing, null or empty.
     The syntax-only parse runs just for lines the full parse flagged.
     """
     syntax_bad = F.from_json(value, _SYNTAX_ONLY, STRICT_JSON)[CORRUPT].isNotNull()
-    corrupt = env.isNull() | (env[CORRUPT].isNotNull() & syntax_bad)
+    corrupt = env.isNull() | (env[CORRUPT].isNotNull() & syntax_bad) | ~is_strict_json(value)
     data = env["data"]
     return (F.when(corrupt, F.lit("corrupt"))
             .when(data.isNull(), F.lit("no_data"))
@@ -37,8 +44,8 @@ def reject_reason(value: Column, env: Column) -> Column:
 
 
 def created_at_ts(created_at: Column) -> Column:
-    """An ISO-8601 instant as TIMESTAMP; NULL when missing or unreadable."""
-    return created_at.try_cast("timestamp")
+    """An ISO-8601 instant as TIMESTAMP; NULL when missing, unreadable, or without a full date and time."""
+    return F.when(created_at.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"), created_at.try_cast("timestamp"))
 
 
 def first_user(env: Column) -> Column:

@@ -50,7 +50,7 @@ def author_activity(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     ``posts`` carries ``rule_ids`` for every post (empty when no rule keeps it), so the feed is
     read and parsed once. One author may hold a large share of the posts: every measure is a
     count, minimum or maximum with map-side partial aggregation."""
-    created = F.col("env.data.created_at").try_cast("timestamp")
+    created = E.created_at_ts(F.col("env.data.created_at"))
     per = (posts.filter(F.col("env.data.author_id").isNotNull())
            .groupBy(F.col("env.data.author_id").alias("author_id"))
            .agg(F.count("*").alias("posts"), F.count(F.when(F.size("rule_ids") > 0, 1)).alias("matched"),
@@ -97,7 +97,7 @@ def feed_health_by_hour(parsed: DataFrame) -> DataFrame:
     collapse before any shuffle; each post's first arrival is then found over those few rows per
     post. Repeats in an hour are its valid lines minus the first arrivals it holds."""
     v = F.col("valid")
-    created = F.col("env.data.created_at").try_cast("timestamp")
+    created = E.created_at_ts(F.col("env.data.created_at"))
     key = F.when(v, F.col("post_id"))
     per_post_hour = (parsed.groupBy(F.date_trunc("hour", "received_at").alias("hour"), key.alias("key"))
                      .agg(F.count("*").alias("lines"),

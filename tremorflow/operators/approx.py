@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremorflow.functions import envelope as E
+
 
 def approx_distinct_daily(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct authors per UTC day of creation (HyperLogLog++ sketches, merged per day)."""
-    created = F.col("env.data.created_at").try_cast("timestamp")
+    created = E.created_at_ts(F.col("env.data.created_at"))
     return (kept.select(F.to_date(created).alias("day"), F.col("env.data.author_id").alias("author_id"))
             .filter(F.col("day").isNotNull())
             .groupBy("day").agg(F.approx_count_distinct("author_id", rsd).alias("authors")))

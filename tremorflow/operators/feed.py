@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorflow.functions import envelope as E
-from tremorflow.schemas import FLAT_COLUMNS
+from tremorflow.schemas import FLAT_COLUMNS, PLACE, POST, USER
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
@@ -103,28 +103,29 @@ def place_geometry_fields(valid: DataFrame) -> DataFrame:
     return valid.select("post_id", E.place_geometry(E.first_place(F.col("env"))).alias("place_geo"))
 
 
-# Optional fields a collector may request; the names follow the feed's field lists.
-POST_FIELDS = ("attachments", "author_id", "context_annotations", "conversation_id", "created_at",
-               "entities", "geo", "id", "in_reply_to_user_id", "lang", "public_metrics",
-               "possibly_sensitive", "referenced_tweets", "source")
-USER_FIELDS = ("created_at", "description", "entities", "id", "location", "name", "pinned_tweet_id",
-               "profile_image_url", "protected", "public_metrics", "url")
-PLACE_FIELDS = ("contained_within", "country", "country_code", "full_name", "geo", "id", "name",
-                "place_type")
+# The optional fields a collector may ask the feed for, by the feed's own names.
+POST_FIELDS = ("geo", "lang", "attachments", "context_annotations", "conversation_id", "created_at", "entities",
+               "organic_metrics", "promoted_metrics", "possibly_sensitive", "referenced_tweets", "public_metrics",
+               "source", "withheld")
+USER_FIELDS = ("created_at", "description", "entities", "location", "pinned_tweet_id", "profile_image_url",
+               "protected", "url", "username", "verified", "withheld")
+PLACE_FIELDS = ("contained_within", "country", "country_code", "full_name", "geo", "id", "name", "place_type")
+# What the feed sends with every post, user and place, asked for or not.
+ALWAYS = {"post": ("id", "text", "author_id"), "user": ("id", "name", "username"), "place": ("id", "full_name")}
 
 
 def select_fields(valid: DataFrame, post_fields=POST_FIELDS, user_fields=USER_FIELDS,
                   place_fields=PLACE_FIELDS) -> DataFrame:
-    """Carry only the chosen post, user and place fields: ``post`` struct, ``users`` and ``places``
-    arrays. Fields the envelope schema does not hold are skipped."""
+    """Carry only the chosen post, user and place fields, and those that always come: ``post`` struct,
+    ``users`` and ``places`` arrays. A name that the feed does not know raises ValueError."""
+    def chosen(kind: str, fields, known) -> list[str]:
+        if unknown := set(fields) - set(known):
+            raise ValueError(f"unknown {kind} fields: {', '.join(sorted(unknown))}")
+        return list(dict.fromkeys([*ALWAYS[kind], *fields]))
+
     env = F.col("env")
-    data_names = set(valid.schema["env"].dataType["data"].dataType.fieldNames())
-    inc = valid.schema["env"].dataType["includes"].dataType
-    user_names = set(inc["users"].dataType.elementType.fieldNames())
-    place_names = set(inc["places"].dataType.elementType.fieldNames())
-    post = F.struct(*[env["data"][f].alias(f) for f in post_fields if f in data_names])
-    ufs = [f for f in user_fields if f in user_names]
-    pfs = [f for f in place_fields if f in place_names]
+    post = F.struct(*[env["data"][f].alias(f) for f in chosen("post", post_fields, POST.fieldNames())])
+    ufs, pfs = chosen("user", user_fields, USER.fieldNames()), chosen("place", place_fields, PLACE.fieldNames())
     users = F.transform(env["includes"]["users"], lambda u: F.struct(*[u[f].alias(f) for f in ufs]))
     places = F.transform(env["includes"]["places"], lambda p: F.struct(*[p[f].alias(f) for f in pfs]))
     return valid.select("post_id", post.alias("post"), users.alias("users"), places.alias("places"))

@@ -7,6 +7,8 @@ array, so choosing needs no shuffle and no window.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,10 @@ def _best(cands: Column, others: Column) -> Column:
 
 
 def to_coordinate(text: Column) -> Column:
-    """A coordinate string read as a decimal, rounded half away from zero to 5 places."""
-    return F.round(text.try_cast("decimal(38,18)"), 5).cast("decimal(12,5)")
+    """A coordinate string read as a decimal, rounded half away from zero to 5 places. Numbers beyond
+    the column's range become its largest value, which no table accepts as a coordinate either."""
+    most = F.lit(Decimal("9999999.99999"))
+    return F.greatest(F.least(F.round(text.try_cast("decimal(38,18)"), 5), most), -most).cast("decimal(12,5)")
 
 
 def geocode(df: DataFrame, location: str, gazetteer: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def geocode(df: DataFrame, location: str, gazetteer: DataFrame) -> DataFrame:
         lookup = F.broadcast(lookup)
     with_parts = df.withColumn("_first", F.when(F.col(location) != "", F.get(parts, 0)))
     joined = with_parts.join(lookup, "_first", "left")
-    best = _best(F.col("cands"), F.slice(parts, 2, 1 << 20))
+    best = _best(F.col("cands"), F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))))
     return (joined.withColumn("_best", F.when(F.col("cands").isNotNull(), best))
             .withColumn("place_id", F.col("_best.place_id"))
             .withColumn("lat", to_coordinate(F.col("_best.lat")))

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorflow.operators.components import connected_components
 from tremorflow.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -26,16 +25,13 @@ def containment_closure(places: DataFrame) -> DataFrame:
     edges = _cut(places.select("id", F.explode(F.array_distinct("contained_within")).alias("parent"))
                  .filter(F.col("parent").isNotNull()).distinct())
     known = _cut(edges.select("id", F.col("parent").alias("ancestor_id"), F.lit(1).alias("steps")))
-    frontier = known
-    for step in range(2, MAX_ROUNDS + 2):
-        nxt = (frontier.join(edges.withColumnRenamed("id", "ancestor_id"), "ancestor_id")
-               .select("id", F.col("parent").alias("ancestor_id")).distinct())
-        fresh = _cut(nxt.join(known.select("id", "ancestor_id"), ["id", "ancestor_id"], "left_anti")
-                     .withColumn("steps", F.lit(step)))
-        if fresh.isEmpty():
-            break
-        known = _cut(known.unionByName(fresh))
-        frontier = fresh
+    pairs, before = known.count(), -1
+    # Joining the known paths to each other doubles their reach every round.
+    while pairs != before:
+        onward = known.select(F.col("id").alias("ancestor_id"), F.col("ancestor_id").alias("next"), F.col("steps").alias("more"))
+        longer = known.join(onward, "ancestor_id").select("id", F.col("next").alias("ancestor_id"), (F.col("steps") + F.col("more")).alias("steps"))
+        known = _cut(known.unionByName(longer).groupBy("id", "ancestor_id").agg(F.min("steps").alias("steps")))
+        pairs, before = known.count(), pairs
     return known
 
 
@@ -70,59 +66,43 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     # Keep only parents that are themselves posts of the feed.
     links = nodes.join(ids.withColumn("_in", F.lit(True)), "parent", "left").select(
         "id", F.when(F.col("_in"), F.col("parent")).alias("parent"))
-    # state: id, hop (node reached), dist (steps walked), done (hop has no parent)
+    finished, walking = _walk(links)
+    if not walking.isEmpty():
+        finished = finished.unionByName(_cycle_walks(links, walking))
+    return finished.select("id", F.col("hop").alias("root_id"), F.col("dist").cast("int").alias("depth"))
+
+
+def _walk(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Follow parents as far as they go: finished walks (id, hop, dist) that end at ``hop`` after ``dist``
+    links, and those still walking, which are caught in a cycle.
+
+    Walks double their length every round, and finished ones are set aside."""
     state = _cut(links.select("id", F.coalesce("parent", "id").alias("hop"),
-                              F.when(F.col("parent").isNotNull(), 1).otherwise(0).alias("dist"),
+                              F.when(F.col("parent").isNotNull(), 1).otherwise(0).cast("bigint").alias("dist"),
                               F.col("parent").isNull().alias("done")))
-    # After r rounds every acyclic walk of up to 2**r steps is finished.
-    rounds = min(MAX_ROUNDS, max(1, state.count()).bit_length() + 1)
-    for _ in range(rounds):
-        if state.filter(~F.col("done")).isEmpty():
+    finished, walking = state.filter("done").drop("done"), state.filter("not done").drop("done")
+    # After r rounds every walk of up to 2**r links that meets no cycle is finished.
+    for _ in range(max(1, state.count()).bit_length() + 1):
+        if walking.isEmpty():
             break
-        nxt = state.alias("s").join(state.alias("h"), F.col("s.hop") == F.col("h.id"), "left")
-        state = _cut(nxt.select(
-            F.col("s.id").alias("id"),
-            F.when(F.col("s.done"), F.col("s.hop")).otherwise(F.col("h.hop")).alias("hop"),
-            F.when(F.col("s.done"), F.col("s.dist")).otherwise(F.col("s.dist") + F.col("h.dist")).alias("dist"),
-            F.when(F.col("s.done"), F.lit(True)).otherwise(F.col("h.done")).alias("done")))
-    finished = state.filter(F.col("done")).select(
-        "id", F.col("hop").alias("root_id"), F.col("dist").cast("int").alias("depth"))
-    looping = state.filter(~F.col("done")).select("id", "hop")
-    if looping.isEmpty():
-        return finished
-    return finished.unionByName(_cycle_walks(links, looping, rounds))
-
-
-def _cycle_walks(links: DataFrame, looping: DataFrame, rounds: int) -> DataFrame:
+        ahead = finished.withColumn("done", F.lit(True)).unionByName(walking.withColumn("done", F.lit(False))).toDF("hop", "next", "more", "done")
+        moved = _cut(walking.join(ahead, "hop").select("id", F.col("next").alias("hop"), (F.col("dist") + F.col("more")).alias("dist"), "done"))
+        finished, walking = finished.unionByName(moved.filter("done").drop("done")), moved.filter("not done").drop("done")
+    return finished, walking
+
+
+def _cycle_walks(links: DataFrame, walking: DataFrame) -> DataFrame:
     """Walks that enter a reference cycle stop on returning to a visited post: after the tail
-    and one turn of the cycle. Root: the smallest id on the cycle.
-
-    After enough doubling rounds every looping walk's hop lies on its cycle, and those hops are
-    exactly the cycle members. Per member, doubling again gives the smallest id on its cycle; the
-    cycle length is the number of members sharing that smallest id; tails are measured by walking
-    back from the cycles one link per round."""
-    parent = links.select("id", "parent")
-    members = _cut(looping.select(F.col("hop").alias("id")).distinct().join(parent, "id"))
-    ring = _cut(members.select("id", F.col("parent").alias("hop"), F.least("id", "parent").alias("low")))
-    for _ in range(rounds):
-        nxt = ring.alias("r").join(ring.alias("h"), F.col("r.hop") == F.col("h.id"))
-        ring = _cut(nxt.select(F.col("r.id").alias("id"), F.col("h.hop").alias("hop"),
-                               F.least("r.low", "h.low").alias("low")))
-    cycle = ring.select("id", F.col("low").alias("cycle_root"))
-    sizes = cycle.groupBy("cycle_root").agg(F.count("*").alias("cycle_len"))
-    cycle = _cut(cycle.join(sizes, "cycle_root"))
-    # Tails: walk back from the cycles one link at a time over the looping posts.
-    level = cycle.select("id", "cycle_root", "cycle_len", F.lit(0).alias("tail"))
-    known = level
-    pending = looping.select("id").join(cycle.select("id"), "id", "left_anti").join(parent, "id")
-    step = 0
-    while not pending.isEmpty() and step < MAX_ROUNDS * 64:
-        step += 1
-        reached = pending.join(level.select(F.col("id").alias("parent"), "cycle_root", "cycle_len"), "parent")
-        level = _cut(reached.select("id", "cycle_root", "cycle_len", F.lit(step).alias("tail")))
-        if level.isEmpty():
-            break
-        known = _cut(known.unionByName(level))
-        pending = pending.join(level.select("id"), "id", "left_anti")
-    return known.select("id", F.col("cycle_root").alias("root_id"),
-                        (F.col("tail") + F.col("cycle_len")).cast("int").alias("depth"))
+    and one turn of the cycle. Root (``hop``): the smallest id on the cycle.
+
+    After enough doubling rounds every such walk has reached its cycle, and the posts reached are
+    exactly the cycles' members; each cycle is a connected component of their links. With the members
+    taken as ends, the tails are ordinary walks."""
+    members = _cut(walking.select(F.col("hop").alias("id")).distinct())
+    cycle = connected_components(members.join(links, "id").toDF("a", "b"))
+    sizes = cycle.groupBy("component").agg(F.count("*").alias("turn"))
+    ends = cycle.join(sizes, "component").select(F.col("id").alias("hop"), "component", "turn")
+    open_links = (walking.select("id").join(links, "id").join(members.withColumn("member", F.lit(True)), "id", "left")
+                  .select("id", F.when(F.col("member").isNull(), F.col("parent")).alias("parent")))
+    tails, _ = _walk(open_links)
+    return tails.join(ends, "hop").select("id", F.col("component").alias("hop"), (F.col("dist") + F.col("turn")).alias("dist"))

@@ -47,13 +47,14 @@ def post_features(env: Column) -> dict[str, Column]:
     }
 
 
-def collect_rule_set(rules: DataFrame, limit: int = MAX_INLINE_TERMS) -> list | None:
-    """The normalized rule rows, or None when the set has more than ``limit`` term rows.
+def collect_rule_set(rules: DataFrame, limit: int | None = MAX_INLINE_TERMS) -> list | None:
+    """The normalized rule rows, or None when the set has more than ``limit`` term rows (no limit: None).
 
     The rule set is a small configuration table; at most ``limit + 1`` rows are read, and copies
     are folded here rather than with a shuffle."""
-    raw = rules.select("rule_id", "clause", "kind", "term", "exclude_retweets").limit(limit + 1).collect()
-    if len(raw) > limit:
+    raw = rules.select("rule_id", "clause", "kind", "term", "exclude_retweets")
+    raw = (raw if limit is None else raw.limit(limit + 1)).collect()
+    if limit is not None and len(raw) > limit:
         return None
     excludes: dict = {}
     for r in raw:
@@ -88,8 +89,9 @@ def rule_conditions(rows: list, env: Column | None, apply_retweet_flag: bool = T
     excludes: dict[int, bool] = {}
     for r in rows:
         excludes[r["rule_id"]] = bool(r["exclude_retweets"])
+        clause = by_rule[r["rule_id"]][r["clause"]]  # a clause without a usable term stays, and never holds
         if r["kind"] in feats and r["term"] is not None:
-            by_rule[r["rule_id"]][r["clause"]][r["kind"]].append(r["term"])
+            clause[r["kind"]].append(r["term"])
     conds: dict[int, Column] = {}
     for rule_id in sorted(excludes):
         clauses = by_rule.get(rule_id)
@@ -142,7 +144,13 @@ def match_rules_expr(posts: DataFrame, rows: list) -> DataFrame:
 
 
 def match_rules_join(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The join plan of :func:`match_rules_expr`; same rows, same ``rule_ids``.
+    """The join plan of :func:`match_rules_expr`; same rows, same ``rule_ids``."""
+    ids = rule_hits(posts, rules).groupBy("post_id").agg(F.array_sort(F.collect_set("rule_id")).alias("rule_ids"))
+    return posts.join(ids, "post_id")
+
+
+def rule_hits(posts: DataFrame, rules: DataFrame, apply_retweet_flag: bool = True) -> DataFrame:
+    """``post_id`` and ``rule_id`` of every rule that holds for a post.
 
     Post features are exploded and joined to the (size-checked, broadcast) rule terms; matches are
     grouped per post. With ``posts`` hash-partitioned by post id the groupings need no exchange.
@@ -150,7 +158,7 @@ def match_rules_join(posts: DataFrame, rules: DataFrame) -> DataFrame:
     norm = normalized_rules(rules)
     terms = bounded_broadcast(norm.select("kind", "term", "rule_id", "clause").distinct())
     need = bounded_broadcast(norm.groupBy("rule_id").agg(
-        F.countDistinct("clause").alias("n_clauses"), F.first("exclude_retweets").alias("exclude_retweets")))
+        F.size(F.collect_set(F.coalesce("clause", F.lit(-1)))).alias("n_clauses"), F.first("exclude_retweets").alias("exclude_retweets")))
     feats = post_features(F.col("env"))
     def tag(kind: str):
         return lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("term"))
@@ -161,12 +169,10 @@ def match_rules_join(posts: DataFrame, rules: DataFrame) -> DataFrame:
                             F.explode(F.array_distinct(tagged)).alias("f")).select(
         "post_id", "retweet", "f.kind", "f.term")
     hits = exploded.join(terms, ["kind", "term"])
-    per_rule = (hits.groupBy("post_id", "rule_id")
-                .agg(F.countDistinct("clause").alias("clauses"), F.first("retweet").alias("retweet"))
-                .join(need, "rule_id")
-                .filter((F.col("clauses") == F.col("n_clauses")) & ~(F.col("exclude_retweets") & F.col("retweet"))))
-    ids = per_rule.groupBy("post_id").agg(F.array_sort(F.collect_set("rule_id")).alias("rule_ids"))
-    return posts.join(ids, "post_id")
+    barred = F.coalesce("exclude_retweets", F.lit(False)) & F.col("retweet") & F.lit(apply_retweet_flag)
+    return (hits.groupBy("post_id", "rule_id")
+            .agg(F.size(F.collect_set(F.coalesce("clause", F.lit(-1)))).alias("clauses"), F.first("retweet").alias("retweet"))
+            .join(need, "rule_id").filter((F.col("clauses") == F.col("n_clauses")) & ~barred).select("post_id", "rule_id"))
 
 
 def match_rules(posts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -195,7 +201,13 @@ def all_posts_with_rule_ids(posts: DataFrame, rules: DataFrame) -> DataFrame:
 def keyword_rule_flags(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per post and token rule: whether every clause has a term equal to a token of the
     text. Retweets are not excluded here."""
-    rows = [r for r in collect_rule_set(rules.filter(F.lower("kind") == "token")) or []]
+    rules = rules.filter(F.lower("kind") == "token")
+    rows = collect_rule_set(rules)
+    if rows is None:
+        held = rule_hits(posts, rules, apply_retweet_flag=False).withColumn("holds", F.lit(True))
+        every = posts.select("post_id", F.explode(rules.select(F.collect_set("rule_id")).scalar()).alias("rule_id"))
+        return every.join(held, ["post_id", "rule_id"], "left").select(
+            F.col("post_id").alias("id"), F.col("rule_id").cast("int"), F.coalesce("holds", F.lit(False)).alias("holds"))
     conds = rule_conditions(rows, F.col("env"), apply_retweet_flag=False)
     pairs = F.array(*[F.struct(F.lit(r).cast("int").alias("rule_id"), c.alias("holds"))
                       for r, c in sorted(conds.items())])
@@ -204,30 +216,33 @@ def keyword_rule_flags(posts: DataFrame, rules: DataFrame) -> DataFrame:
     return posts.select(F.col("post_id").alias("id"), F.inline(pairs))
 
 
-def _kind_terms(rules: DataFrame, kind: str) -> list[str]:
-    rows = collect_rule_set(rules.filter(F.lower("kind") == kind)) or []
-    return sorted({r["term"] for r in rows if r["term"] is not None})
+def _has_any(posts: DataFrame, rules: DataFrame, kind: str) -> DataFrame:
+    """id and whether any value of the post's ``kind`` is a term of that kind."""
+    rules, feature = rules.filter(F.lower("kind") == kind), post_features(F.col("env"))[kind]
+    rows = collect_rule_set(rules)
+    if rows is not None:
+        terms = sorted({r["term"] for r in rows if r["term"] is not None})
+        return posts.select(F.col("post_id").alias("id"), _any_term(feature, terms).alias("holds"))
+    terms = rules.select(F.lower("term").alias("term")).distinct()
+    held = (posts.select("post_id", F.explode(feature).alias("term")).join(terms, "term", "left_semi")
+            .select("post_id").distinct().withColumn("holds", F.lit(True)))
+    return posts.select("post_id").join(held, "post_id", "left").select(
+        F.col("post_id").alias("id"), F.coalesce("holds", F.lit(False)).alias("holds"))
 
 
 def has_any_hashtag(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """id and whether the post carries any hashtag term."""
-    terms = _kind_terms(rules, "hashtag")
-    feat = post_features(F.col("env"))["hashtag"]
-    return posts.select(F.col("post_id").alias("id"), _any_term(feat, terms).alias("holds"))
+    return _has_any(posts, rules, "hashtag")
 
 
 def has_any_topic(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """id and whether the post is annotated with any topic term."""
-    terms = _kind_terms(rules, "topic")
-    feat = post_features(F.col("env"))["topic"]
-    return posts.select(F.col("post_id").alias("id"), _any_term(feat, terms).alias("holds"))
+    return _has_any(posts, rules, "topic")
 
 
 def from_any_author(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """id and whether the author's username is an author term."""
-    terms = _kind_terms(rules, "author")
-    feat = post_features(F.col("env"))["author"]
-    return posts.select(F.col("post_id").alias("id"), _any_term(feat, terms).alias("holds"))
+    return _has_any(posts, rules, "author")
 
 
 def is_original(posts: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorflow.functions.envelope import STRICT_JSON, _SYNTAX_ONLY
-from tremorflow.schemas import CORRUPT, PROCESSED, PROCESSED_COLUMNS, RAW_COLUMNS, RAW_POSTS
+from tremorflow.functions.envelope import is_strict_json
+from tremorflow.schemas import PROCESSED, PROCESSED_COLUMNS, RAW_COLUMNS, RAW_POSTS
 
 
 # A batch of new keys is broadcast to the stored side only up to this many keys.
@@ -107,8 +107,8 @@ def _like_escape(value: str) -> str:
 
 
 def attribute_value(store: DataFrame, attribute: str) -> F.Column:
-    """The text of a stored attribute: a typed column, else a dotted path into ``doc``."""
-    if attribute in store.columns and attribute != "doc":
+    """The text of a stored attribute: a column, else a dotted path into ``doc``."""
+    if attribute in store.columns:
         dtype = store.schema[attribute].dataType.simpleString()
         c = F.col(attribute)
         if dtype.startswith("array"):
@@ -127,8 +127,7 @@ def search_raw(store: DataFrame, attribute: str, value: str) -> DataFrame:
 
 def json_object_keys_strict(doc: F.Column) -> F.Column:
     """Top-level keys of a strict JSON object; NULL for anything else (dict notation included)."""
-    strict_ok = F.from_json(doc, _SYNTAX_ONLY, STRICT_JSON)[CORRUPT].isNull()
-    return F.when(strict_ok, F.json_object_keys(doc))
+    return F.when(is_strict_json(doc), F.json_object_keys(doc))
 
 
 def missing_attribute(store: DataFrame, key: str) -> DataFrame:
@@ -178,7 +177,7 @@ def export_csv(df: DataFrame, folder: str) -> None:
         if t.startswith("array") or t.startswith("struct") or t.startswith("map"):
             c = F.to_json(c)
         elif t == "timestamp":
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            c = F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
         elif t == "date":
             c = F.date_format(c, "yyyy-MM-dd")
         else:

@@ -77,7 +77,7 @@ def _reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_reported_places(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k gazetteer places named by the most quake reports, ranked, ties to the lower place id."""
-    per = (_reports(spark, folder).filter(F.col("place_id").isNotNull())
+    per = (feed_enriched(spark, folder).filter(F.col("place_id").isNotNull())
            .groupBy("place_id").agg(F.countDistinct("ml_tweet_id").alias("posts")))
     top = per.orderBy(F.col("posts").desc(), F.col("place_id").asc()).limit(k)
     gaz = read_table(spark, folder, "gazetteer").select("place_id", "name", "country")
@@ -89,7 +89,7 @@ def top_reported_places(spark: SparkSession, folder: str, k: int = 20) -> DataFr
 def reports_by_place_day(spark: SparkSession, folder: str) -> DataFrame:
     """Quake reports per geocoded place and day of posting, with distinct authors and the magnitude range."""
     use_utc(spark)
-    r = _reports(spark, folder).filter(F.col("place_id").isNotNull() & F.col("tweet_created_at").isNotNull())
+    r = feed_enriched(spark, folder).filter(F.col("place_id").isNotNull() & F.col("tweet_created_at").isNotNull())
     return (r.groupBy(F.col("place_id").cast("bigint").alias("place_id"), F.to_date("tweet_created_at").alias("day"))
             .agg(F.countDistinct("ml_tweet_id").alias("reports"), F.countDistinct("author_id").alias("authors"),
                  F.min("ml_magnitude").alias("min_magnitude"), F.max("ml_magnitude").alias("max_magnitude")))

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorflow.functions import envelope as E
+
 from tremorflow.functions import text as T
 from tremorflow.operators import enrich as EN
 from tremorflow.operators.entities import entity_rows, location_of, with_lexicon_mentions
@@ -109,7 +111,7 @@ def feed_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-matched feed posts enriched, with rule_ids, created time and author carried along."""
     kept = kept_posts(spark, folder).select(
         "post_id", F.col("env.data.text").alias("text"), "rule_ids",
-        F.col("env.data.created_at").try_cast("timestamp").alias("tweet_created_at"),
+        E.created_at_ts(F.col("env.data.created_at")).alias("tweet_created_at"),
         F.col("env.data.author_id").alias("author_id"))
     return EN.enrich(kept, "post_id", "text", _lex(spark, folder), _gaz(spark, folder),
                      keep=("rule_ids", "tweet_created_at", "author_id"))

@@ -29,10 +29,11 @@ USER = StructType(_s("id", "name", "username", "created_at") + [
 ] + _s("description", "profile_image_url") + [
     StructField("public_metrics", USER_METRICS),
     StructField("location", StringType()),
-])
+] + _s("entities", "pinned_tweet_id", "url", "withheld"))  # nested values are kept as JSON text
 
 PLACE = StructType(_s("id", "full_name", "name", "country", "country_code", "place_type") + [
     StructField("geo", PLACE_GEO),
+    StructField("contained_within", ArrayType(StringType())),
 ])
 
 POST = StructType(_s("id", "text", "author_id", "created_at", "lang", "conversation_id") + [
@@ -52,7 +53,7 @@ POST = StructType(_s("id", "text", "author_id", "created_at", "lang", "conversat
         StructField("domain", StructType(_s("id", "name"))),
         StructField("entity", StructType(_s("id", "name"))),
     ]))),
-])
+] + _s("attachments", "entities", "organic_metrics", "promoted_metrics", "withheld"))
 
 CORRUPT = "_corrupt_record"
 

@@ -24,7 +24,7 @@ def read_line_stream(spark: SparkSession, path: str, fmt: str = "text",
     return reader.load(path)
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of landed feed lines with their arrival time (``received_at``, ``value``) from Parquet files."""
     reader = spark.readStream.schema(FEED_LINE)
     if max_files_per_trigger:

@@ -21,11 +21,11 @@ from tremorflow.sources.lines import read_feed_stream, read_line_stream
 from tremorflow.streaming.state import first_arrival_stream, latest_per_key, use_rocksdb_state, write_batch
 
 
-def _run(stream: DataFrame, checkpoint: str, *, batch_fn=None, mode: str = "append") -> None:
+def _run(stream: DataFrame, checkpoint: str, *, batch_fn=None, mode: str = "append", trigger: dict | None = None) -> None:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
-    query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -61,7 +61,7 @@ def collect_step(spark: SparkSession, firsts: DataFrame, batch_id: int, rules: D
 
 
 def collect_stream(spark: SparkSession, source: str, rules: DataFrame, store_path: str, work: str,
-                   checkpoint: str, max_files_per_trigger: int = 1) -> None:
+                   checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """The live collector: quarantine bad lines, keep rule-matching posts judged on each id's first
     arrival, flatten them to documents and append ids the raw store lacks."""
     use_rocksdb_state(spark)
@@ -81,7 +81,7 @@ def ingest_step(spark: SparkSession, batch: DataFrame, batch_id: int, store_path
 
 
 def ingest_stream(spark: SparkSession, source: str, store_path: str, work: str, checkpoint: str,
-                  max_files_per_trigger: int = 1) -> None:
+                  max_files_per_trigger: int | None = None) -> None:
     """Append each micro-batch of flat post documents to the raw store; an id already stored, or
     seen again in a later batch, is not appended twice. Every batch counts, the first included."""
 
@@ -93,7 +93,7 @@ def ingest_stream(spark: SparkSession, source: str, store_path: str, work: str,
 
 def enrich_stream(spark: SparkSession, source: str, rules: DataFrame, lexicon: DataFrame,
                   gazetteer: DataFrame, table_path: str, work: str, checkpoint: str,
-                  max_files_per_trigger: int = 1, seed: int = EN.LABEL_SEED) -> None:
+                  max_files_per_trigger: int | None = None, seed: int = EN.LABEL_SEED) -> None:
     """Enrich rule-matched posts as they stream in; write rejects aside and insert new ids into the
     processed table, first write winning."""
     use_rocksdb_state(spark)
@@ -120,34 +120,44 @@ def _changelog_sink(table: str):
     return batch_fn
 
 
-def _kept_lines(spark: SparkSession, source: str, rules: DataFrame, max_files_per_trigger: int) -> DataFrame:
-    """Streaming valid lines with their rule ids (expression plan: stateless)."""
-    rows = R.collect_rule_set(rules) or []
-    valid = FD.valid_envelopes(read_feed_stream(spark, source, max_files_per_trigger))
-    return R.match_rules_expr(valid, rows)
+def _count_first_arrivals(spark: SparkSession, source: str, work: str, checkpoint: str, keys: list[str], count,
+                          max_files_per_trigger: int | None) -> DataFrame:
+    """Sum of ``count(posts)`` over the stream, where each post comes once, on its earliest line.
+
+    As no post comes twice, the counts of the micro-batches add up; each is written under its batch id.
+    No watermark is involved, so a wrong date in one post cannot shut out the posts after it."""
+    use_rocksdb_state(spark)
+
+    def batch_fn(firsts: DataFrame, batch_id: int) -> None:
+        write_batch(count(_reparsed(firsts)), f"{work}/counts", batch_id)
+
+    _run(_first_arrivals(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
+    return spark.read.parquet(f"{work}/counts").groupBy(*keys).agg(F.sum("posts").alias("posts"))
+
+
+def _kept(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Posts of a micro-batch that some rule keeps, with their creation time."""
+    return R.match_rules(posts, rules).withColumn("created", E.created_at_ts(F.col("env.data.created_at")))
+
+
+def _window_start() -> F.Column:
+    return F.window("created", "10 minutes")["start"].alias("window_start")
 
 
 def rule_counts_windowed(spark: SparkSession, source: str, rules: DataFrame, work: str, checkpoint: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
-    """Distinct matched posts per rule and ten-minute event-time window, admitting a post only when
-    its first line arrived at most one hour after its creation. The one-hour watermark bounds the
-    state; updates go to a changelog whose latest row per key is the result."""
-    use_rocksdb_state(spark)
-    created = F.col("env.data.created_at").try_cast("timestamp")
-    kept = _kept_lines(spark, source, rules, max_files_per_trigger).select(
-        "post_id", "received_at", created.alias("created"), "rule_ids")
-    on_time = kept.filter(F.col("created").isNotNull()
-                          & (F.col("received_at") <= F.col("created") + F.expr("INTERVAL 1 HOUR")))
-    once = on_time.withWatermark("created", "1 hour").dropDuplicatesWithinWatermark(["post_id"])
-    counts = (once.select("created", F.explode("rule_ids").alias("rule_id"))
-              .groupBy(F.window("created", "10 minutes"), "rule_id").agg(F.count("*").alias("posts"))
-              .select(F.col("window.start").alias("window_start"), "rule_id", "posts"))
-    _run(counts, checkpoint, batch_fn=_changelog_sink(f"{work}/changes"), mode="update")
-    return latest_per_key(spark.read.parquet(f"{work}/changes"), ["window_start", "rule_id"])
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct matched posts per rule and ten-minute window of creation time, admitting a post only
+    when its first line arrived at most one hour after its creation."""
+    def count(posts: DataFrame) -> DataFrame:
+        on_time = _kept(posts, rules).filter(F.col("received_at") <= F.col("created") + F.expr("INTERVAL 1 HOUR"))
+        return (on_time.select("created", F.explode("rule_ids").alias("rule_id"))
+                .groupBy(_window_start(), "rule_id").agg(F.count("*").alias("posts")))
+
+    return _count_first_arrivals(spark, source, work, checkpoint, ["window_start", "rule_id"], count, max_files_per_trigger)
 
 
 def first_delivery(spark: SparkSession, source: str, work: str, checkpoint: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Per post id over the whole stream: first arrival, deliveries, creation time of the earliest
     line, lag in whole seconds and whether it came more than an hour late. Per-id state lives in
     the streaming aggregation; updates go to a changelog."""
@@ -166,33 +176,25 @@ def first_delivery(spark: SparkSession, source: str, work: str, checkpoint: str,
 
 
 def author_rate_alerts(spark: SparkSession, source: str, work: str, checkpoint: str, threshold: int = 5,
-                       max_files_per_trigger: int = 1) -> DataFrame:
-    """Authors with at least ``threshold`` distinct posts in a ten-minute window of creation time.
-    No lateness bound applies, so post ids and window counts are kept in state for the whole
-    stream (RocksDB-backed)."""
-    use_rocksdb_state(spark)
-    valid = FD.valid_envelopes(read_feed_stream(spark, source, max_files_per_trigger))
-    posts = valid.select("post_id", F.col("env.data.author_id").alias("author_id"),
-                         F.col("env.data.created_at").try_cast("timestamp").alias("created")) \
-        .filter(F.col("created").isNotNull() & F.col("author_id").isNotNull()).dropDuplicates(["post_id"])
-    counts = (posts.groupBy("author_id", F.window("created", "10 minutes")).agg(F.count("*").alias("posts"))
-              .select("author_id", F.col("window.start").alias("window_start"), "posts"))
-    _run(counts, checkpoint, batch_fn=_changelog_sink(f"{work}/changes"), mode="update")
-    latest = latest_per_key(spark.read.parquet(f"{work}/changes"), ["author_id", "window_start"])
-    return latest.filter(F.col("posts") >= threshold)
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Authors with at least ``threshold`` distinct posts in a ten-minute window of creation time, each
+    post judged on its earliest line."""
+    def count(posts: DataFrame) -> DataFrame:
+        named = posts.select(F.col("env.data.author_id").alias("author_id"), E.created_at_ts(F.col("env.data.created_at")).alias("created"))
+        return (named.filter("created is not null and author_id is not null")
+                .groupBy("author_id", _window_start()).agg(F.count("*").alias("posts")))
+
+    counts = _count_first_arrivals(spark, source, work, checkpoint, ["author_id", "window_start"], count, max_files_per_trigger)
+    return counts.filter(F.col("posts") >= threshold)
 
 
 def window_counts(spark: SparkSession, source: str, rules: DataFrame, work: str, checkpoint: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Rule-matched posts per ten-minute window of creation time, each post counted once."""
-    use_rocksdb_state(spark)
-    created = F.col("env.data.created_at").try_cast("timestamp")
-    kept = _kept_lines(spark, source, rules, max_files_per_trigger).select("post_id", created.alias("created")) \
-        .filter(F.col("created").isNotNull()).dropDuplicates(["post_id"])
-    counts = (kept.groupBy(F.window("created", "10 minutes")).agg(F.count("*").alias("posts"))
-              .select(F.col("window.start").alias("window_start"), "posts"))
-    _run(counts, checkpoint, batch_fn=_changelog_sink(f"{work}/changes"), mode="update")
-    return latest_per_key(spark.read.parquet(f"{work}/changes"), ["window_start"])
+    def count(posts: DataFrame) -> DataFrame:
+        return _kept(posts, rules).filter("created is not null").groupBy(_window_start()).agg(F.count("*").alias("posts"))
+
+    return _count_first_arrivals(spark, source, work, checkpoint, ["window_start"], count, max_files_per_trigger)
 
 
 def burst_alerts(counts: DataFrame, windows_back: int = 144, min_posts: int = 10, factor: float = 5.0) -> DataFrame:
@@ -235,17 +237,15 @@ def merge_sessions(spark: SparkSession, log_path: str, reports: DataFrame, batch
     if new.isEmpty():
         write_batch(spark.createDataFrame([], SESSION_LOG), log_path, batch_id)
         return
-    items = new.select("place_id", F.col("t").alias("s"), F.col("t").alias("e"), F.lit(1).cast("bigint").alias("n"),
-                       F.col("ml_magnitude").alias("m"))
+    # Reports less than a gap apart share a session, so each place sends one row per stretch of a gap.
+    items = (new.groupBy("place_id", F.floor(F.col("t") / gap_us).alias("bin"))
+             .agg(F.min("t").alias("s"), F.max("t").alias("e"), F.count("*").alias("n"), F.max("ml_magnitude").alias("m")).drop("bin"))
     affected = None
-    try:
+    if S.path_exists(spark, log_path):
         log = spark.read.parquet(log_path).filter(F.col("batch_id") < batch_id)
-    except Exception:
-        log = None
-    if log is not None:
         lo, hi = new.agg(F.min("t"), F.max("t")).first()
         near = log.filter((F.unix_micros("session_end") >= lo - gap_us) & (F.unix_micros("session_start") <= hi + gap_us))
-        current = _live_sessions(near.join(F.broadcast(new.select("place_id").distinct()), "place_id", "left_semi"))
+        current = _live_sessions(near.join(new.select("place_id").distinct(), "place_id", "left_semi"))
         cur = current.select("place_id", "session_start", "session_end", "reports", "max_magnitude",
                              F.unix_micros("session_start").alias("s"), F.unix_micros("session_end").alias("e"))
         binned = cur.select("*", F.explode(F.sequence(F.floor((F.col("s") - gap_us) / gap_us),
@@ -274,7 +274,7 @@ def merge_sessions(spark: SparkSession, log_path: str, reports: DataFrame, batch
 
 
 def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon: DataFrame, gazetteer: DataFrame,
-                   work: str, checkpoint: str, gap_minutes: int = 30, max_files_per_trigger: int = 1,
+                   work: str, checkpoint: str, gap_minutes: int = 30, max_files_per_trigger: int | None = None,
                    seed: int = EN.LABEL_SEED) -> DataFrame:
     """Sessions of quake reports per geocoded place, split by gaps over ``gap_minutes``.
 
@@ -290,7 +290,7 @@ def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon:
         parsed = _reparsed(firsts)
         kept = R.match_rules_expr(parsed, rows) if rows is not None else R.match_rules_join(parsed, rules)
         posts = kept.select("post_id", F.col("env.data.text").alias("text"),
-                            F.col("env.data.created_at").try_cast("timestamp").alias("created"))
+                            E.created_at_ts(F.col("env.data.created_at")).alias("created"))
         reports = EN.accepted(EN.enrich(posts, "post_id", "text", lexicon, gazetteer, seed, keep=("created",))) \
             .filter(F.col("place_id").isNotNull() & F.col("created").isNotNull()) \
             .select(F.col("place_id").cast("bigint").alias("place_id"), "created", "ml_magnitude")
@@ -302,7 +302,7 @@ def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon:
         F.col("place_id").cast("bigint"), "session_start", "session_end", "reports", "max_magnitude")
 
 
-def stream_lines(spark: SparkSession, source: str, checkpoint: str, sink: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_lines(spark: SparkSession, source: str, checkpoint: str, sink: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read text files of lines as a stream into a Parquet sink (exactly once through the sink's
     log); the sink read back holds one row per line, blank and repeated lines included."""
     stream = read_line_stream(spark, source, "text", max_files_per_trigger)
