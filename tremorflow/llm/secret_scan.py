@@ -60,9 +60,13 @@ def secret_spans(text: str, encoding) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = sorted(found)
+    known, at, reach = sorted(found), 0, 0
     for m in CANDIDATE.finditer(text):
-        if not any(s < m.end() and m.start() < e for s, _, e in known) and looks_random(m.group(), encoding):
+        # Both go forward: ``reach`` is the furthest end of the known spans that start before this candidate's end.
+        while at < len(known) and known[at][0] < m.end():
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach <= m.start() and looks_random(m.group(), encoding):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
