@@ -75,6 +75,25 @@ def test_near_duplicates_are_components_of_close_fingerprints(texts, docs):
     assert got == {k: (f"{prints[k]:016x}", label[k]) for k in prints}
 
 
+def test_one_row_of_each_group_stays(spark):
+    small_batches(spark)
+    body = "stone river light ground wave tower"
+    rows = [(1, body), (1, body), (2, body), (3, "something else entirely stands here"), (3, "and here a third text"), (None, body), (4, None), (5, "")]
+    docs = with_clashing(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    kept = simhash.keep_first_of_groups(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 3, 4]
+
+
+def test_poor_texts_go_and_shared_keys_count_as_one(spark):
+    small_batches(spark)
+    good = "The river runs past the old tower, and people walk there in the evening. Nobody knows who built it."
+    poor = "@@## $$%% ^^&& ~~ || \\\\ <> {} [] @@## $$%% ^^&& ~~ ||"
+    rows = [(i, good + f" Then came number {i}.") for i in range(40)] + [(i, poor * 3) for i in range(39, 80)] + [(None, poor), (90, good)]
+    kept = quality.keep_good(with_clashing(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] is not None) == sorted([*range(40), 39, 90])
+
+
 def test_full_table_entries_are_split_without_losing_links(spark):
     prints = spark.createDataFrame([(i, i) for i in range(64)], "fp bigint, rep bigint")
     entries = simhash.split_full_entries(simhash.table_entries(prints, 4), piece=8)
@@ -146,6 +165,15 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[1] == "[secret]" and masked[4] == "plain words" and masked[5] is None
 
 
+def test_random_strings_beside_known_secrets_in_long_texts():
+    """Many made-up secrets in one text take time in proportion to its length."""
+    encoding = secret_scan.load_encoding(open(folder("byte_bpe_50k.tiktoken"), "rb").read())
+    part = "d41d8cd98f00b204e9800998ecf8427e q7Zx9Kp2vL4mN8rT1wY6bH3j token=q7Zx9Kp2vL4mN8rT1wY6bH3j "
+    found = secret_scan.secret_spans(part * 20_000, encoding)
+    assert [(s, k, e) for s, k, e in found[:3]] == [(0, 2, 32), (33, 3, 57), (58, 0, 88)]
+    assert len(found) == 60_000
+
+
 def test_top_k_matches_brute_force_with_ties_and_unusable_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = [(i, draw.integers(-3, 4, 6).astype(float).tolist()) for i in range(120)]

@@ -201,6 +201,8 @@ def contamination(hits: DataFrame, key: str = "doc_id", share: int = HIT_SHARE)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the texts that hold too much benchmark text; rows with a null key stay."""
+    """``docs`` without the texts that hold too much benchmark text; rows with a null key stay.
+
+    Rows that share a key count as one text, which goes if any of them holds too much."""
     tainted = contamination(benchmark_hits(docs, benchmark, key, text), key).filter("contaminated").select(key)
     return docs.join(tainted, key, "left_anti")

@@ -175,5 +175,8 @@ def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", trai
 
 
 def keep_good(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the texts that score below 0.5; rows with a null key stay."""
-    return docs.join(score_quality(docs, key, text).filter("not keep").select(key), key, "left_anti")
+    """``docs`` without the texts that score below 0.5; rows with a null key stay.
+
+    Rows that share a key count as one text: they go only if none of them scores 0.5."""
+    poor = score_quality(docs, key, text).groupBy(key).agg(F.bool_or("keep").alias("keep")).filter("not keep").select(key)
+    return docs.join(poor, key, "left_anti")

@@ -169,6 +169,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 def keep_first_of_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the row of the smallest key of every near-duplicate group.
 
-    Rows with a null key stay, as nothing can name them."""
-    first = near_duplicates(docs, key, text).filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(first, key, "left_semi").unionByName(docs.filter(F.col(key).isNull()))
+    Rows with a null key stay, as nothing can name them. Of several rows that share a key one stays at
+    most: the one whose text has the smallest hash."""
+    firsts = settle(near_duplicates(docs, key, text).filter(F.col(key) == F.col("component_id")).groupBy(key).count()
+                    .select(key, (F.col("count") > 1).alias("repeated")), "group-firsts")
+    single = docs.join(firsts.filter("not repeated").select(key), key, "left_semi")
+    several = (docs.join(firsts.filter("repeated").select(key), key, "left_semi").groupBy(F.col(key).alias("shared"))
+               .agg(F.min_by(F.struct(*docs.columns), F.xxhash64(text)).alias("row")).select("row.*"))
+    return single.unionByName(several).unionByName(docs.filter(F.col(key).isNull()))
