@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tremorflow.operators import feed as FD
 from tremorflow.operators import store as S
 from tremorflow.plans import store as P
+from tremorflow.plans.enrich import split_rejects
 from tremorflow.schemas import PROCESSED, RAW_COLUMNS, RAW_POSTS
 from tremorflow.session import work_path
 from tremorflow.sources.tables import read_table
@@ -56,9 +57,10 @@ def test_missing_attribute_and_audit(raw):
 def test_purge_reports_then_deletes(spark, raw):
     work = work_path(spark, "test-purge")
     store = S.copy_table(raw, f"{work}/store")
-    purged = sorted(r["id"] for r in S.purge_missing(spark, store, "tweet_raw", work).collect())
-    assert purged == ["2", "3", "4"]
-    assert sorted(r["id"] for r in spark.read.parquet(store).collect()) == ["1", "5", "6"]
+    purged = S.purge_missing(spark.read.parquet(store), "tweet_raw", f"{work}/purged", work)
+    assert sorted(r["id"] for r in purged.collect()) == ["2", "3", "4"]
+    assert sorted(r["id"] for r in spark.read.parquet(f"{work}/purged").collect()) == ["1", "5", "6"]
+    assert spark.read.parquet(store).count() == 6
 
 
 def test_append_raw_twice_appends_nothing(spark, small):
@@ -91,7 +93,7 @@ def test_insert_processed_first_write_wins(spark):
 def test_enrich_archive_law(spark, small):
     """Every distinct non-blank archive id ends up inserted, rejected or already stored, once."""
     inserted = {r["ml_tweet_id"] for r in P.enrich_archive(spark, small).collect()}
-    rejected = {r["tweet_id"] for r in P.split_rejects_ids(spark, small)}
+    rejected = {r["tweet_id"] for r in split_rejects(spark, small).filter("tweet_id <> ''").collect()}
     stored = {r["ml_tweet_id"] for r in read_table(spark, small, "processed_posts").collect()}
     archive = {r["tweet_id"] for r in read_table(spark, small, "post_archive").filter("tweet_id <> ''").collect()}
     assert not (inserted & stored) and not (inserted & rejected)
@@ -122,7 +124,7 @@ def test_tables_count_truncate(spark, small):
     spark.createDataFrame([("1", None, None, None, None, None, None, 1)], PROCESSED).write.insertInto(f"{db}.p")
     S.ensure_table(spark, db, "p", PROCESSED)
     assert spark.table(f"{db}.p").count() == 1
-    assert S.truncate_table(spark, f"{db}.p").count() == 0
+    assert S.truncate_table(spark, f"{db}.p", f"{work_path(spark, 'test-db')}/emptied").count() == 0
     spark.createDataFrame([("2", None, None, None, None, None, None, 1)], PROCESSED).write.insertInto(f"{db}.p")
     assert spark.table(f"{db}.p").count() == 1
 

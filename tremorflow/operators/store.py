@@ -4,10 +4,15 @@ Keys are kept by the writers: new rows are anti-joined against the stored ids be
 so appending the same input twice appends nothing. The stored side is never shuffled: its ids are
 semi-joined against the (size-checked, broadcast) batch ids first. Every write goes through a
 staging folder, so a returned result never re-reads a table it has just changed.
+
+No step deletes or overwrites files. What shrinks or replaces a table writes a new folder, and readers
+switch to it; the old one stays until its owner removes it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +65,9 @@ def first_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return it read back: a cut in the lineage."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to a new folder whose name starts with ``path`` and return it read back: a cut in the lineage."""
+    path = f"{path}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -96,8 +102,8 @@ def insert_processed(spark: SparkSession, table_path: str, candidates: DataFrame
 
 
 def copy_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` to ``path`` (replacing it) and return the path."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` and return the path."""
+    df.write.parquet(path)
     return path
 
 
@@ -132,16 +138,21 @@ def json_object_keys_strict(doc: F.Column) -> F.Column:
 
 def missing_attribute(store: DataFrame, key: str) -> DataFrame:
     """Ids of documents that parse as a JSON object without ``key`` (a key set to null is defined)."""
-    keys = json_object_keys_strict(F.col("doc"))
-    return store.filter(keys.isNotNull() & ~F.array_contains(keys, key)).select("id")
+    return store.filter(lacks_key(key)).select("id")
+
+
+def lacks_key(key: str) -> F.Column:
+    """Whether ``doc`` is a JSON object without ``key``; false for what is not a JSON object."""
+    return F.coalesce(~F.array_contains(json_object_keys_strict(F.col("doc")), key), F.lit(False))
+
 
+def purge_missing(store: DataFrame, key: str, purged_store: str, work: str) -> DataFrame:
+    """Write ``store`` without the documents lacking ``key`` to the new folder ``purged_store``, and return
+    the ids left out, which are recorded first.
 
-def purge_missing(spark: SparkSession, store_path: str, key: str, work: str) -> DataFrame:
-    """Delete the documents lacking ``key`` and return their ids, recorded before the deletion."""
-    store = spark.read.parquet(store_path)
+    The store is written once and never changed in place, so a crash midway loses nothing."""
     ids = stage(missing_attribute(store, key), f"{work}/purged_ids")
-    kept = stage(store.join(ids, "id", "left_anti"), f"{work}/kept")
-    kept.write.mode("overwrite").parquet(store_path)
+    store.filter(~lacks_key(key)).write.parquet(purged_store)
     return ids
 
 
@@ -168,7 +179,7 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as CSV parts with a header into ``folder``, replacing an earlier export.
+    """Write ``df`` as CSV parts with a header into the new folder ``folder``.
     Arrays are written as JSON text, timestamps as ISO-8601 UTC text, decimals at full scale."""
     cols = []
     for f in df.schema.fields:
@@ -183,7 +194,7 @@ def export_csv(df: DataFrame, folder: str) -> None:
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))
-    df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    df.select(*cols).write.options(**CSV_OPTIONS).csv(folder)
 
 
 def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,9 +226,11 @@ def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").cast("bigint").alias("rows"))
 
 
-def truncate_table(spark: SparkSession, name: str) -> DataFrame:
-    """Remove every row of a catalog table, keeping the table and its schema."""
-    spark.sql(f"TRUNCATE TABLE {name}")
+def truncate_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Empty a catalog table, keeping the table and its schema, by pointing it to the new folder ``location``."""
+    spark.table(name).limit(0).write.parquet(location)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -103,7 +103,7 @@ def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows the processed table would refuse, written to a rejects table and read back."""
     target = f"{work_path(spark, 'split_rejects')}/rejects"
     EN.archive_rejects(_archive(spark, folder), _lex(spark, folder), _gaz(spark, folder)) \
-        .write.mode("overwrite").parquet(target)
+        .write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -39,7 +39,7 @@ def parse_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Bad lines with their reason, written to a quarantine table and read back."""
     target = f"{work_path(spark, 'quarantine')}/quarantine"
-    FD.quarantine_rejects(_lines(spark, folder)).write.mode("overwrite").parquet(target)
+    FD.quarantine_rejects(_lines(spark, folder)).write.parquet(target)
     return spark.read.parquet(target)
 
 

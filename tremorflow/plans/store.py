@@ -83,7 +83,7 @@ def enrich_archive(spark: SparkSession, folder: str) -> DataFrame:
         "row_index", "tweet_id", F.lit("null_id").alias("reason"))
     bad = judged.filter(F.col("reject_reason").isNotNull()).select(
         "row_index", F.col("ml_tweet_id").alias("tweet_id"), F.col("reject_reason").alias("reason"))
-    blank.unionByName(bad).write.mode("overwrite").parquet(f"{work}/rejects")
+    blank.unionByName(bad).write.parquet(f"{work}/rejects")
     good = EN.to_processed(judged.filter(F.col("reject_reason").isNull()), keep=("row_index",))
     return S.insert_processed(spark, table, good, f"{work}/inserted")
 
@@ -98,18 +98,11 @@ def enrich_raw_store(spark: SparkSession, folder: str) -> DataFrame:
                                                      read_table(spark, folder, "gazetteer"))), f"{work}/judged")
     judged.filter(F.col("reject_reason").isNotNull()).select(
         F.col("ml_tweet_id").alias("tweet_id"), F.col("reject_reason").alias("reason")) \
-        .write.mode("overwrite").parquet(f"{work}/rejects")
+        .write.parquet(f"{work}/rejects")
     good = EN.to_processed(judged.filter(F.col("reject_reason").isNull()))
     return S.insert_processed(spark, table, good, f"{work}/inserted")
 
 
-def split_rejects_ids(spark: SparkSession, folder: str) -> list:
-    """The archive ids the processed table refuses (blank ids excluded)."""
-    archive = read_table(spark, folder, "post_archive").select("row_index", "tweet_id", "tweet_text")
-    return EN.archive_rejects(archive, read_table(spark, folder, "lexicon"),
-                              read_table(spark, folder, "gazetteer")).filter("tweet_id <> ''").collect()
-
-
 def scan_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document of the raw store, as stored."""
     return read_table(spark, folder, "raw_posts").select(*RAW_COLUMNS)
@@ -126,10 +119,9 @@ def missing_attribute(spark: SparkSession, folder: str, key: str = "place_geo")
 
 
 def purge_missing(spark: SparkSession, folder: str, key: str = "tweet_raw") -> DataFrame:
-    """Delete the documents lacking the given key from a copy of the raw store; returns their ids."""
+    """Write the raw store anew without the documents lacking the given key; returns their ids."""
     work = work_path(spark, "purge_missing")
-    store = _raw_copy(spark, folder, work)
-    return S.purge_missing(spark, store, key, work)
+    return S.purge_missing(scan_raw(spark, folder), key, f"{work}/raw_store", work)
 
 
 def raw_store_key_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +130,7 @@ def raw_store_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the raw store as CSV (replacing an earlier export) and return it read back."""
+    """Export the raw store as CSV and return it read back."""
     use_utc(spark)
     target = f"{work_path(spark, 'export_raw_csv')}/export"
     S.export_csv(scan_raw(spark, folder), target)
@@ -146,7 +138,7 @@ def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_processed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the processed table as CSV (replacing an earlier export) and return it read back."""
+    """Export the processed table as CSV and return it read back."""
     target = f"{work_path(spark, 'export_processed_csv')}/export"
     S.export_csv(read_table(spark, folder, "processed_posts"), target)
     return S.read_csv_export(spark, target)
@@ -184,5 +176,5 @@ def truncate_table(spark: SparkSession, folder: str) -> DataFrame:
     S.ensure_table(spark, db, "processed_posts", PROCESSED, db_location=f"{work}/db")
     read_table(spark, folder, "processed_posts").select(*[c.name for c in PROCESSED.fields]) \
         .write.insertInto(f"`{db}`.`processed_posts`")
-    return S.truncate_table(spark, f"`{db}`.`processed_posts`")
+    return S.truncate_table(spark, f"`{db}`.`processed_posts`", f"{work}/emptied")
 

@@ -4,7 +4,7 @@ stream, records progress in a checkpoint folder and runs until the available fil
 
 Stateless steps (parsing, rule expressions) run in the stream itself. Steps that need joins to
 growing tables or per-post windows run inside ``foreachBatch`` against batch-id keyed tables, so a
-replayed batch rewrites, never duplicates.
+replayed batch never duplicates rows.
 """
 
 from __future__ import annotations
@@ -232,7 +232,7 @@ def merge_sessions(spark: SparkSession, log_path: str, reports: DataFrame, batch
     equi-join (bins one gap wide) rather than a range product, merged with the new reports by
     interval union per place, and replaced in the changelog: a deletion record for each affected
     session and a live record for each merged one. Later batches read only records before their
-    own batch id, so a replay rewrites the same records."""
+    own batch id, so a replay finds the same records."""
     new = reports.select("place_id", F.unix_micros("created").alias("t"), "ml_magnitude")
     if new.isEmpty():
         write_batch(spark.createDataFrame([], SESSION_LOG), log_path, batch_id)

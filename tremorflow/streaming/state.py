@@ -1,21 +1,34 @@
 """Streaming state helpers: batch-id keyed tables and the first-arrival operator.
 
 A micro-batch may be replayed after a failure. Every table written from ``foreachBatch`` is kept
-as one folder per batch id, overwritten on replay, so a replay never duplicates rows. A changelog
-of aggregate updates is read back as the latest row per key. Which post ids have been seen is kept
-in Structured Streaming state keyed by post id.
+as one folder per batch id, which appears whole or not at all and stays as it is on replay, so a
+replay never duplicates rows. A changelog of aggregate updates is read back as the latest row per key.
+Which post ids have been seen is kept in Structured Streaming state keyed by post id.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorflow.operators.store import path_exists
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write (or, on replay, rewrite) the rows of one micro-batch."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    """Write the rows of one micro-batch, unless an earlier run of the batch has written them.
+
+    Rows are written beside the table and moved in when complete."""
+    spark, target, attempt = df.sparkSession, f"{table}/batch_id={batch_id}", f"{table}-attempts/{uuid.uuid4().hex}"
+    if path_exists(spark, target):
+        return
+    df.write.parquet(attempt)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = to_path(table).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(to_path(table))
+    if not files.rename(to_path(attempt), to_path(target)):
+        raise OSError(f"could not move {attempt} to {target}")
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
