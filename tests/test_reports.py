@@ -120,6 +120,17 @@ def test_near_duplicates_against_brute_force(spark):
     assert got == want
 
 
+def test_similar_posts_are_found_among_many_that_share_their_buckets(spark, monkeypatch):
+    # Made-up posts: all share a template, and only those with the same number have the same ending.
+    template = "a strong quake was felt in the whole region this morning and people left their houses"
+    texts = {f"p{copy}{i:03d}": f"{template} " + " ".join(f"w{i}x{j}" for j in range(16)) + " again" * copy for copy in (0, 1) for i in range(150)}
+    docs = spark.createDataFrame(list(texts.items()), "id string, text string")
+    for piece in (SIM.PIECE, 8):
+        monkeypatch.setattr(SIM, "PIECE", piece)
+        got = {tuple(r) for r in SIM.near_duplicate_clusters(docs, "id", "text").collect()}
+        assert got == {(key, f"p0{key[2:]}", 2) for key in texts}
+
+
 def test_classifier_held_out_accuracy(spark):
     # Made-up texts whose label follows from one word, so a working pipeline must learn it.
     words = ["alpha", "bravo", "charlie", "delta"]
