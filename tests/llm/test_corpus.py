@@ -174,6 +174,23 @@ def test_random_strings_beside_known_secrets_in_long_texts():
     assert len(found) == 60_000
 
 
+def test_random_strings_are_found_in_paths_and_beside_words():
+    """All keys are made up for the test."""
+    encoding = secret_scan.load_encoding(open(folder("byte_bpe_50k.tiktoken"), "rb").read())
+    cut = lambda text: [text[s:e] for s, k, e in secret_scan.secret_spans(text, encoding) if k == 3]
+    draw, signs = random.Random(5), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(draw.choice(signs) for _ in range(size)) for size in (40, 88) for _ in range(500)]
+    assert sum(key.count("/") > 1 for key in keys) > 200
+    assert sum(cut(key) == [key] for key in keys) >= 0.99 * len(keys)
+    noise = "q7Zx9Kp2vL4mN8rT1wY6bH3j"
+    for around in ("https://hooks.example/services/incoming/messages/{}", "production_database_connection_{}", "session-identifier-value={}"):
+        assert noise in "".join(cut(around.format(noise)))
+    assert cut("qZxKpvLmNrTwYbHjGdRcXsQf") == ["qZxKpvLmNrTwYbHjGdRcXsQf"]
+    for plain in ("/images/2023/01/12/03/04/05", "/usr/share/doc/packages/readme", "getElementByIdAndUpdateParent", "two_words_and_some_more_words",
+                  "id=550e8400-e29b-41d4-a716-446655440000", "sha256-" + noise + "/" + noise + "=", "https://news.example/2023/01/12/top-10-towns-by-the-river"):
+        assert cut(plain) == [], plain
+
+
 def test_top_k_matches_brute_force_with_ties_and_unusable_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = [(i, draw.integers(-3, 4, 6).astype(float).tolist()) for i in range(120)]

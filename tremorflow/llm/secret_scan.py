@@ -2,7 +2,8 @@
 
 A byte-pair vocabulary spells ordinary words with few tokens. Keys and passwords are random, so they
 need a token for every one to two characters. Long unbroken strings with so low a number of
-characters per token are reported, unless their form marks them as a digest or an identifier.
+characters per token are reported, unless their form marks them as a digest or an identifier. A string
+that holds words, such as a path, is also judged part by part.
 """
 
 from __future__ import annotations
@@ -27,11 +28,17 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
 # Long unbroken strings worth a token test; one with neither a digit nor mixed case is a word.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_CHARS = 20
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_CHARS)
 MAX_CHARS_PER_TOKEN = 2.0
-DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
-IDENTIFIER = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9_-]+|(?:sha\d+|md5)[-=_].*|.*(?://|/.*/).*",
-                        re.IGNORECASE)
+IDENTIFIER = (r"(?<![A-Za-z0-9])(?:(?:sha\d+|md5)[-=_][A-Za-z0-9+/]+=*|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+              r"|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})(?![A-Za-z0-9])")
+WORD = r"(?:[A-Z]?[a-z]+(?:[_-][A-Z]?[a-z]+)*|[A-Z]+(?:[_-][A-Z]+)*|[0-9]+(?:[_-][0-9]+)*)"
+PATH_WORD = re.compile(rf"(?<![^=/]){WORD}(?![^=/])")
+# Where a string is taken apart, step by step, as long as it does not look random: at digests and identifiers,
+# at words between = or /, at every = or /, and the same with _ and -, which random strings hold too.
+CUTS = (re.compile(IDENTIFIER, re.IGNORECASE), PATH_WORD, re.compile("[=/]+"),
+        re.compile(r"(?<![^=/_-])(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?![^=/_-])"), re.compile("[=/_-]+"))
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,14 +50,30 @@ def load_encoding(lines: bytes):
 
 
 def looks_random(value: str, encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> bool:
-    """Whether a string is neither a word, a digest nor an identifier and tokenizes like noise."""
-    if value.isalpha() and (value.islower() or value.isupper() or value.istitle()):
+    """Whether a string is neither a number, nor words, nor a path of them, and tokenizes like noise."""
+    if value.upper() == value.lower() or not any(c.isdigit() for c in value) and value in (value.lower(), value.upper(), value.title()):
         return False
-    if not any(c.isdigit() for c in value) or DIGEST.fullmatch(value) or IDENTIFIER.fullmatch(value):
+    if value.count("/") > 1 and 2 * len(PATH_WORD.sub("", value).replace("/", "")) < len(value):
         return False
     return len(value) <= max_chars_per_token * len(encoding.encode_ordinary(value))
 
 
+def random_parts(value: str, encoding, step: int = 0) -> Iterator[tuple[int, int]]:
+    """Start and end of the longest parts of a string that look random, in order."""
+    at, edges = 0, "=/" if step < 3 else "=/_-"
+    for end, following in [*(m.span() for m in CUTS[step].finditer(value)), (len(value), len(value))]:
+        part = value[at:end]
+        if step:
+            at += len(part) - len(part.lstrip(edges))
+            part = part.strip(edges)
+        if len(part) >= LEAST_CHARS:
+            if looks_random(part, encoding):
+                yield at, at + len(part)
+            elif step + 1 < len(CUTS):
+                yield from ((at + a, at + b) for a, b in random_parts(part, encoding, step + 1))
+        at = following
+
+
 def secret_spans(text: str, encoding) -> list[tuple[int, int, int]]:
     """(start, kind's place in KINDS, end) of every secret, in order; offsets are code points."""
     found = []
@@ -66,8 +89,8 @@ def secret_spans(text: str, encoding) -> list[tuple[int, int, int]]:
         while at < len(known) and known[at][0] < m.end():
             reach = max(reach, known[at][2])
             at += 1
-        if reach <= m.start() and looks_random(m.group(), encoding):
-            found.append((m.start(), 3, m.end()))
+        if reach <= m.start():
+            found += [(m.start() + a, 3, m.start() + b) for a, b in random_parts(m.group(), encoding)]
     return sorted(found)
 
 
