@@ -3,9 +3,11 @@
 All texts, credentials and labels here are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
+from re import _parser
 
 import numpy as np
 import pytest
@@ -154,6 +156,39 @@ def test_phrases_and_licences(texts, docs):
     assert len(license_scan.signatures()) > 200
 
 
+def possible_matches(parts):
+    """What an expression matches; open-ended repeats are taken at their least count, other signs as x."""
+    found = [""]
+    for kind, value in parts:
+        name = str(kind)
+        if name == "LITERAL":
+            options = [chr(value)]
+        elif name == "IN":
+            options = [chr(v) if str(k) == "LITERAL" else "x" for k, v in value]
+        elif name == "SUBPATTERN":
+            options = possible_matches(value[-1])
+        elif name == "BRANCH":
+            options = [m for branch in value[1] for m in possible_matches(branch)]
+        elif name.endswith("REPEAT"):
+            low, high, inner = value
+            options = ["".join(m) for n in range(low, (high if high < 4 else low) + 1) for m in itertools.product(possible_matches(inner), repeat=n)]
+        else:
+            options = ["x"]
+        found = [a + b for a in found for b in options]
+    return found
+
+
+def test_every_licence_match_holds_its_gate_word(spark):
+    for rule in license_scan.signatures():
+        assert all(rule.gate in match.split() for match in possible_matches(_parser.parse(rule.pattern))), rule
+    names = {"GPL2": "gpl-2.0", "GPL3": "gpl-3.0", "LGPL3": "lgpl-3.0", "AGPL3": "agpl-3.0", "MPL2": "mpl-2.0", "Apache2": "apache-2.0",
+             "LGPL2.1": "lgpl-2.1", "GPLv version 2": "gpl-2.0", "GPL v3": "gpl-3.0", "Apache License, Version 2.0": "apache-2.0"}
+    docs = spark.createDataFrame([(i, f"License: {name}") for i, name in enumerate(names)], "doc_id bigint, text string")
+    found = rows(license_scan.scan_licenses(docs))
+    for i, (name, label) in enumerate(names.items()):
+        assert label in {f["label"] for f in found[i][2]}, name
+
+
 def test_secrets_are_found_and_masked(spark):
     noise = "q7Zx9Kp2vL4mN8rT1wY6bH3j"
     lines = ['api_key: "abc123def"; AKIA' + "A1B2" * 4, noise, "d41d8cd98f00b204e9800998ecf8427e".upper(), "secret: token: abcdefgh", "plain words", None]
