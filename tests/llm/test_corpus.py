@@ -120,6 +120,16 @@ def test_repeated_passages_match_brute_force(texts, docs):
         assert sum(r["end"] - r["start"] for r in removed) == gone.sum()
 
 
+def test_rows_that_share_a_key_lose_only_their_own_repeats(spark):
+    small_batches(spark)
+    draw = random.Random(8)
+    parts = ["".join(draw.choice("abcdefgh ") for _ in range(200)) for _ in range(4)]
+    texts = [(1, parts[0]), (2, parts[1] + parts[0]), (2, parts[2] + parts[3]), (2, "short"), (2, parts[3] + parts[0][:90]), (2, "short"), (3, parts[3])]
+    got = repeated_text.remove_repeats(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    want = [(1, parts[0]), (2, parts[1]), (2, parts[2] + parts[3]), (2, "short"), (2, parts[3]), (2, "short"), (3, "")]
+    assert sorted((r["doc_id"], r["kept"].decode()) for r in got.collect()) == sorted(want)
+
+
 def test_benchmark_windows_match_brute_force(spark, texts, docs):
     items = [(1, texts[5][1]), (2, "stone river"), (3, None), (None, texts[7][1]), (2, "stone river"), (5, "")]
     got = rows(decontaminate.contamination(decontaminate.benchmark_hits(docs, spark.createDataFrame(items, "item_id bigint, text string"))))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tremorflow.llm.blocks import MIX, span_hashes, split_rows, utf8
 from tremorflow.llm.tables import keyed_texts
-from tremorflow.session import settle
+from tremorflow.session import bounded_broadcast, settle
 
 LENGTH = 50
 DIGIT_BYTES = 24
@@ -35,9 +35,9 @@ GROUP_BYTES = 16 << 20
 # A block's byte positions fill the low bits of its suffixes' first digits.
 PLACE_BITS = np.uint64(26)
 
-RECORD = np.dtype([("content", "<u8"), ("digit", "<u4"), ("key", "<i8"), ("start", "<i4"), ("count", "<i4")])
+RECORD = np.dtype([("content", "<u8"), ("digit", "<u4"), ("key", "<i8"), ("row", "<i8"), ("start", "<i4"), ("count", "<i4")])
 MESSAGE = "group bigint, settled boolean, records binary"
-RUN = "key bigint, start int, count int, open boolean"
+RUN = "key bigint, row bigint, start int, count int, open boolean"
 
 
 def suffix_runs(body: np.ndarray, offsets: np.ndarray, length: int = LENGTH):
@@ -112,14 +112,14 @@ def message_batch(found: Iterable[tuple[int, bool, bytes]]) -> pa.RecordBatch:
                                       ["group", "settled", "records"])
 
 
-def make_records(body: np.ndarray, key: np.ndarray, starts: np.ndarray, count: np.ndarray, local: np.ndarray, length: int,
+def make_records(body: np.ndarray, key: np.ndarray, row: np.ndarray, starts: np.ndarray, count: np.ndarray, local: np.ndarray, length: int,
                  digit: np.ndarray | None) -> np.ndarray:
     """Records of runs; without a first digit, a suffix's own hash stands in for it."""
     records = np.empty(len(starts), RECORD)
     padded = np.concatenate([body, np.zeros(8, np.uint8)])
     records["content"] = span_hashes(padded, starts, count + length - 1)
     records["digit"] = (records["content"] >> np.uint64(32)) if digit is None else digit & np.uint64(0xFFFFFFFF)
-    records["key"], records["start"], records["count"] = key, local, count
+    records["key"], records["row"], records["start"], records["count"] = key, row, local, count
     return records
 
 
@@ -128,12 +128,12 @@ def runs_of_texts(source: DataFrame, groups: int, length: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            keys = batch["key"].to_numpy(zero_copy_only=False)
+            keys, marks = (batch[name].to_numpy(zero_copy_only=False) for name in ("key", "row"))
             for a, b in split_rows(offsets):
                 body, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 digit, starts, count, text = suffix_runs(body, cuts, length)
                 if len(starts):
-                    records = make_records(body, keys[a:b][text], starts, count, starts - cuts[text], length, digit)
+                    records = make_records(body, keys[a:b][text], marks[a:b][text], starts, count, starts - cuts[text], length, digit)
                     yield message_batch(messages(records, groups))
 
     return source.mapInArrow(cut, MESSAGE)
@@ -147,13 +147,13 @@ def single_suffixes(opened: DataFrame, groups: int, length: int) -> DataFrame:
             runs = batch["runs"]
             bounds = runs.offsets.to_numpy() - runs.offsets[0].as_py()
             start, count = (runs.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            text, key = np.repeat(np.arange(len(batch)), np.diff(bounds)), batch["key"].to_numpy()
+            text, key, row = np.repeat(np.arange(len(batch)), np.diff(bounds)), batch["key"].to_numpy(), batch["row"].to_numpy()
             for first in range(0, len(start), 1 << 16):
                 s, c, t = start[first:first + (1 << 16)], count[first:first + (1 << 16)], text[first:first + (1 << 16)]
                 local = np.repeat(s - np.cumsum(c) + c, c) + np.arange(c.sum())
                 t = np.repeat(t, c)
                 low, high = offsets[t[0]], offsets[t[-1] + 1]
-                records = make_records(data[low:high], key[t], local + offsets[t] - low, np.ones(len(t), np.int64), local, length, None)
+                records = make_records(data[low:high], key[t], row[t], local + offsets[t] - low, np.ones(len(t), np.int64), local, length, None)
                 yield message_batch(messages(records, groups))
 
     return opened.mapInArrow(cut, MESSAGE)
@@ -192,12 +192,21 @@ def sort_group(packed: list[bytes]) -> Iterator[pa.RecordBatch]:
 
 
 def run_batch(records: np.ndarray, opened: bool) -> pa.RecordBatch:
-    columns = [pa.array(np.ascontiguousarray(records[name])) for name in ("key", "start", "count")]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(records), opened))], ["key", "start", "count", "open"])
+    columns = [pa.array(np.ascontiguousarray(records[name])) for name in ("key", "row", "start", "count")]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(records), opened))], ["key", "row", "start", "count", "open"])
+
+
+def tell_rows_apart(source: DataFrame) -> DataFrame:
+    """Adds ``row``: a hash of the text where several rows share the key, else 0, which takes no room."""
+    shared = settle(source.filter("key is not null").groupBy("key").count().filter("count > 1").select("key", F.lit(True).alias("shared")), "shared-keys")
+    if shared.isEmpty():
+        return source.withColumn("row", F.lit(0).cast("long"))
+    return (source.join(bounded_broadcast(shared), "key", "left")
+            .select("key", "text", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0).cast("long")).alias("row")))
 
 
 def by_text(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("runs"))
+    return runs.groupBy("key", "row").agg(F.sort_array(F.collect_set(F.struct("start", "count"))).alias("runs"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -211,9 +220,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     source = keyed_texts(docs, key, text).withColumn("key", F.col("key").cast("long"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
+    source = tell_rows_apart(source)
     named = source.filter("key is not null")
     runs = settle(sort_groups(runs_of_texts(named, groups, length)), "suffix-runs")
-    opened = named.join(by_text(runs.filter("open")), "key").select("key", "text", "runs")
+    opened = named.join(by_text(runs.filter("open")), ["key", "row"]).select("key", "row", "text", "runs")
     single = settle(sort_groups(single_suffixes(opened, groups, length)).filter("not open"), "suffixes")
     repeats = by_text(runs.filter("not open").unionByName(single))
 
@@ -236,7 +246,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             yield pa.RecordBatch.from_arrays([batch["key"], sizes, pa.array(removed, span), pa.array(kept, pa.binary())],
                                              ["key", "n_bytes", "removed", "kept"])
 
-    joined = source.join(repeats, "key", "left").select("key", "text", "runs")
+    joined = source.join(repeats, ["key", "row"], "left").select("key", "text", "runs")
     return joined.mapInArrow(cut, "key bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary") \
         .withColumnRenamed("key", key)
 
