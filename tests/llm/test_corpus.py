@@ -130,6 +130,16 @@ def test_rows_that_share_a_key_lose_only_their_own_repeats(spark):
     assert sorted((r["doc_id"], r["kept"].decode()) for r in got.collect()) == sorted(want)
 
 
+def test_long_texts_are_read_in_pieces_without_losing_a_suffix():
+    body = np.random.default_rng(2).integers(97, 123, 5_000).astype(np.uint8)
+    found = []
+    for longest in (1 << 26, 700):
+        digits = [(s + i, d) for digit, start, count, _ in repeated_text.block_runs(body, np.array([0, len(body)]), 50, longest)
+                  for d, s, c in zip(digit.tolist(), start.tolist(), count.tolist()) for i in range(c)]
+        found.append(digits)
+    assert found[0] == found[1] and [at for at, _ in found[0]] == list(range(4_951))
+
+
 def test_benchmark_windows_match_brute_force(spark, texts, docs):
     items = [(1, texts[5][1]), (2, "stone river"), (3, None), (None, texts[7][1]), (2, "stone river"), (5, "")]
     got = rows(decontaminate.contamination(decontaminate.benchmark_hits(docs, spark.createDataFrame(items, "item_id bigint, text string"))))

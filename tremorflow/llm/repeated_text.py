@@ -34,6 +34,7 @@ DIGIT_BYTES = 24
 GROUP_BYTES = 16 << 20
 # A block's byte positions fill the low bits of its suffixes' first digits.
 PLACE_BITS = np.uint64(26)
+LONGEST = 1 << 26
 
 RECORD = np.dtype([("content", "<u8"), ("digit", "<u4"), ("key", "<i8"), ("row", "<i8"), ("start", "<i4"), ("count", "<i4")])
 MESSAGE = "group bigint, settled boolean, records binary"
@@ -74,6 +75,15 @@ def suffix_runs(body: np.ndarray, offsets: np.ndarray, length: int = LENGTH):
     return digit[starts] >> PLACE_BITS, starts, count, text
 
 
+def block_runs(body: np.ndarray, offsets: np.ndarray, length: int, longest: int = LONGEST):
+    """``suffix_runs`` of a block; a single text of over ``longest`` bytes is read in pieces that overlap,
+    so that each of its suffixes is in one of them."""
+    for at in range(0, len(body), longest - length + 1):
+        part = body[at:at + longest]
+        digit, starts, count, text = suffix_runs(part, np.clip(offsets - at, 0, len(part)), length)
+        yield digit, starts + at, count, text
+
+
 def settle_copies(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Records in order of content and key, and for each whether a smaller key has the same content."""
     records = records[np.lexsort((records["key"], records["content"]))]
@@ -131,8 +141,9 @@ def runs_of_texts(source: DataFrame, groups: int, length: int) -> DataFrame:
             keys, marks = (batch[name].to_numpy(zero_copy_only=False) for name in ("key", "row"))
             for a, b in split_rows(offsets):
                 body, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                digit, starts, count, text = suffix_runs(body, cuts, length)
-                if len(starts):
+                for digit, starts, count, text in block_runs(body, cuts, length):
+                    if not len(starts):
+                        continue
                     records = make_records(body, keys[a:b][text], marks[a:b][text], starts, count, starts - cuts[text], length, digit)
                     yield message_batch(messages(records, groups))
 
@@ -215,8 +226,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     A byte goes if some string of ``length`` bytes around it also stands in a text with a smaller key,
     judged on the texts as given. Null texts count as empty; texts shorter than ``length`` stay whole,
-    and so do rows with a null key. Rows that share a key do not repeat each other. A single text may
-    have up to 64 MB."""
+    and so do rows with a null key. Rows that share a key do not repeat each other."""
     source = keyed_texts(docs, key, text).withColumn("key", F.col("key").cast("long"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
