@@ -10,12 +10,14 @@ import re
 from re import _parser
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tremorflow.llm import (bpe, decontaminate, license_scan, quality, repeated_text, secret_scan, simhash, token_rollup, topk_search,
                             toxicity)
+from tremorflow.llm.blocks import utf8
 from tremorflow.llm.tables import small_batches
 from tremorflow.session import work_path
 
@@ -266,6 +268,21 @@ def test_token_totals_follow_signed_changes_and_repeated_commits(spark):
     assert {tuple(r) for r in token_rollup.totals(spark, ledger).collect()} == {("a", "en", "v1", 1, 12), (None, "en", "v1", 1, 7), ("b", "de", "v1", 1, 1)}
 
 
+def test_toxic_words_are_known_behind_prefixes_and_in_compounds():
+    """Made-up words stand for toxic ones; "смерзок" shows that letters count, not bytes."""
+    draw = random.Random(4)
+    plain = ["stone", "river", "light", "ground", "wave", "tower", "seven", "вода", "город"]
+    sentence = lambda *more: " ".join(draw.sample([*(draw.choice(plain) for _ in range(12)), *more], 12 + len(more)))
+    bad = ["grumblefink", "смерзок"]
+    texts = [sentence(bad[i // 2 % 2]) if i % 2 else sentence() for i in range(1_200)]
+    block = lambda found: toxicity.spell(*utf8(pa.array(found)))
+    network, model = toxicity.train(*block(texts), np.arange(1_200) % 2)
+    unseen = [sentence(word) for word in ("megagrumblefink", "xrumblefink", "stonegrumblefinks", "присмерзок", "несмерзока") for _ in range(20)]
+    score = lambda found: toxicity.sigmoid(toxicity.text_features(network, *block(found)) @ model[:2] + model[2])
+    assert (score(unseen) >= 0.5).mean() > 0.9
+    assert (score([sentence() for _ in range(50)]) < 0.5).mean() > 0.9
+
+
 def test_models_agree_with_labels_they_did_not_see(spark, data_root):
     small_batches(spark)
     read = lambda name: spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet")

@@ -1,7 +1,7 @@
 """Score texts for toxicity with a small recurrent network, trained here on labelled texts.
 
-The network reads windows of words. Each word enters as the sum of learned vectors for the whole word
-and for its first characters, so that unseen words still show their stem. A gated recurrent layer reads
+The network reads windows of words. Each word enters with a learned vector for the whole word and with
+those of all short character strings in it, so that unseen forms and compounds still show what they hold. A gated recurrent layer reads
 the window in both directions, attention picks out the words that matter, and one output scores the
 window. All overlapping windows of a text are scored; a logistic model over their mean and highest score
 gives the text's score.
@@ -10,6 +10,7 @@ gives the text's score.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from tremorflow.llm.blocks import span_hashes, split_rows, utf8, words_of
 from tremorflow.llm.tables import keyed_texts
 
 WINDOW, STRIDE = 32, 16
-WORDS, STEMS = 1 << 13, 1 << 12
-STEM_BYTES = (4, 6)
+WORDS, GRAMS = 1 << 13, 1 << 13
+# Lengths of the character strings that a word is read by.
+GRAM_CHARS = (2, 3, 4)
 WIDTH, UNITS = 8, 8
 # Labelled texts of each class and windows per pass that training uses at most (about; by hash of the key).
 TRAIN_TEXTS = 4_000
@@ -29,12 +31,43 @@ TRAIN_WINDOWS = 60_000
 EPOCHS, BATCH, RATE = 4, 256, 0.01
 
 
-def word_ids(body: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, its place in the word table and in the stem table for each stem length; first words."""
+class Spellings(NamedTuple):
+    """Distinct words: each one's place in the word table, and the places of its character strings in theirs.
+
+    Word i has the strings ``grams[cuts[i]:cuts[i + 1]]``."""
+    word: np.ndarray
+    grams: np.ndarray
+    cuts: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Spellings:
+        sizes = np.diff(self.cuts)[chosen]
+        cuts = np.concatenate([[0], np.cumsum(sizes)])
+        return Spellings(self.word[chosen], self.grams[np.repeat(self.cuts[chosen] - cuts[:-1], sizes) + np.arange(cuts[-1])], cuts)
+
+
+def spell(body: np.ndarray, cuts: np.ndarray) -> tuple[Spellings, np.ndarray, np.ndarray]:
+    """The distinct words of a block of texts, which of them each word is, and each text's first word."""
     folded, starts, ends, first = words_of(body, cuts)
-    ids = [span_hashes(folded, starts, ends - starts) >> np.uint64(51)]
-    ids += [span_hashes(folded, starts, np.minimum(ends - starts, n)) >> np.uint64(52) for n in STEM_BYTES]
-    return np.stack(ids, axis=1).astype(np.uint16), first
+    hashes, at, which = np.unique(span_hashes(folded, starts, ends - starts), return_index=True, return_inverse=True)
+    starts, sizes = starts[at], (ends - starts)[at]
+    place = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    opens = folded[place] & 0xC0 != 0x80  # the first byte of a character
+    char, word = place[opens], np.repeat(np.arange(len(at)), sizes)[opens]
+    behind = np.cumsum(np.bincount(word, minlength=len(at)))
+    grams, owner = [], []
+    for n in GRAM_CHARS:
+        # A word of fewer characters is one string.
+        stop = np.arange(len(char)) + n
+        inside = stop < behind[word]
+        end = np.where(inside, char[np.minimum(stop, len(char) - 1)], (starts + sizes)[word])
+        kept = (stop <= behind[word]) | (char == starts[word])
+        grams.append(span_hashes(folded, char[kept], (end - char)[kept]) >> np.uint64(51))
+        owner.append(word[kept])
+    owner = np.concatenate(owner)
+    order = np.argsort(owner, kind="stable")
+    spellings = Spellings((hashes >> np.uint64(51)).astype(np.uint16), np.concatenate(grams)[order].astype(np.uint16),
+                          np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(at)))]))
+    return spellings, which, first
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,17 +88,22 @@ class Network:
 
     def __init__(self, seed: int = 0):
         draw = lambda *shape, scale: np.random.default_rng([seed, *shape]).normal(0, scale, shape).astype(np.float32)
-        self.p = {"word": draw(WORDS, WIDTH, scale=0.1), "stem": draw(STEMS, WIDTH, scale=0.1),
+        self.p = {"word": draw(WORDS, WIDTH, scale=0.1), "gram": draw(GRAMS, WIDTH, scale=0.1),
                   "enter": draw(2 * WIDTH, 6 * UNITS, scale=0.3), "shift": np.zeros(6 * UNITS, np.float32),
                   "recur": draw(2, 3 * UNITS, UNITS, scale=0.3), "attend": draw(2 * UNITS, scale=0.1),
                   "out": draw(2 * UNITS, scale=0.3), "level": np.zeros(1, np.float32)}
 
-    def vectors(self, ids: np.ndarray) -> np.ndarray:
-        return np.hstack([self.p["word"][ids[:, 0]], self.p["stem"][ids[:, 1]] + self.p["stem"][ids[:, 2]]])
+    def vectors(self, words: Spellings) -> np.ndarray:
+        grams = np.add.reduceat(self.p["gram"][words.grams], words.cuts[:-1]) / self.spread(words)
+        return np.hstack([self.p["word"][words.word], grams])
 
-    def inputs(self, ids: np.ndarray) -> np.ndarray:
-        """What each word adds to the gates of both directions: (words, 2 x 3 units)."""
-        return self.vectors(ids) @ self.p["enter"] + self.p["shift"]
+    def spread(self, words: Spellings) -> np.ndarray:
+        """What the sum of a word's string vectors is divided by, so that long words weigh like short ones."""
+        return np.sqrt(np.diff(words.cuts))[:, None].astype(np.float32)
+
+    def inputs(self, words: Spellings) -> np.ndarray:
+        """What each distinct word adds to the gates of both directions: (words, 2 x 3 units)."""
+        return self.vectors(words) @ self.p["enter"] + self.p["shift"]
 
     def read(self, inputs: np.ndarray, start: np.ndarray, length: np.ndarray, keep: bool = False):
         """Window scores before the logistic function; with ``keep`` also what the gradient needs."""
@@ -93,10 +131,10 @@ class Network:
         score = self.p["out"] @ pooled + self.p["level"]
         return (score, steps, joined, weight, pooled) if keep else score
 
-    def gradient(self, ids: np.ndarray, start: np.ndarray, length: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean cross-entropy over windows."""
+    def gradient(self, words: Spellings, which: np.ndarray, start: np.ndarray, length: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the mean cross-entropy over windows. Every one of ``words`` occurs in ``which``."""
         p, u = self.p, UNITS
-        score, steps, joined, weight, pooled = self.read(self.inputs(ids), start, length, keep=True)
+        score, steps, joined, weight, pooled = self.read(self.inputs(words)[which], start, length, keep=True)
         error = (sigmoid(score) - target) / len(target)
         grad = {"out": pooled @ error, "level": np.array([error.sum()]), "recur": np.zeros_like(p["recur"])}
         to_pooled = p["out"][:, None] * error
@@ -104,7 +142,7 @@ class Network:
         to_attend = weight * (to_weight - (weight * to_weight).sum(axis=0))
         grad["attend"] = np.einsum("tw,tuw->u", to_attend, joined)
         to_states = (weight[:, None] * to_pooled + to_attend[:, None] * p["attend"][:, None]).reshape(WINDOW, 2, u, -1)
-        to_inputs = np.zeros((len(ids), 6 * u), np.float32)
+        to_inputs = np.zeros((len(which), 6 * u), np.float32)
         back = np.zeros_like(steps[0][0])
         for t in range(WINDOW - 1, -1, -1):
             before, z, r, new, h, inside, places = steps[t]
@@ -118,17 +156,17 @@ class Network:
             for d in (0, 1):
                 # Windows of a batch do not overlap in place, so each place gets one addition.
                 to_inputs[places[d], d * 3 * u:(d + 1) * 3 * u] += (to_x[d] * inside[d]).T
-        vectors = self.vectors(ids)
-        grad["enter"], grad["shift"] = vectors.T @ to_inputs, to_inputs.sum(axis=0)
+        counts = np.bincount(which)
+        to_inputs = np.add.reduceat(to_inputs[np.argsort(which, kind="stable")], np.cumsum(counts) - counts)
+        grad["enter"], grad["shift"] = self.vectors(words).T @ to_inputs, to_inputs.sum(axis=0)
         to_vectors = to_inputs @ p["enter"].T
-        grad["word"], grad["stem"] = np.zeros_like(p["word"]), np.zeros_like(p["stem"])
-        np.add.at(grad["word"], ids[:, 0], to_vectors[:, :WIDTH])
-        np.add.at(grad["stem"], ids[:, 1], to_vectors[:, WIDTH:])
-        np.add.at(grad["stem"], ids[:, 2], to_vectors[:, WIDTH:])
+        grad["word"], grad["gram"] = np.zeros_like(p["word"]), np.zeros_like(p["gram"])
+        np.add.at(grad["word"], words.word, to_vectors[:, :WIDTH])
+        np.add.at(grad["gram"], words.grams, np.repeat(to_vectors[:, WIDTH:] / self.spread(words), np.diff(words.cuts), axis=0))
         return grad
 
 
-def train(ids: np.ndarray, first: np.ndarray, toxic: np.ndarray, seed: int = 0) -> tuple[Network, np.ndarray]:
+def train(words: Spellings, which: np.ndarray, first: np.ndarray, toxic: np.ndarray, seed: int = 0) -> tuple[Network, np.ndarray]:
     """The network, and the weights of a text's mean and highest window score and a constant."""
     network, random = Network(seed), np.random.default_rng(seed)
     start, length, text = windows(first)
@@ -138,15 +176,16 @@ def train(ids: np.ndarray, first: np.ndarray, toxic: np.ndarray, seed: int = 0)
         order = random.permutation(len(start))[:TRAIN_WINDOWS]
         for chosen in np.array_split(order, -(-len(order) // BATCH)):
             # The batch's words are laid out window by window, each with room for a full window.
-            place = np.minimum(start[chosen][:, None] + np.arange(WINDOW), len(ids) - 1).ravel()
-            grads = network.gradient(ids[place], np.arange(len(chosen)) * WINDOW, length[chosen], toxic[text[chosen]].astype(np.float32))
+            place = np.minimum(start[chosen][:, None] + np.arange(WINDOW), len(which) - 1).ravel()
+            present, batch = np.unique(which[place], return_inverse=True)
+            grads = network.gradient(words.take(present), batch, np.arange(len(chosen)) * WINDOW, length[chosen], toxic[text[chosen]].astype(np.float32))
             step += 1
             for name, g in grads.items():
                 m, v = moment[name]
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 network.p[name] -= (RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
-    features = np.hstack([text_features(network, ids, first), np.ones((len(toxic), 1))])
+    features = np.hstack([text_features(network, words, which, first), np.ones((len(toxic), 1))])
     model = np.zeros(3)
     for _ in range(30):  # Newton steps
         guess = sigmoid(features @ model)
@@ -155,17 +194,17 @@ def train(ids: np.ndarray, first: np.ndarray, toxic: np.ndarray, seed: int = 0)
     return network, model
 
 
-def text_features(network: Network, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+def text_features(network: Network, words: Spellings, which: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Mean and highest window score of every text; zeros for a text without words."""
     start, length, text = windows(first)
     out = np.zeros((len(first) - 1, 2))
     if len(start):
-        scores, at = np.empty(len(start)), 0
+        inputs, scores, at = network.inputs(words), np.empty(len(start)), 0
         while at < len(start):
-            # A stretch of windows over neighbouring words, so that their inputs are worked out once.
+            # A stretch of windows over neighbouring words, so that their inputs are laid out once.
             stop = min(at + 2_048, len(start))
             low, high = start[at], start[stop - 1] + length[stop - 1]
-            scores[at:stop] = sigmoid(network.read(network.inputs(ids[low:high]), start[at:stop] - low, length[at:stop]))
+            scores[at:stop] = sigmoid(network.read(inputs[which[low:high]], start[at:stop] - low, length[at:stop]))
             at = stop
         begins = np.flatnonzero(np.diff(text, prepend=-1))
         out[text[begins]] = np.stack([np.add.reduceat(scores, begins) / np.diff(np.append(begins, len(text))),
@@ -180,18 +219,10 @@ def train_on(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str
     step = F.when(F.col("toxic") == 1, max(1, counts.get(1, 0) // limit)).otherwise(max(1, counts.get(0, 0) // limit))
     chosen = rows.filter(F.pmod(F.xxhash64("key"), step) == 0)
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, first = word_ids(*utf8(batch["text"]))
-            parts = pa.array([ids[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["toxic"], parts], ["toxic", "ids"])
-
     # The sample's size is bounded, so its keys can go to every executor.
-    sample = (keyed_texts(docs, key, text).join(F.broadcast(chosen), "key").select(F.col("toxic").cast("int").alias("toxic"), "text")
-              .mapInArrow(read, "toxic int, ids binary").toArrow())
-    sizes = np.array([len(i) // 6 for i in sample["ids"].to_pylist()], np.int64)
-    ids = np.frombuffer(b"".join(sample["ids"].to_pylist()), np.uint16).reshape(-1, 1 + len(STEM_BYTES))
-    return train(ids, np.concatenate([[0], np.cumsum(sizes)]), sample["toxic"].to_numpy())
+    sample = keyed_texts(docs, key, text).join(F.broadcast(chosen), "key").select(F.col("toxic").cast("int").alias("toxic"), "text").toArrow()
+    texts = sample["text"].cast(pa.large_string()).combine_chunks()
+    return train(*spell(*utf8(texts)), sample["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -209,8 +240,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         for batch in batches:
             data, offsets = utf8(batch["text"])
             for a, b in split_rows(offsets):
-                ids, first = word_ids(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                scores = sigmoid(text_features(net, ids, first) @ model[:2] + model[2])
+                block = spell(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                scores = sigmoid(text_features(net, *block) @ model[:2] + model[2])
                 yield pa.RecordBatch.from_arrays([batch["key"].slice(a, b - a), pa.array(scores)], ["key", "score"])
 
     source = keyed_texts(docs, key, text)
