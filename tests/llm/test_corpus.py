@@ -98,6 +98,15 @@ def test_poor_texts_go_and_shared_keys_count_as_one(spark):
     assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] is not None) == sorted([*range(40), 39, 90])
 
 
+def test_a_labeller_that_others_contradict_loses_its_weight():
+    pattern = lambda *names: sum(1 << quality.LABELLERS.index(name) for name in names)
+    counts = np.zeros(1 << len(quality.LABELLERS))
+    counts[pattern("varied", "sentences")], counts[pattern("marks", "mark_ends")], counts[pattern("repeats")] = 5_000, 500, 300
+    counts[pattern("bare_marks", "varied", "sentences")], counts[pattern("bare_marks")] = 900, 100
+    bad = quality.pattern_likelihoods(counts)
+    assert bad[pattern("bare_marks")] < 0.6 and bad[pattern("repeats")] > 0.85 and bad[pattern("marks", "mark_ends")] > 0.99
+
+
 def test_full_table_entries_are_split_without_losing_links(spark):
     prints = spark.createDataFrame([(i, i) for i in range(64)], "fp bigint, rep bigint")
     entries = simhash.split_full_entries(simhash.table_entries(prints, 4), piece=8)

@@ -39,8 +39,8 @@ VIRTUES = {
     "sentences": {"repeats": (0, 0.05), "mark_ends": (0.02, 0.35), "capitals": (0, 0.30)},
 }
 LABELLERS = [*FAULTS, *VIRTUES]
-# Labellers are written to be right at least this often when they vote.
-LEAST_ACCURACY = 0.97
+# A labeller's vote never counts for the opposite of what it says.
+LEAST_ACCURACY = 0.51
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -99,8 +99,8 @@ def votes(measures: np.ndarray) -> np.ndarray:
 def pattern_likelihoods(counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """How likely each pattern of votes means a bad text, by expectation maximisation.
 
-    A labeller's vote weighs as much as its estimated accuracy; its silence says nothing. Accuracies
-    start from what most votes say."""
+    A labeller's accuracy is the share of its votes that are right, so a single vote makes its call just
+    that likely; its silence says nothing. Accuracies start from what most votes say."""
     cast = (np.arange(len(counts))[:, None] >> np.arange(len(LABELLERS)) & 1).astype(float)
     calls_bad = np.arange(len(LABELLERS)) < len(FAULTS)
     likely = 1 / (1 + np.exp(-2 * cast @ np.where(calls_bad, 2, -1)))
@@ -108,7 +108,9 @@ def pattern_likelihoods(counts: np.ndarray, rounds: int = 50) -> np.ndarray:
         bad, good = (counts * likely) @ cast, (counts * (1 - likely)) @ cast
         right = np.maximum((np.where(calls_bad, bad, good) + 9) / (bad + good + 10), LEAST_ACCURACY)
         share = ((counts * likely).sum() + 1) / (counts.sum() + 10)
-        odds = np.log(share / (1 - share)) + cast @ (np.where(calls_bad, 1, -1) * np.log(right / (1 - right)))
+        # An accuracy already holds how common bad texts are, so each vote adds only what it says beyond that.
+        common = np.log(share / (1 - share))
+        odds = common + cast @ (np.where(calls_bad, 1, -1) * np.log(right / (1 - right)) - common)
         likely = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return likely
 
