@@ -35,10 +35,12 @@ def _best(cands: Column, others: Column) -> Column:
 
 
 def to_coordinate(text: Column) -> Column:
-    """A coordinate string read as a decimal, rounded half away from zero to 5 places. Numbers beyond
-    the column's range become its largest value, which no table accepts as a coordinate either."""
+    """A coordinate string read as a decimal, rounded half away from zero to 5 places; a missing or
+    unreadable one is NULL. Numbers beyond the column's range become its largest value, which no table
+    accepts as a coordinate either."""
     most = F.lit(Decimal("9999999.99999"))
-    return F.greatest(F.least(F.round(text.try_cast("decimal(38,18)"), 5), most), -most).cast("decimal(12,5)")
+    number = F.round(text.try_cast("decimal(38,18)"), 5)
+    return F.when(number.isNotNull(), F.greatest(F.least(number, most), -most)).cast("decimal(12,5)")
 
 
 def geocode(df: DataFrame, location: str, gazetteer: DataFrame) -> DataFrame:
