@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorflow.llm import (bpe, decontaminate, license_scan, quality, repeated_text, secret_scan, simhash, token_rollup, topk_search,
-                            toxicity)
+from tremorflow.llm import (bpe, collocations, decontaminate, license_scan, quality, repeated_text, secret_scan, simhash, token_rollup,
+                            topk_search, toxicity, vector_dedup, whitening)
 from tremorflow.llm.tables import corpus_table
 from tremorflow.session import work_path
 
@@ -74,3 +74,19 @@ def license_scans(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, by a network trained on the labelled ones outside the held-out fifth."""
     return toxicity.score_toxicity(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its four leading components, scaled to unit variance."""
+    whitened = whitening.whiten(corpus_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every embedding, among those with the same label."""
+    return vector_dedup.near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most strongly."""
+    return collocations.collocations(corpus_table(spark, folder, "documents"))
