@@ -57,10 +57,9 @@ def test_missing_attribute_and_audit(raw):
 def test_purge_reports_then_deletes(spark, raw):
     work = work_path(spark, "test-purge")
     store = S.copy_table(raw, f"{work}/store")
-    purged = S.purge_missing(spark.read.parquet(store), "tweet_raw", f"{work}/purged", work)
+    purged = S.purge_missing(spark, store, "tweet_raw", work)
     assert sorted(r["id"] for r in purged.collect()) == ["2", "3", "4"]
-    assert sorted(r["id"] for r in spark.read.parquet(f"{work}/purged").collect()) == ["1", "5", "6"]
-    assert spark.read.parquet(store).count() == 6
+    assert sorted(r["id"] for r in spark.read.parquet(store).collect()) == ["1", "5", "6"]
 
 
 def test_append_raw_twice_appends_nothing(spark, small):

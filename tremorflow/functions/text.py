@@ -30,9 +30,9 @@ _NOT_WORD_AFTER = r"(?![\p{L}\p{N}])"
 # Date mentions: n/n/nn, n/n/nnnn, nnnn-nn-nn, a month with day and four-digit year, or a day word.
 DATE_PATTERN = (
     "(?i)" + _NOT_WORD_BEFORE + "(?:"
-    r"\d{4}-\d{1,2}-\d{1,2}"
+    r"\d{4}-\d{2}-\d{2}"
     r"|\d{1,2}/\d{1,2}/(?:\d{4}|\d{2})"
-    "|" + _MONTH + r" \d{1,2}, \d{4}"
+    "|" + _MONTH + r" \d{1,2},? \d{4}"
     r"|\d{1,2} " + _MONTH + r" \d{4}"
     "|" + "|".join(RELATIVE_DAY_WORDS)
     + ")" + _NOT_WORD_AFTER

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tremorflow.functions import text as T
 from tremorflow.operators.entities import location_of, with_lexicon_mentions
 from tremorflow.operators.geocode import geocode
+from tremorflow.schemas import PROCESSED_COLUMNS
 
 LABEL_SEED = 42
 REJECT_REASONS = ("null_id", "lat_overflow", "lng_overflow")
@@ -111,7 +112,28 @@ def archive_rejects(archive: DataFrame, lexicon: DataFrame, gazetteer: DataFrame
     return blank.unionByName(bad)
 
 
-__all__ = ["enrich", "enrich_from_entities", "to_processed", "processed_rows", "archive_rejects",
+def fill_gaps(processed: DataFrame, lexicon: DataFrame, gazetteer: DataFrame, seed: int = LABEL_SEED) -> DataFrame:
+    """The processed table with its NULL values filled from each row's own text, as far as that gives them.
+
+    Values that are there stay. Coordinates are filled only as a pair, and only with one that the table
+    accepts. Rows without a gap are not read again; running twice with the same tables changes nothing."""
+    derived = [c for c in PROCESSED_COLUMNS if c not in ("ml_tweet_id", "ml_translated_text")]
+    whole = F.lit(True)
+    for c in derived:
+        whole = whole & F.col(c).isNotNull()
+    gaps = processed.filter(~whole).select(*PROCESSED_COLUMNS)
+    found = enrich(gaps.select("ml_tweet_id", "ml_translated_text", F.struct(*PROCESSED_COLUMNS).alias("stored")), "ml_tweet_id", "ml_translated_text",
+                   lexicon, gazetteer, seed, keep=("stored",))
+    refused = reject_reason(found).isNotNull()
+    for c in ("ml_geo_lat", "ml_geo_lng"):
+        found = found.withColumn(f"_{c}", F.when(~refused & F.col("stored.ml_geo_lat").isNull() & F.col("stored.ml_geo_lng").isNull(), F.col(c)))
+    found = found.withColumns({c: F.col(f"_{c}") for c in ("ml_geo_lat", "ml_geo_lng")})
+    typed = to_processed(found, keep=("stored",))
+    filled = typed.select("stored.ml_tweet_id", "stored.ml_translated_text", *[F.coalesce(F.col(f"stored.{c}"), F.col(c)).alias(c) for c in derived])
+    return processed.filter(whole).select(*PROCESSED_COLUMNS).unionByName(filled)
+
+
+__all__ = ["enrich", "fill_gaps", "enrich_from_entities", "to_processed", "processed_rows", "archive_rejects",
            "archive_first_rows", "with_reject_reason", "accepted"]
 
 

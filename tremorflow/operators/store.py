@@ -5,8 +5,8 @@ so appending the same input twice appends nothing. The stored side is never shuf
 semi-joined against the (size-checked, broadcast) batch ids first. Every write goes through a
 staging folder, so a returned result never re-reads a table it has just changed.
 
-No step deletes or overwrites files. What shrinks or replaces a table writes a new folder, and readers
-switch to it; the old one stays until its owner removes it.
+No step deletes files. What shrinks or replaces a table or an export writes it anew beside the old one,
+moves that aside and takes its place; what was moved aside stays until its owner removes it.
 """
 
 from __future__ import annotations
@@ -32,6 +32,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Move the folder ``new`` to ``path``. What is there already is moved aside first, to a name that
+    starts with ``path``, and kept: between the two moves both folders are whole."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moves = [(new, path)]
+    if files.exists(to_path(path)):
+        moves.insert(0, (path, f"{path}-replaced-{uuid.uuid4().hex[:12]}"))
+    for source, target in moves:
+        if not files.rename(to_path(source), to_path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the whole content of the Parquet table at ``path``, and return it read back. ``df`` may
+    read the table itself."""
+    new = f"{path}-new-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(new)
+    put_in_place(df.sparkSession, new, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
     """A store folder, or an empty table of ``schema`` when the folder does not exist yet."""
     if path_exists(spark, path):
@@ -146,13 +168,11 @@ def lacks_key(key: str) -> F.Column:
     return F.coalesce(~F.array_contains(json_object_keys_strict(F.col("doc")), key), F.lit(False))
 
 
-def purge_missing(store: DataFrame, key: str, purged_store: str, work: str) -> DataFrame:
-    """Write ``store`` without the documents lacking ``key`` to the new folder ``purged_store``, and return
-    the ids left out, which are recorded first.
-
-    The store is written once and never changed in place, so a crash midway loses nothing."""
+def purge_missing(spark: SparkSession, store_path: str, key: str, work: str) -> DataFrame:
+    """Take the documents lacking ``key`` out of the raw store and return their ids, which are recorded first."""
+    store = spark.read.parquet(store_path)
     ids = stage(missing_attribute(store, key), f"{work}/purged_ids")
-    store.filter(~lacks_key(key)).write.parquet(purged_store)
+    replace_table(store.filter(~lacks_key(key)), store_path)
     return ids
 
 
@@ -179,7 +199,7 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as CSV parts with a header into the new folder ``folder``.
+    """Write ``df`` as CSV parts with a header, in place of any earlier export in ``folder``.
     Arrays are written as JSON text, timestamps as ISO-8601 UTC text, decimals at full scale."""
     cols = []
     for f in df.schema.fields:
@@ -194,7 +214,9 @@ def export_csv(df: DataFrame, folder: str) -> None:
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))
-    df.select(*cols).write.options(**CSV_OPTIONS).csv(folder)
+    new = f"{folder}-new-{uuid.uuid4().hex[:12]}"
+    df.select(*cols).write.options(**CSV_OPTIONS).csv(new)
+    put_in_place(df.sparkSession, new, folder)
 
 
 def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,4 +257,4 @@ def truncate_table(spark: SparkSession, name: str, location: str) -> DataFrame:
 
 
 __all__ = ["append_raw", "insert_processed", "search_raw", "missing_attribute", "purge_missing",
-           "export_csv", "read_csv_export", "ensure_table", "count_rows", "truncate_table", "key_audit"]
+           "replace_table", "export_csv", "read_csv_export", "ensure_table", "count_rows", "truncate_table", "key_audit"]

@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorflow.operators import accounts as AC
 from tremorflow.operators import enrich as EN
 from tremorflow.operators import feed as FD
+from tremorflow.operators import relay as RL
 from tremorflow.operators import rules as R
 from tremorflow.operators import store as S
 from tremorflow.plans.enrich import archive_enriched
@@ -103,6 +105,29 @@ def enrich_raw_store(spark: SparkSession, folder: str) -> DataFrame:
     return S.insert_processed(spark, table, good, f"{work}/inserted")
 
 
+def fill_processed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill empty values of a copy of the processed table from the stored texts; returns the whole table."""
+    use_utc(spark)
+    table = _processed_copy(spark, folder, work_path(spark, "fill_processed_gaps"))
+    filled = EN.fill_gaps(spark.read.parquet(table), read_table(spark, folder, "lexicon"), read_table(spark, folder, "gazetteer"))
+    return S.replace_table(filled, table)
+
+
+def refresh_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a copy of the account table up to the newest profiles in the feed; returns the whole table."""
+    use_utc(spark)
+    table = S.copy_table(read_table(spark, folder, "accounts"), f"{work_path(spark, 'refresh_accounts')}/accounts")
+    profiles = AC.newest_profiles(FD.feed_posts(read_table(spark, folder, "feed_lines")))
+    return S.replace_table(AC.refreshed(spark.read.parquet(table), profiles), table)
+
+
+def recover_relay_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that the feed holds in dict notation, appended to a copy of the raw store; returns the new rows."""
+    use_utc(spark)
+    work = work_path(spark, "recover_relay_lines")
+    return RL.recover(spark, read_table(spark, folder, "feed_lines"), _raw_copy(spark, folder, work), work)
+
+
 def scan_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document of the raw store, as stored."""
     return read_table(spark, folder, "raw_posts").select(*RAW_COLUMNS)
@@ -119,9 +144,9 @@ def missing_attribute(spark: SparkSession, folder: str, key: str = "place_geo")
 
 
 def purge_missing(spark: SparkSession, folder: str, key: str = "tweet_raw") -> DataFrame:
-    """Write the raw store anew without the documents lacking the given key; returns their ids."""
+    """Take the documents lacking the given key out of a copy of the raw store; returns their ids."""
     work = work_path(spark, "purge_missing")
-    return S.purge_missing(scan_raw(spark, folder), key, f"{work}/raw_store", work)
+    return S.purge_missing(spark, _raw_copy(spark, folder, work), key, work)
 
 
 def raw_store_key_audit(spark: SparkSession, folder: str) -> DataFrame:

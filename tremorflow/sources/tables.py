@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("feed_lines", "raw_posts", "post_archive", "processed_posts", "accounts", "feed_rules",
-          "gazetteer", "geo_places", "lexicon")
+          "gazetteer", "geo_places", "lexicon", "account_places")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,7 +15,7 @@ def table_path(folder: str, name: str) -> str:
 
 # Tables whose rows grow with the feed; a scan of them is spread over the cluster when the files
 # give fewer splits than there are cores (a large deployment's many files never trigger this).
-GROWING = ("feed_lines", "raw_posts", "post_archive", "processed_posts", "accounts")
+GROWING = ("feed_lines", "raw_posts", "post_archive", "processed_posts", "accounts", "account_places")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
