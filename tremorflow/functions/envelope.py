@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tremorflow.schemas import CORRUPT, ENVELOPE, FLAT_POST
+from tremorflow.schemas import ALWAYS, CORRUPT, ENVELOPE, FLAT_POST, PLACE_FIELDS, POST_FIELDS, USER_FIELDS
 
 # Strict JSON: single-quoted dict notation and NaN are not JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE",
@@ -110,3 +110,33 @@ def to_document(*cols: str) -> Column:
 def from_document(doc: Column) -> Column:
     """Parse a flat post document back into the eleven typed fields."""
     return F.from_json(doc, FLAT_POST, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})
+
+
+def _texts(*names: str) -> str:
+    return ", ".join(f"{n}: string" for n in dict.fromkeys(names))
+
+
+# A feed line with every value as text; objects and arrays stay whole as JSON text.
+FULL_LINE = (f"data struct<{_texts(*ALWAYS['post'], *POST_FIELDS)}>, includes struct<users: array<struct<{_texts(*ALWAYS['user'], *USER_FIELDS)}>>, "
+             f"places: array<struct<{_texts(*ALWAYS['place'], *PLACE_FIELDS)}>>>")
+FLAGS = ("possibly_sensitive", "protected", "verified")
+
+
+def full_record(value: Column) -> Column:
+    """All fields of a post, its first user and its first place as one struct: ``id``, ``text``,
+    ``author_id`` and ``post_``, ``user_`` and ``place_`` fields. What is missing is NULL in its own field only."""
+    line = F.from_json(value, FULL_LINE, {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"})
+
+    def field(source: Column, prefix: str, name: str) -> Column:
+        found = source[name]
+        if name == "created_at":
+            found = created_at_ts(found)
+        elif name in FLAGS:
+            found = F.when(found.isin("true", "false"), found == "true")
+        elif name == "contained_within":
+            found = F.from_json(found, "array<string>")
+        return found.alias(f"{prefix}_{name}")
+
+    user, place = first_user(line), first_place(line)
+    return F.struct(*[line["data"][n].alias(n) for n in ALWAYS["post"]], *[field(line["data"], "post", n) for n in POST_FIELDS],
+                    *[field(user, "user", n) for n in ("id", "name", *USER_FIELDS)], *[field(place, "place", n) for n in PLACE_FIELDS])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorflow.functions import envelope as E
-from tremorflow.schemas import FLAT_COLUMNS, PLACE, POST, USER
+from tremorflow.schemas import ALWAYS, FLAT_COLUMNS, PLACE, PLACE_FIELDS, POST, POST_FIELDS, USER, USER_FIELDS
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
@@ -103,17 +103,6 @@ def place_geometry_fields(valid: DataFrame) -> DataFrame:
     return valid.select("post_id", E.place_geometry(E.first_place(F.col("env"))).alias("place_geo"))
 
 
-# The optional fields a collector may ask the feed for, by the feed's own names.
-POST_FIELDS = ("geo", "lang", "attachments", "context_annotations", "conversation_id", "created_at", "entities",
-               "organic_metrics", "promoted_metrics", "possibly_sensitive", "referenced_tweets", "public_metrics",
-               "source", "withheld")
-USER_FIELDS = ("created_at", "description", "entities", "location", "pinned_tweet_id", "profile_image_url",
-               "protected", "url", "username", "verified", "withheld")
-PLACE_FIELDS = ("contained_within", "country", "country_code", "full_name", "geo", "id", "name", "place_type")
-# What the feed sends with every post, user and place, asked for or not.
-ALWAYS = {"post": ("id", "text", "author_id"), "user": ("id", "name", "username"), "place": ("id", "full_name")}
-
-
 def select_fields(valid: DataFrame, post_fields=POST_FIELDS, user_fields=USER_FIELDS,
                   place_fields=PLACE_FIELDS) -> DataFrame:
     """Carry only the chosen post, user and place fields, and those that always come: ``post`` struct,
