@@ -202,7 +202,10 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     texts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
     table = frequent_pair_table(texts, least, TABLE_BITS)
     graph = settle(edges_and_ends(texts, table, TABLE_BITS, longest), "phrase-graph")
-    paths = compact_paths(graph.filter(F.col("words") == longest), longest)
+    edges = graph.filter(F.col("words") == longest)
+    # Runs of rare edges are never reported, so they are left as they are.
+    rare = edges.filter(F.col("n") < least).select("lang", F.col("phrase").alias("path"), "n")
+    paths = compact_paths(edges.filter(F.col("n") >= least), longest).unionByName(rare)
     counts = phrase_counts(paths, graph.filter(F.col("words") < longest), longest, least)
     totals = counts.filter("words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = settle(counts.filter(F.col("f") >= least), "frequent-phrases")
