@@ -35,6 +35,8 @@ SEED = 11
 # Vectors of one point that are compared in one piece, and rows of a piece compared at once.
 PIECE = 8_192
 CHUNK = 256
+# Up to this size, meetings are compared together rather than one by one.
+SMALL = 64
 # Coordinates, in order of their rounding errors, that are rounded the other way: for an even and an odd sum.
 EXCHANGES = {0: ((), (0, 1), (0, 2), (1, 2), (0, 3)), 1: ((0,), (1,), (2,), (3,), (0, 1, 2))}
 
@@ -144,51 +146,77 @@ def split_crowded_places(filed: DataFrame, piece: int) -> DataFrame:
             .withColumn("meeting", F.explode(F.when(n.isNull(), F.array(one)).otherwise(meetings))).drop("pieces"))
 
 
-def meetings_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each meeting, from batches in which they follow each other."""
-    held, last = [], None
+def whole_meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of whole meetings and where each meeting starts, from batches in which its rows follow each other."""
+    held = None
     for batch in batches:
-        names = list(zip(*(batch[name].to_pylist() for name in ("label", "place", "meeting"))))
-        first = 0
-        for at in range(len(names)):
-            if names[at] != last:
-                if at > first:
-                    held.append(batch.slice(first, at - first))
-                if held:
-                    yield pa.Table.from_batches(held).combine_chunks()
-                held, first, last = [], at, names[at]
-        if len(names) > first:
-            held.append(batch.slice(first))
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
-def met_before(places: np.ndarray, a: np.ndarray, b: np.ndarray, place: int, points: int) -> np.ndarray:
-    """Whether each pair of rows shares a place with a smaller number, where its link is counted."""
+        rows = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        starts = meeting_starts(rows.select(["label", "place", "meeting"]).combine_chunks())
+        # The last meeting may go on in the next batch.
+        held = rows.slice(starts[-1])
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]).combine_chunks(), starts[:-1]
+    if held is not None:
+        yield held.combine_chunks(), np.zeros(1, np.int64)
+
+
+def meeting_starts(keys: pa.Table) -> np.ndarray:
+    """The rows at which a key differs from the row before."""
+    change = np.zeros(keys.num_rows, bool)
+    change[:1] = True
+    for column in keys.columns:
+        change[1:] |= pc.not_equal(column.slice(1), column.slice(0, len(column) - 1)).to_numpy()
+    return np.flatnonzero(change)
+
+
+def met_before(places: np.ndarray, a: np.ndarray, b: np.ndarray, at: np.ndarray, points: int) -> np.ndarray:
+    """Whether each pair of rows shares a place with a smaller number than the one it meets ``at``."""
     before = np.zeros(len(a), bool)
-    for first in range(0, ((place >> 48) + 1) * points, points):
+    for first in range(0, places.shape[1], points):
         for i in range(first, first + points):
+            left = np.flatnonzero(~before)
+            left = left[places[a[left], i] < at[left]]
             for j in range(first, first + points):
-                left = np.flatnonzero(~before)
-                own = places[a[left], i]
-                before[left] = (own == places[b[left], j]) & (own < place)
+                before[left] |= places[a[left], i] == places[b[left], j]
     return before
 
 
-def links_of(rows: pa.Table, least: float, points: int) -> pa.RecordBatch:
-    """The links of one meeting: ``a``, the vectors that have any, ``n``, with how many vectors (copies
+def close_pairs(unit: np.ndarray, starts: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one meeting whose cosine is at least ``least``, in bounded numbers.
+
+    All small meetings are compared at once, every row with the next, then with the one after it, and so
+    on; a large meeting by matrix products."""
+    sizes = np.diff(np.append(starts, len(unit)))
+    end = np.repeat(starts + sizes, sizes)
+    a, step = np.flatnonzero(np.repeat(sizes <= SMALL, sizes)), 0
+    while len(a):
+        step += 1
+        a = a[a + step < end[a]]
+        for first in range(0, len(a), PIECE):
+            left = a[first:first + PIECE]
+            near = left[np.einsum("ij,ij->i", unit[left], unit[left + step]) >= least]
+            if len(near):
+                yield near, near + step
+    for start, size in zip(starts[sizes > SMALL], sizes[sizes > SMALL]):
+        for first in range(start, start + size - 1, CHUNK):
+            left, right = np.nonzero(unit[first:min(first + CHUNK, start + size)] @ unit[first:start + size].T >= least)
+            after = right > left
+            yield left[after] + first, right[after] + first
+
+
+def links_of(rows: pa.Table, starts: np.ndarray, least: float, points: int) -> pa.RecordBatch:
+    """The links of some meetings: ``a``, the vectors that have any, ``n``, with how many vectors (copies
     included) each is linked that it has not met at a smaller place, and ``b``, so that the edges (a, b)
     join the same vectors as all links do."""
-    unit, size = unit_rows(vector_rows(rows["v"].combine_chunks())), rows.num_rows
+    size, node = rows.num_rows, rows["node"].combine_chunks()
     places = rows["places"].combine_chunks().flatten().to_numpy().reshape(size, -1)
-    copies, part, node = rows["copies"].to_numpy(), rows["part"].to_numpy(), rows["node"].combine_chunks()
-    place, across = rows["place"][0].as_py(), rows["meeting"][0].as_py() < 0
+    copies, part, place, across = (rows[name].to_numpy() for name in ("copies", "part", "place", "meeting"))
     counts, label = np.zeros(size, np.int64), np.arange(size)
-    for first in range(0, size - 1, CHUNK):
-        a, b = np.nonzero(unit[first:first + CHUNK] @ unit[first:].T >= least)
-        pairs = (b > a) & (part[a + first] != part[b + first]) if across else b > a
-        a, b = a[pairs] + first, b[pairs] + first
-        new = ~met_before(places, a, b, place, points)
+    for a, b in close_pairs(unit_rows(vector_rows(rows["v"].combine_chunks())), starts, least):
+        # Where two pieces meet, pairs within one of them are left to that piece's own meeting.
+        apart = (across[a] >= 0) | (part[a] != part[b])
+        a, b = a[apart], b[apart]
+        new = ~met_before(places, a, b, place[a], points)
         np.add.at(counts, a[new], copies[b[new]])
         np.add.at(counts, b[new], copies[a[new]])
         while (label[a] != label[b]).any():
@@ -219,9 +247,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE, key:
     together = ["label", "place", "meeting"]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in meetings_of(batches):
-            if rows.num_rows > 1:
-                yield links_of(rows, least, points)
+        for rows, starts in whole_meetings(batches):
+            yield links_of(rows, starts, least, points)
 
     links = settle(filed.select(*together, "part", "node", "copies", "v", "places").repartition(*together).sortWithinPartitions(*together)
                    .mapInArrow(compare, "a binary, b binary, n bigint"), "vector-links")
