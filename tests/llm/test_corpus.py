@@ -285,7 +285,8 @@ def test_toxic_words_are_known_behind_prefixes_and_in_compounds():
     bad = ["grumblefink", "смерзок"]
     texts = [sentence(bad[i // 2 % 2]) if i % 2 else sentence() for i in range(1_200)]
     block = lambda found: toxicity.spell(*utf8(pa.array(found)))
-    network, model = toxicity.train(*block(texts), np.arange(1_200) % 2)
+    network = toxicity.train_network(*block(texts), np.arange(1_200) % 2)
+    model = toxicity.fit_weights(toxicity.text_features(network, *block(texts)), np.arange(1_200) % 2)
     unseen = [sentence(word) for word in ("megagrumblefink", "xrumblefink", "stonegrumblefinks", "присмерзок", "несмерзока") for _ in range(20)]
     score = lambda found: toxicity.sigmoid(toxicity.text_features(network, *block(found)) @ model[:2] + model[2])
     assert (score(unseen) >= 0.5).mean() > 0.9
@@ -300,3 +301,15 @@ def test_models_agree_with_labels_they_did_not_see(spark, data_root):
     assert judged.filter(F.col("keep") == (F.col("quality") == 1)).count() > 0.97 * judged.count()
     apart = toxicity.score_toxicity(read("documents"), labels).join(labels, "doc_id").filter("held_out")
     assert apart.filter("predicted = toxic").count() > 0.95 * apart.count()
+    # Toxic texts are about a tenth, so they are looked at on their own as well.
+    toxic = apart.filter("toxic = 1")
+    assert toxic.filter("predicted = 1").count() > 0.8 * toxic.count() and apart.filter("predicted = 1 and toxic = 0").count() < 0.05 * apart.count()
+
+
+def test_toxicity_without_labels_or_texts(spark, docs):
+    """Without labels of both kinds nothing is toxic; an empty table gives an empty result."""
+    small_batches(spark)
+    for labels in ([], [(i, 1, "x") for i in range(30)], [(1, None, "x"), (None, 1, "x"), (2, 7, "x")]):
+        scored = toxicity.score_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int, key string")).collect()
+        assert len(scored) == docs.count() and {(r["score"], r["predicted"]) for r in scored} == {(0.0, 0)}
+    assert toxicity.score_toxicity(docs.limit(0), spark.createDataFrame([(1, 1)], "doc_id bigint, toxic int")).count() == 0

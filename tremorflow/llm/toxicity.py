@@ -17,18 +17,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorflow.llm.blocks import span_hashes, split_rows, utf8, words_of
+from tremorflow.llm.blocks import MIX, span_hashes, split_rows, utf8, words_of
 from tremorflow.llm.tables import keyed_texts
+from tremorflow.session import settle
 
 WINDOW, STRIDE = 32, 16
 WORDS, GRAMS = 1 << 13, 1 << 13
 # Lengths of the character strings that a word is read by.
 GRAM_CHARS = (2, 3, 4)
 WIDTH, UNITS = 8, 8
-# Labelled texts of each class and windows per pass that training uses at most (about; by hash of the key).
+# Labelled texts of each class, and windows of these, that training uses at most (about; chosen by hash).
 TRAIN_TEXTS = 4_000
 TRAIN_WINDOWS = 60_000
-EPOCHS, BATCH, RATE = 4, 256, 0.01
+# A window of more bytes is scored, but not learned from, so that what the driver receives stays bounded.
+WINDOW_BYTES = 1_024
+BATCH, RATE = 256, 0.01
+# Passes over the windows: one is enough for this many steps; small samples get more. Further passes teach texts by heart.
+STEPS, MOST_PASSES = 200, 4
 
 
 class Spellings(NamedTuple):
@@ -166,15 +171,14 @@ class Network:
         return grad
 
 
-def train(words: Spellings, which: np.ndarray, first: np.ndarray, toxic: np.ndarray, seed: int = 0) -> tuple[Network, np.ndarray]:
-    """The network, and the weights of a text's mean and highest window score and a constant."""
+def train_network(words: Spellings, which: np.ndarray, first: np.ndarray, toxic: np.ndarray, seed: int = 0) -> Network:
+    """The network, trained on all windows of some texts; a window counts as toxic if its text does."""
     network, random = Network(seed), np.random.default_rng(seed)
     start, length, text = windows(first)
     moment = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in network.p.items()}
     step = 0
-    for _ in range(EPOCHS if len(start) else 0):
-        order = random.permutation(len(start))[:TRAIN_WINDOWS]
-        for chosen in np.array_split(order, -(-len(order) // BATCH)):
+    for _ in range(min(MOST_PASSES, -(-STEPS * BATCH // len(start))) if len(start) else 0):
+        for chosen in np.array_split(random.permutation(len(start)), -(-len(start) // BATCH)):
             # The batch's words are laid out window by window, each with room for a full window.
             place = np.minimum(start[chosen][:, None] + np.arange(WINDOW), len(which) - 1).ravel()
             present, batch = np.unique(which[place], return_inverse=True)
@@ -185,13 +189,20 @@ def train(words: Spellings, which: np.ndarray, first: np.ndarray, toxic: np.ndar
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 network.p[name] -= (RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
-    features = np.hstack([text_features(network, words, which, first), np.ones((len(toxic), 1))])
-    model = np.zeros(3)
+    return network
+
+
+def fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The weights of a text's mean and highest window score, and a constant. Without texts of both classes
+    nothing can be told apart, and the weights give every text a score of 0."""
+    if len(np.unique(toxic)) < 2:
+        return np.array([0.0, 0.0, -np.inf])
+    features, model = np.hstack([features, np.ones((len(toxic), 1))]), np.zeros(3)
     for _ in range(30):  # Newton steps
         guess = sigmoid(features @ model)
         curve = (features * (guess * (1 - guess) + 1e-6)[:, None]).T @ features + 1e-2 * np.eye(3)
         model -= np.linalg.solve(curve, features.T @ (guess - toxic) + 1e-2 * model)
-    return network, model
+    return model
 
 
 def text_features(network: Network, words: Spellings, which: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -212,17 +223,65 @@ def text_features(network: Network, words: Spellings, which: np.ndarray, first:
     return out
 
 
-def train_on(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = TRAIN_TEXTS) -> tuple[Network, np.ndarray]:
-    """Train on at most about ``limit`` labelled texts of each class, chosen by a hash of their keys."""
-    rows = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("toxic"))
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int) -> DataFrame:
+    """``key``, ``text`` and ``toxic`` of at most about ``limit`` labelled texts of each class, chosen by a hash of their keys."""
+    rows = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
     counts = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    step = F.when(F.col("toxic") == 1, max(1, counts.get(1, 0) // limit)).otherwise(max(1, counts.get(0, 0) // limit))
-    chosen = rows.filter(F.pmod(F.xxhash64("key"), step) == 0)
-
+    step = F.when(F.col("toxic") == 1, -(-counts.get(1, 1) // limit)).otherwise(-(-counts.get(0, 1) // limit))
     # The sample's size is bounded, so its keys can go to every executor.
-    sample = keyed_texts(docs, key, text).join(F.broadcast(chosen), "key").select(F.col("toxic").cast("int").alias("toxic"), "text").toArrow()
-    texts = sample["text"].cast(pa.large_string()).combine_chunks()
-    return train(*spell(*utf8(texts)), sample["toxic"].to_numpy())
+    return settle(keyed_texts(docs, key, text).join(F.broadcast(rows.filter(F.pmod(F.xxhash64("key"), step) == 0)), "key"), "toxicity-sample")
+
+
+def windows_to_learn(sample: DataFrame, most: int) -> DataFrame:
+    """``toxic`` and ``text`` of about ``most`` windows of the sample, or of all if there are fewer."""
+    def blocks(batches: Iterable[pa.RecordBatch]):
+        for batch in batches:
+            data, offsets = utf8(batch["text"])
+            for a, b in split_rows(offsets):
+                folded, starts, ends, first = words_of(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                start, length, text = windows(first)
+                yield batch.slice(a, b - a), folded, starts[start], ends[start + length - 1] - starts[start], text
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([sum(len(found[-1]) for found in blocks(batches))])], ["n"])
+
+    source = sample.select("toxic", "text", F.xxhash64("key").alias("salt"))
+    total = source.mapInArrow(count, "n bigint").agg(F.sum("n")).first()[0] or 1
+    share = min(1.0, most / total)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, folded, at, size, text in blocks(batches):
+            draw = (span_hashes(folded, at, size) ^ rows["salt"].to_numpy().view(np.uint64)[text]) * MIX
+            kept = np.flatnonzero(((draw >> np.uint64(11)) < share * 2 ** 53) & (size <= WINDOW_BYTES))
+            found = [folded[a:a + n].tobytes().replace(b"\0", b" ") for a, n in zip(at[kept].tolist(), size[kept].tolist())]
+            yield pa.RecordBatch.from_arrays([rows["toxic"].take(pa.array(text[kept])), pa.array(found, pa.binary()).cast(pa.string())], ["toxic", "text"])
+
+    return source.mapInArrow(choose, "toxic int, text string")
+
+
+def train_on(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = TRAIN_TEXTS) -> tuple[Network, np.ndarray]:
+    """The network and its weights, from at most about ``limit`` labelled texts of each class. The driver gets a
+    bounded number of short windows; the texts themselves are read where they lie."""
+    sample = labelled_sample(docs, labels, key, text, label, limit)
+    found = windows_to_learn(sample, TRAIN_WINDOWS).toArrow()
+    network = train_network(*spell(*utf8(found["text"].cast(pa.large_string()).combine_chunks())), found["toxic"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, block in spelled_blocks(batch):
+                mean, highest = text_features(shared.value, *block).T
+                yield pa.RecordBatch.from_arrays([rows["toxic"], pa.array(mean), pa.array(highest)], ["toxic", "mean", "highest"])
+
+    scores = sample.select("toxic", "text").mapInArrow(features, "toxic int, mean double, highest double").toArrow()
+    return network, fit_weights(np.stack([scores["mean"].to_numpy(), scores["highest"].to_numpy()], axis=1), scores["toxic"].to_numpy())
+
+
+def spelled_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, tuple[Spellings, np.ndarray, np.ndarray]]]:
+    """The batch in blocks of bounded size, with the words of each."""
+    data, offsets = utf8(batch["text"])
+    for a, b in split_rows(offsets):
+        yield batch.slice(a, b - a), spell(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -231,18 +290,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     ``held_out`` is a condition on ``key``; labels of rows for which it holds are not learned from (by
     default, of every fifth row by checksum). Only the text enters a score. Null and empty texts get the
-    score of a text without any window. Labels other than 0 and 1, and null keys, teach nothing."""
+    score of a text without any window. Labels other than 0 and 1, and null keys, teach nothing; without
+    labels of both kinds every text scores 0."""
     apart = held_out if held_out is not None else F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
     network = docs.sparkSession.sparkContext.broadcast(train_on(docs, labels.filter(~apart), key, text, label))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, model = network.value
         for batch in batches:
-            data, offsets = utf8(batch["text"])
-            for a, b in split_rows(offsets):
-                block = spell(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                scores = sigmoid(text_features(net, *block) @ model[:2] + model[2])
-                yield pa.RecordBatch.from_arrays([batch["key"].slice(a, b - a), pa.array(scores)], ["key", "score"])
+            for rows, block in spelled_blocks(batch):
+                yield pa.RecordBatch.from_arrays([rows["key"], pa.array(sigmoid(text_features(net, *block) @ model[:2] + model[2]))], ["key", "score"])
 
     source = keyed_texts(docs, key, text)
     scored = source.mapInArrow(score, f"key {source.schema['key'].dataType.simpleString()}, score double").withColumnRenamed("key", key)
