@@ -7,6 +7,8 @@ import itertools
 import os
 import random
 import re
+import time
+from collections import Counter
 from re import _parser
 
 import numpy as np
@@ -220,6 +222,32 @@ def test_every_licence_match_holds_its_gate_word(spark):
         assert label in {f["label"] for f in found[i][2]}, name
 
 
+def test_long_dependency_lists_take_seconds(spark, tmp_path):
+    """100,000 licences in one text, read from a file; each line also holds a bare name inside the full one."""
+    entry = "package under the Apache License, Version 2.0 and MIT License\n"
+    spark.createDataFrame([(1, entry * 50_000), (2, entry)], "doc_id bigint, text string").write.parquet(str(tmp_path / "lists"))
+    begun = time.time()
+    found = rows(license_scan.license_summary(license_scan.scan_licenses(spark.read.parquet(str(tmp_path / "lists")))))
+    assert time.time() - begun < 60
+    assert found[1][1] == 50_000 * found[2][1] and found[1][4:] == found[2][4:] and found[1][5] == "apache,apache-2.0,mit"
+
+
+def contained(found):
+    """Findings (start, end, priority) inside another one that comes first and has at least the same priority."""
+    order = sorted(found, key=lambda f: (f[0], -f[1], -f[2]))
+    return [f for i, f in enumerate(order) if any(g[1] >= f[1] and g[2] >= f[2] for g in order[:i])]
+
+
+def test_findings_inside_others_are_dropped(spark):
+    draw = random.Random(6)
+    lists = [[(a := draw.randint(0, 20), a + draw.randint(1, 6), draw.randint(1, 3)) for _ in range(draw.randint(0, 40))] for _ in range(60)]
+    given = [(i, sorted((a, -b, -p, "x", False) for a, b, p in found)) for i, found in enumerate(lists)]
+    schema = "id int, found array<struct<start:int,minus_end:int,minus_priority:int,label:string,phrase:boolean>>"
+    got = rows(spark.createDataFrame(given, schema).select("id", license_scan.outermost(F.col("found"))))
+    for i, found in enumerate(lists):
+        assert sorted((d[0], -d[1], -d[2]) for d in got[i][0]) == sorted((Counter(found) - Counter(contained(found))).elements())
+
+
 def test_secrets_are_found_and_masked(spark):
     noise = "q7Zx9Kp2vL4mN8rT1wY6bH3j"
     lines = ['api_key: "abc123def"; AKIA' + "A1B2" * 4, noise, "d41d8cd98f00b204e9800998ecf8427e".upper(), "secret: token: abcdefgh", "plain words", None]

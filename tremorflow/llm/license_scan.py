@@ -8,6 +8,7 @@ also count as a bare "apache license". Everything runs as built-in column functi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -46,10 +47,32 @@ def places(joined: F.Column, rule: F.Column) -> F.Column:
         rule.phrase.alias("phrase")))
 
 
+def once(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)`` with the value worked out once, however often it is read for each element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def furthest_end(found: F.Column, priority: int) -> F.Column:
-    """For each finding, the furthest end of those before it that have at least this priority."""
+    """For each finding, the furthest end up to it of findings that have at least this priority.
+
+    Each step looks twice as far back as the one before, so the work grows with the findings, not their square."""
     ends = F.transform(found, lambda d: F.when(d.minus_priority <= -priority, -d.minus_end).otherwise(0))
-    return F.aggregate(ends, F.array(F.lit(0)), lambda seen, end: F.concat(seen, F.array(F.greatest(F.element_at(seen, -1), end))))
+
+    def look_back(steps: int) -> Callable[[F.Column], F.Column]:
+        return lambda seen: F.when(F.size(seen) > steps, F.transform(seen, lambda end, i: F.greatest(end, F.get(seen, i - steps)))).otherwise(seen)
+
+    for power in range(28):
+        ends = once(ends, look_back(1 << power))
+    return ends
+
+
+def outermost(found: F.Column) -> F.Column:
+    """Sorted findings without those that lie inside another one of the same or a higher priority."""
+    def outside(ends: F.Column, all_found: F.Column) -> F.Column:
+        before = lambda d, i: F.coalesce(F.get(F.element_at(ends, -d.minus_priority), i - 1), F.lit(0))
+        return F.filter(all_found, lambda d, i: before(d, i) < -d.minus_end)
+
+    return once(found, lambda f: once(F.array(*[furthest_end(f, p) for p in PRIORITIES]), lambda ends: outside(ends, f)))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: list[Signature] | None = None) -> DataFrame:
@@ -72,11 +95,9 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", rule
              .select("key", "n_words", "held", F.when(F.size("held") > 0, F.array_join("words", " ")).alias("joined"))
              .select("key", "n_words", found.alias("found"))
              .select("key", "n_words", F.filter("found", lambda d: d.phrase).alias("phrases"), F.filter("found", lambda d: ~d.phrase).alias("found")))
-    state = state.select("*", *[F.when(F.size("found") > 0, furthest_end(F.col("found"), p)).alias(f"end_{p}") for p in PRIORITIES])
-    inside = lambda d, i: F.element_at(F.array(*[F.get(f"end_{p}", i) for p in PRIORITIES]), -d.minus_priority) >= -d.minus_end
     result = lambda d: F.struct(d.start.alias("start"), (-d.minus_end).alias("end"), d.label.alias("label"), (-d.minus_priority).alias("priority"))
     return state.select(F.col("key").alias(key), "n_words", F.transform("phrases", result).alias("phrases"),
-                        F.transform(F.filter("found", lambda d, i: ~inside(d, i)), result).alias("findings"))
+                        F.transform(F.when(F.size("found") > 1, outermost(F.col("found"))).otherwise(F.col("found")), result).alias("findings"))
 
 
 def license_summary(scanned: DataFrame, key: str = "doc_id") -> DataFrame:
