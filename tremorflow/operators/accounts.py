@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorflow.functions.envelope import created_at_ts
+from tremorflow.operators.spelling import closest_names, plain_name
 
 ACCOUNT_COLUMNS = ("id", "username", "name", "created_at", "description", "location", "verified", "followers_count")
 
@@ -30,3 +31,22 @@ def refreshed(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     found = profiles.select(F.col("id").alias("_id"), F.struct(*ACCOUNT_COLUMNS).alias("_new"))
     joined = accounts.join(found, accounts["id"] == found["_id"], "full_outer")
     return joined.select(*[F.when(F.col("_id").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in ACCOUNT_COLUMNS])
+
+
+def missing_homes(accounts: DataFrame, homes: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """``account_id``, ``place_id`` and ``edits``: the place that comes closest to what an account gives as its
+    location, up to the first comma, for accounts without a home place that the gazetteer holds.
+
+    Of equally close names the place with most inhabitants is taken, then the one with the lowest id."""
+    settled = homes.join(gazetteer.select("place_id"), "place_id", "left_semi").select(F.col("account_id").alias("id"))
+    typed = accounts.join(settled, "id", "left_anti").select("id", plain_name(F.substring_index("location", ",", 1)).alias("text"))
+    names = gazetteer.select(plain_name(F.col("name")).alias("name"), "place_id", "population")
+    preferred = [F.coalesce("population", F.lit(-1 << 62)).alias("population"), (-F.col("place_id")).alias("low_id")]
+    found = closest_names(typed, names, preferred)
+    return typed.join(found, "text").select(F.col("id").alias("account_id"), "place_id", "edits")
+
+
+def with_homes(homes: DataFrame, found: DataFrame) -> DataFrame:
+    """The table of home places with ``found`` in it, one row per account; all other rows stay."""
+    new = found.select("account_id", "place_id")
+    return homes.select("account_id", "place_id").join(new, "account_id", "left_anti").unionByName(new)

@@ -121,6 +121,15 @@ def refresh_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return S.replace_table(AC.refreshed(spark.read.parquet(table), profiles), table)
 
 
+def settle_accounts(spark: SparkSession, accounts: DataFrame, gazetteer: DataFrame, homes_path: str, work: str) -> DataFrame:
+    """Find home places for accounts that have none and write them into the table at ``homes_path``; returns
+    the accounts settled, with the edits between location and name."""
+    homes = spark.read.parquet(homes_path)
+    found = S.stage(AC.missing_homes(accounts, homes, gazetteer), f"{work}/found-homes")
+    S.replace_table(AC.with_homes(homes, found), homes_path)
+    return found
+
+
 def recover_relay_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Posts that the feed holds in dict notation, appended to a copy of the raw store; returns the new rows."""
     use_utc(spark)
