@@ -149,3 +149,20 @@ def test_a_second_export_and_a_purge_take_the_place_of_the_first(spark, small):
     purged = {r["id"] for r in S.purge_missing(spark, path, "tweet_raw", work).collect()}
     left = {r["id"] for r in spark.read.parquet(path).collect()}
     assert purged and not purged & left and len(purged) + len(left) == before
+
+
+def test_damaged_archive_ids_are_found_once(spark):
+    work, when = work_path(spark, "test-ids"), "2024-05-01 10:00:00+00:00"
+    rows = [(0, None, "a", when), (1, "  ", "a", when), (2, "1.55E+18", "b", when), (3, "1.550000001E+18", "b", when), (4, "1550000000000000009", "a", when),
+            (5, "", "twice", when), (6, "", None, when), (7, "", "a", None), (8, "", "a", "2024-05-01 10:00:01+00:00"), (9, "1E+3", "small", when)]
+    path = S.copy_table(spark.createDataFrame(rows, "row_index bigint, tweet_id string, tweet_text string, created_at string"), f"{work}/archive")
+    at = AT.replace(hour=10)
+    posts = [("1550000000000000001", "a", at), ("1550000000000000001", "a", at.replace(microsecond=900_000)), ("1550000000990000000", "b", at), ("1570000000000000000", "b", at),
+             ("11", "twice", at), ("12", "twice", at), ("13", None, at), ("x14", "a", at), ("2000", "small", at), ("2001", "small", at)]
+    known = spark.createDataFrame(posts, "id string, text string, created timestamp")
+    found = {r[0]: tuple(r)[2:] for r in store.repair_archive(spark, path, known, work).collect()}
+    a, b = "1550000000000000001", "1550000000990000000"
+    assert found == {0: (1, a), 1: (1, a), 2: (1, b), 3: (1, b), 5: (2, None), 6: (0, None), 7: (0, None), 8: (0, None), 9: (1, "2000")}
+    after = {r[0]: tuple(r)[1:] for r in spark.read.parquet(path).collect()}
+    assert after == {r[0]: (found.get(r[0], (0, None))[1] or r[1], *r[2:]) for r in rows}
+    assert store.repair_archive(spark, path, known, work).filter("found_id is not null").count() == 0

@@ -12,6 +12,7 @@ from tremorflow.operators import accounts as AC
 from tremorflow.operators import enrich as EN
 from tremorflow.operators import feed as FD
 from tremorflow.operators import relay as RL
+from tremorflow.operators import repair as RP
 from tremorflow.operators import rules as R
 from tremorflow.operators import store as S
 from tremorflow.plans.enrich import archive_enriched
@@ -130,6 +131,29 @@ def settle_accounts(spark: SparkSession, accounts: DataFrame, gazetteer: DataFra
     return found
 
 
+def repair_archive_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the damaged ids in a copy of the archive their real ones back; returns what was found for each."""
+    use_utc(spark)
+    work = work_path(spark, "repair_archive_ids")
+    path = S.copy_table(read_table(spark, folder, "post_archive"), f"{work}/post_archive")
+    return repair_archive(spark, path, known_posts(spark, folder), work)
+
+
+def known_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """``id``, ``text`` and ``created`` of every post in the raw store and in the feed."""
+    fields = ["id", F.col("tweet_text").alias("text"), F.col("tweet_created_at").alias("created")]
+    flat = FD.flatten(FD.valid_envelopes(read_table(spark, folder, "feed_lines")))
+    return read_table(spark, folder, "raw_posts").select(*fields).unionByName(flat.select(*fields))
+
+
+def repair_archive(spark: SparkSession, path: str, known: DataFrame, work: str) -> DataFrame:
+    """Write the archive at ``path`` anew with the ids that can be found, and return what was found."""
+    archive = spark.read.parquet(path)
+    found = S.stage(RP.find_ids(archive, known), f"{work}/found-ids")
+    S.replace_table(RP.repaired(archive, found), path)
+    return found
+
+
 def recover_relay_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Posts that the feed holds in dict notation, appended to a copy of the raw store; returns the new rows."""
     use_utc(spark)
