@@ -296,13 +296,32 @@ def test_top_k_matches_brute_force_with_ties_and_unusable_vectors(spark):
     assert sorted(map(tuple, topk_search.top_k(df, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
 
 
-def test_token_totals_follow_signed_changes_and_repeated_commits(spark):
-    before = spark.createDataFrame([(1, "a", "en", "v1", 10), (2, "a", "en", "v1", 5), (3, None, "en", "v1", 7)], token_rollup.COUNTS)
-    after = spark.createDataFrame([(1, "a", "en", "v1", 12), (3, None, "en", "v1", 7), (4, "b", "de", "v1", 1)], token_rollup.COUNTS)
-    ledger = work_path(spark, "test-ledger")
-    for batch, old, new in (("1", before.limit(0), before), ("2", before, after), ("2", before, after), ("1", before.limit(0), before)):
-        token_rollup.commit(ledger, batch, token_rollup.count_changes(old, new))
-    assert {tuple(r) for r in token_rollup.totals(spark, ledger).collect()} == {("a", "en", "v1", 1, 12), (None, "en", "v1", 1, 7), ("b", "de", "v1", 1, 1)}
+def test_token_totals_follow_inserts_revisions_and_deletions(spark):
+    """Totals equal a full recount after every batch, also when batches are committed again."""
+    draw, ledger, held = random.Random(1), work_path(spark, "test-ledger"), {}
+    small_batches(spark)
+    encoding = tiktoken_encoding()
+    for batch in range(4):
+        new = {i: (draw.choice(["a b c", "", None, "longer text here", "é" * 9]), draw.choice(["x", None]), "en") for i in draw.sample(range(20), 9)}
+        gone = draw.sample(range(20), 4) if batch else []
+        gone = [i for i in gone if i not in new]
+        docs = spark.createDataFrame([(i, *row) for i, row in new.items()], "doc_id bigint, text string, source string, lang string")
+        counts = token_rollup.count_tokens(docs, folder("byte_bpe_50k.tiktoken"))
+        held = {i: row for i, row in (held | new).items() if i not in gone}
+        want = Counter()
+        for text, source, lang in held.values():
+            want[source, lang, "docs"] += 1
+            want[source, lang, "tokens"] += len(encoding.encode_ordinary(text or ""))
+        for again in (counts, counts.limit(1)):
+            token_rollup.commit(spark, ledger, str(batch), again, spark.createDataFrame([(i,) for i in gone], "key bigint"))
+            got = {(r["source"], r["lang"]): (r["docs"], r["tokens"]) for r in token_rollup.totals(spark, ledger).collect()}
+            assert got == {(s, g): (want[s, g, "docs"], want[s, g, "tokens"]) for s, g, _ in want}
+    token_rollup.commit(spark, f"{ledger}-empty", "1", counts.limit(0))
+    assert token_rollup.totals(spark, f"{ledger}-empty").count() == 0
+
+
+def tiktoken_encoding():
+    return secret_scan.load_encoding(open(folder("byte_bpe_50k.tiktoken"), "rb").read())
 
 
 def test_toxic_words_are_known_behind_prefixes_and_in_compounds():

@@ -62,7 +62,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals of all documents by source and language, from a ledger that they are committed to."""
     counts = token_rollup.count_tokens(corpus_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     ledger = work_path(spark, "token-ledger")
-    token_rollup.commit(ledger, "documents", token_rollup.count_changes(counts.limit(0), counts))
+    token_rollup.commit(spark, ledger, "documents", counts)
     return token_rollup.totals(spark, ledger)
 
 

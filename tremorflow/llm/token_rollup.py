@@ -1,13 +1,12 @@
 """Token totals by source, language and tokenizer version, kept up to date by signed changes.
 
-Totals are never recounted. Each batch of changes (texts that came, went or were counted anew) is summed
-to signed differences and committed to a ledger under its batch id; totals are the sum over the ledger.
-A batch that is committed again, after a crash or by two jobs at once, counts once.
+Totals are never recounted. A ledger keeps, under each batch's id, the signed changes in the texts' counts
+(+1 for each that came, -1 for each that went, both for a revised one) and their sums; totals are the sum of
+these sums. A batch that is committed again, after a crash or by two jobs at once, counts once.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -16,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorflow.llm.secret_scan import load_encoding
+from tremorflow.operators.store import path_exists
+from tremorflow.streaming.state import write_batch
 
 GROUP = ("source", "lang", "tokenizer")
 COUNTS = "key bigint, source string, lang string, tokenizer string, n_tokens bigint"
-LEDGER = "source string, lang string, tokenizer string, docs bigint, tokens bigint, batch string, attempt string"
+ROW = ("key", *GROUP, "n_tokens")
+CHANGES = f"{COUNTS}, sign bigint"
+SUMS = "source string, lang string, tokenizer string, docs bigint, tokens bigint"
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -40,30 +43,28 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     return docs.select(*[column.alias(name) for name, column in columns.items()]).mapInArrow(count, COUNTS)
 
 
-def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Signed rows (``sign`` and the columns of the counts) that turn one state of counts into another:
-    -1 for each row that went, +1 for each that came, and both for a revised count.
+def commit(spark: SparkSession, ledger: str, batch: str, counts: DataFrame, gone: DataFrame | None = None) -> None:
+    """Take new and revised ``counts`` (as :func:`count_tokens` gives them) and the texts whose ``key`` is in
+    ``gone`` into the ledger folder.
 
-    Equal rows cancel out, however often they are repeated."""
-    columns = ["key", *GROUP, "n_tokens"]
-    return (before.select(*columns, F.lit(-1).cast("long").alias("sign")).unionByName(after.select(*columns, F.lit(1).cast("long").alias("sign")))
-            .groupBy(*columns).agg(F.sum("sign").alias("sign")).filter("sign <> 0"))
-
-
-def commit(ledger: str, batch: str, changes: DataFrame) -> None:
-    """Add a batch of signed changes to the ledger folder.
-
-    The summed batch is one small file, so it appears whole or not at all. Each attempt writes a file of
-    its own and nothing is ever overwritten; readers take one attempt per batch."""
-    (changes.groupBy(*GROUP).agg(F.sum("sign").alias("docs"), F.sum(F.col("sign") * F.col("n_tokens")).alias("tokens"))
-     .withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)}).coalesce(1).write.mode("append").parquet(ledger))
+    What was counted for these keys before is looked up in the ledger, so a caller needs only the new state.
+    A batch appears whole or not at all, and its first commit stands: committing it again changes nothing,
+    whatever it holds then. Rows with a null key can only be added."""
+    changes = f"{ledger}/changes"
+    if not path_exists(spark, f"{changes}/batch_id={batch}"):
+        new = counts.select(*ROW, F.lit(1).cast("long").alias("sign"))
+        if path_exists(spark, changes):
+            keys = new.select("key") if gone is None else new.select("key").unionByName(gone.select(F.col("key").cast("long")))
+            stored = spark.read.schema(CHANGES).parquet(changes).join(keys.distinct(), "key", "left_semi")
+            new = new.unionByName(stored.select(*ROW, (-F.col("sign")).alias("sign")))
+        # Rows that stay as they were cancel out, however often they are repeated.
+        write_batch(new.groupBy(*ROW).agg(F.sum("sign").alias("sign")).filter("sign <> 0"), changes, batch)
+    written = spark.read.schema(CHANGES).parquet(f"{changes}/batch_id={batch}")
+    write_batch(written.groupBy(*GROUP).agg(F.sum("sign").alias("docs"), F.sum(F.col("sign") * F.col("n_tokens")).alias("tokens")), f"{ledger}/sums", batch)
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
-    """``docs`` and ``tokens`` per source, language and tokenizer; groups that emptied are left out.
-
-    A null source or language is a group of its own."""
-    rows = spark.read.schema(LEDGER).parquet(ledger)
-    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return (rows.join(chosen, ["batch", "attempt"], "left_semi").groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
+    """``docs`` and ``tokens`` per source, language and tokenizer, from the batches' sums alone; groups that
+    emptied are left out. A null source or language is a group of its own."""
+    return (spark.read.schema(SUMS).parquet(f"{ledger}/sums").groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
             .filter("docs <> 0 or tokens <> 0"))
