@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tremorflow.operators.store import path_exists
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int | str) -> None:
     """Write the rows of one micro-batch, unless an earlier run of the batch has written them.
 
     Rows are written beside the table and moved in when complete."""
