@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorflow.llm.blocks import span_hashes, split_rows, utf8, words_of
-from tremorflow.llm.tables import keyed_texts
+from tremorflow.llm.tables import keyed_texts, rows_that_stay
 from tremorflow.session import settle
 
 WINDOW_WORDS = 13
@@ -201,8 +201,9 @@ def contamination(hits: DataFrame, key: str = "doc_id", share: int = HIT_SHARE)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the texts that hold too much benchmark text; rows with a null key stay.
+    """``docs`` without the texts that hold too much benchmark text.
 
-    Rows that share a key count as one text, which goes if any of them holds too much."""
-    tainted = contamination(benchmark_hits(docs, benchmark, key, text), key).filter("contaminated").select(key)
-    return docs.join(tainted, key, "left_anti")
+    Rows that share a key count as one text, which goes if any of them holds too much. A row with a null
+    key is judged on its own."""
+    judge = lambda rows: contamination(benchmark_hits(rows, benchmark, "row"), "row").select("row", (~F.col("contaminated")).alias("stays"))
+    return rows_that_stay(docs, key, text, judge, F.bool_and)

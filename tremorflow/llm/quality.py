@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorflow.llm.blocks import span_hashes, split_rows, utf8, words_of
-from tremorflow.llm.tables import keyed_texts
+from tremorflow.llm.tables import keyed_texts, rows_that_stay
 
 # Texts that train the scorer: about this many, chosen by a hash of their keys.
 TRAIN_TEXTS = 6_000
@@ -177,8 +177,8 @@ def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", trai
 
 
 def keep_good(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the texts that score below 0.5; rows with a null key stay.
+    """``docs`` without the texts that score below 0.5.
 
-    Rows that share a key count as one text: they go only if none of them scores 0.5."""
-    poor = score_quality(docs, key, text).groupBy(key).agg(F.bool_or("keep").alias("keep")).filter("not keep").select(key)
-    return docs.join(poor, key, "left_anti")
+    Rows that share a key count as one text: they go only if none of them scores 0.5. A row with a null
+    key is judged on its own."""
+    return rows_that_stay(docs, key, text, lambda rows: score_quality(rows, "row").withColumnRenamed("keep", "stays"), F.bool_or)

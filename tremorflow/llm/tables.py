@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorflow.session import bounded_broadcast, settle
+
 # Rows and bytes per Arrow batch handed to Python, so that long texts do not fill a worker's memory.
 BATCH_ROWS = 2_000
 BATCH_BYTES = 32 << 20
@@ -26,3 +30,20 @@ def small_batches(spark: SparkSession) -> None:
 def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Only the key and the text, under fixed names, so that other columns can never clash."""
     return docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+
+
+def rows_that_stay(docs: DataFrame, key: str, text: str, judge: Callable[[DataFrame], DataFrame],
+                   together: Callable[[str], Column]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` lets stay. It gets the columns ``row`` and ``text`` and returns ``row``
+    and ``stays``; the whole row travels along, so that no text is shuffled or joined back.
+
+    Only where rows share a key is their verdict, made of theirs by the aggregate ``together``, looked up."""
+    places = {f"c{i}": F.col(f"`{name}`") for i, name in enumerate(docs.columns)}
+    own = F.col(f"row.c{docs.columns.index(key)}")
+    judged = judge(docs.select(F.struct(*[column.alias(place) for place, column in places.items()]).alias("row"), F.col(f"`{text}`").alias("text")))
+    shared = settle(docs.select(F.col(f"`{key}`").alias("key")).filter("key is not null").groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
+    if not shared.isEmpty():
+        shared = bounded_broadcast(judged.select(own.alias("key"), "stays").join(bounded_broadcast(shared), "key", "left_semi")
+                                   .groupBy("key").agg(together("stays").alias("all")))
+        judged = judged.join(shared, own == F.col("key"), "left").withColumn("stays", F.coalesce("all", "stays"))
+    return judged.filter("stays").select(*[F.col(f"row.{place}").alias(name) for place, name in zip(places, docs.columns)])
