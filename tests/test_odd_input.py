@@ -72,3 +72,14 @@ def test_every_field_of_the_feed_can_be_chosen(spark):
         assert "colour" in str(error)
     else:
         raise AssertionError("an unknown field must be refused")
+
+
+def test_only_whole_envelopes_are_valid(spark):
+    """Each of these made-up lines is judged by what it is as a whole."""
+    good = '{"data":{"id":"1","text":"x"}}'
+    lines = {good: None, f" {good} ": None, good + ',"x":5': "corrupt", f"{good},{good}": "corrupt", good + "x": "corrupt", f"{good} {good}": "corrupt", f"[{good}]": "corrupt",
+             "5": "corrupt", "null": "corrupt", '"x"': "corrupt", "{}": "no_data", '{"data":5}': "no_data", '{"data":[]}': "no_data", '{"data":{"id":""}}': "no_id",
+             '{"data":{"id":"1"},"includes":"none"}': None, '{"data":{"id":"1","public_metrics":7},"includes":{"users":[5,{"id":"u"}]}}': None, "{'data':{'id':'1'}}": "corrupt",
+             '{"data":{"id":"1"}': "corrupt", '{"data":{"id":NaN}}': "corrupt"}
+    found = {r["value"]: r["reason"] for r in FD.parse_lines(spark.createDataFrame([(v,) for v in lines], "value string")).collect()}
+    assert found == lines

@@ -4,43 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tremorflow.schemas import ALWAYS, CORRUPT, ENVELOPE, FLAT_POST, PLACE_FIELDS, POST_FIELDS, USER_FIELDS
+from tremorflow.schemas import ALWAYS, ENVELOPE, FLAT_POST, PLACE_FIELDS, POST_FIELDS, USER_FIELDS
 
 # Strict JSON: single-quoted dict notation and NaN are not JSON.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE",
-               "columnNameOfCorruptRecord": CORRUPT}
-_SYNTAX_ONLY = StructType([StructField(CORRUPT, StringType())])
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+MARKED_ENVELOPE = StructType([StructField("envs", ArrayType(ENVELOPE)), StructField("end", IntegerType())])
+
 
 def is_strict_json(value: Column) -> Column:
     """Whether a text is one JSON value and nothing else. The parser stops behind the first value, so
     the text is put before a marker that is only read if nothing else follows the value."""
     marked = F.concat(F.lit('{"value":'), value, F.lit(',"end":1}'))
-    return F.coalesce(F.from_json(marked, "end int", {k: v for k, v in STRICT_JSON.items() if k.startswith("allow")})["end"] == 1, F.lit(False))
+    return F.coalesce(F.from_json(marked, "end int", STRICT_JSON)["end"] == 1, F.lit(False))
 
 
 REJECT_REASONS = ("corrupt", "no_data", "no_id")
 
 
 def parse_envelope(value: Column) -> Column:
-    """The envelope struct of a line; unknown keys are ignored and missing ones are NULL."""
-    return F.from_json(value, ENVELOPE, STRICT_JSON)
+    """A line read once: ``envs``, a list of its envelope, and ``end``, which is read only if the line is JSON
+    and nothing else. Text behind the envelope breaks the list or makes it longer. Unknown keys are ignored
+    and missing ones are NULL."""
+    return F.from_json(F.concat(F.lit('{"envs":['), value, F.lit('],"end":1}')), MARKED_ENVELOPE, STRICT_JSON)
 
 
-def reject_reason(value: Column, env: Column) -> Column:
-    """Why a non-blank line cannot become a post, or NULL when it can.
+def reject_reason(parsed: Column) -> Column:
+    """Why a non-blank line, as :func:`parse_envelope` gives it, cannot become a post, or NULL when it can.
 
     'corrupt': not a JSON object (dict notation with single quotes or None included), or text behind it;
-    'no_data': an object without an object-valued ``data``; 'no_id': ``data.id`` missing, null or empty.
-    The syntax-only parse runs just for lines the full parse flagged.
-    """
-    syntax_bad = F.from_json(value, _SYNTAX_ONLY, STRICT_JSON)[CORRUPT].isNotNull()
-    corrupt = env.isNull() | (env[CORRUPT].isNotNull() & syntax_bad) | ~is_strict_json(value)
-    data = env["data"]
-    return (F.when(corrupt, F.lit("corrupt"))
-            .when(data.isNull(), F.lit("no_data"))
-            .when(F.coalesce(data["id"], F.lit("")) == "", F.lit("no_id")))
+    'no_data': an object without an object-valued ``data``; 'no_id': ``data.id`` missing, null or empty."""
+    env, whole = F.get(parsed["envs"], 0), F.coalesce((parsed["end"] == 1) & (F.size(parsed["envs"]) == 1), F.lit(False))
+    return (F.when(~whole | env.isNull(), F.lit("corrupt"))
+            .when(env["data"].isNull(), F.lit("no_data"))
+            .when(F.coalesce(env["data"]["id"], F.lit("")) == "", F.lit("no_id")))
 
 
 def created_at_ts(created_at: Column) -> Column:
@@ -125,7 +123,7 @@ FLAGS = ("possibly_sensitive", "protected", "verified")
 def full_record(value: Column) -> Column:
     """All fields of a post, its first user and its first place as one struct: ``id``, ``text``,
     ``author_id`` and ``post_``, ``user_`` and ``place_`` fields. What is missing is NULL in its own field only."""
-    line = F.from_json(value, FULL_LINE, {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"})
+    line = F.from_json(value, FULL_LINE, STRICT_JSON)
 
     def field(source: Column, prefix: str, name: str) -> Column:
         found = source[name]

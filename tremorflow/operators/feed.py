@@ -25,13 +25,15 @@ def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     others = [c for c in lines.columns if c != "value"]
     source = lines if keep_blank else drop_blank_lines(lines)
     parsed = source.select(
-        *others, "value", F.explode(F.array(E.parse_envelope(F.col("value")))).alias("env"))
+        *others, "value", F.explode(F.array(E.parse_envelope(F.col("value")))).alias("parsed"))
     blank = F.col("value") == ""
-    reason = F.when(~blank, E.reject_reason(F.col("value"), F.col("env")))
+    reason = F.when(~blank, E.reject_reason(F.col("parsed")))
     return (parsed
+            .withColumn("env", F.get("parsed.envs", 0))
             .withColumn("reason", reason)
             .withColumn("valid", F.col("reason").isNull() & ~blank)
-            .withColumn("post_id", F.when(~blank, F.col("env.data.id"))))
+            .withColumn("post_id", F.when(~blank, F.col("env.data.id")))
+            .drop("parsed"))
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:

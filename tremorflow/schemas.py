@@ -55,8 +55,6 @@ POST = StructType(_s("id", "text", "author_id", "created_at", "lang", "conversat
     ]))),
 ] + _s("attachments", "entities", "organic_metrics", "promoted_metrics", "withheld"))
 
-CORRUPT = "_corrupt_record"
-
 # One feed line: the post, the users and places the feed includes with it.
 ENVELOPE = StructType([
     StructField("data", POST),
@@ -64,7 +62,6 @@ ENVELOPE = StructType([
         StructField("users", ArrayType(USER)),
         StructField("places", ArrayType(PLACE)),
     ])),
-    StructField(CORRUPT, StringType()),
 ])
 
 # The eleven fields of a flat post, in the raw store's order.
