@@ -27,7 +27,7 @@ LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2_000
 NO_LANGUAGE = "und"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 # Bits of the table of frequent pairs, as a power of two: 16 MB.
 TABLE_BITS = 27
 # Rounds of joining neighbouring paths; each leaves about two thirds of a long run's paths.
@@ -169,12 +169,12 @@ def compact_paths(edges: DataFrame, longest: int, rounds: int = COMPACTIONS) ->
     return paths
 
 
-def phrase_counts(paths: DataFrame, ends: DataFrame, longest: int, least: int) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and ``f`` of every phrase of up to ``longest`` words that occurs
-    ``least`` times or more, and of every single word."""
+def phrase_counts(paths: DataFrame, single: DataFrame, ends: DataFrame, longest: int, least: int) -> DataFrame:
+    """``lang``, ``phrase``, ``words`` and ``f`` of every phrase of up to ``longest`` words that occurs ``least``
+    times or more, and of every single word, from compacted paths, ``single`` edges and piece ends."""
     words = F.split("path", " ")
     steps = F.sequence(F.lit(1), F.size(words) - longest + 1)
-    level = paths.select("lang", F.explode(F.transform(steps, lambda i: F.array_join(F.slice(words, i, longest), " "))).alias("phrase"), F.col("n").alias("f"))
+    level = paths.select("lang", F.explode(F.transform(steps, lambda i: F.array_join(F.slice(words, i, longest), " "))).alias("phrase"), F.col("n").alias("f")).unionByName(single)
     levels = [level]
     for size in range(longest - 1, 0, -1):
         flow = level.select("lang", starting("phrase", size).alias("phrase"), "f")
@@ -203,10 +203,10 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     table = frequent_pair_table(texts, least, TABLE_BITS)
     graph = settle(edges_and_ends(texts, table, TABLE_BITS, longest), "phrase-graph")
     edges = graph.filter(F.col("words") == longest)
-    # Runs of rare edges are never reported, so they are left as they are.
-    rare = edges.filter(F.col("n") < least).select("lang", F.col("phrase").alias("path"), "n")
-    paths = compact_paths(edges.filter(F.col("n") >= least), longest).unionByName(rare)
-    counts = phrase_counts(paths, graph.filter(F.col("words") < longest), longest, least)
+    # Runs of rare edges are never reported, so these stay single.
+    rare = edges.filter(F.col("n") < least).select("lang", "phrase", F.col("n").alias("f"))
+    paths = compact_paths(edges.filter(F.col("n") >= least), longest)
+    counts = phrase_counts(paths, rare, graph.filter(F.col("words") < longest), longest, least)
     totals = counts.filter("words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = settle(counts.filter(F.col("f") >= least), "frequent-phrases")
     phrases = frequent.filter("words > 1")
