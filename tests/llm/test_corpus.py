@@ -117,7 +117,7 @@ def test_full_table_entries_are_split_without_losing_links(spark):
     assert all((a, b) in met for a in range(64) for b in range(64) if (a ^ b).bit_count() <= 4)
 
 
-def test_repeated_passages_match_brute_force(texts, docs):
+def assert_repeats_removed(texts, docs):
     first = {}
     for key, text in texts:
         body = (text or "").encode()
@@ -133,6 +133,32 @@ def test_repeated_passages_match_brute_force(texts, docs):
         assert sum(r["end"] - r["start"] for r in removed) == gone.sum()
 
 
+def test_repeated_passages_match_brute_force(texts, docs):
+    assert_repeats_removed(texts, docs)
+
+
+def test_phrases_in_ever_new_surroundings_crowd_no_group(spark):
+    small_batches(spark)
+    draw = random.Random(5)
+    noise = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    phrase = "share this page with all of your friends"
+    texts = [(i, noise(30) + phrase + noise(30)) for i in range(900)]
+    # Some surroundings do repeat, near and far, also in the few texts of a block that the phrase doesn't crowd.
+    for i in range(0, 900, 7):
+        texts[i] = (i, noise(9) + texts[i // 2][1][12:-12] + noise(9))
+    parts = [spark.createDataFrame(part, "doc_id bigint, text string").coalesce(1) for part in (texts[:500], texts[500:520], texts[520:])]
+    assert_repeats_removed(texts, parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+    body = np.frombuffer("".join(t for _, t in texts).encode(), np.uint8)
+    cuts = np.cumsum([0] + [len(t) for _, t in texts])
+    digit, starts, count, text = repeated_text.suffix_runs(body, cuts)
+    keys = np.arange(900)[text]
+    records = repeated_text.make_records(body, keys, keys * 0, starts, count, starts - cuts[text], 50, digit)
+    assert np.unique(records["digit"], return_counts=True)[1].max() > repeated_text.CROWD
+    sent = [repeated_text.unpack(m) for _, opened, m in repeated_text.messages(records, 8) if opened is None]
+    assert max(np.unique(np.concatenate(sent)["digit"], return_counts=True)[1]) <= repeated_text.CROWD
+
+
 def test_rows_that_share_a_key_lose_only_their_own_repeats(spark):
     small_batches(spark)
     draw = random.Random(8)

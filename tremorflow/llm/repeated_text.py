@@ -9,7 +9,9 @@ as soon as its fate is known:
 2. The second digit is the whole text of the run. Runs that are equal throughout settle all of their
    suffixes at once: each repeats the run in the text with the smallest key.
 3. Only runs that share the first digit but differ somewhere are taken apart. Their suffixes are
-   ordered one by one through all ``LENGTH`` bytes.
+   ordered one by one through all ``LENGTH`` bytes. A digit that crowds a block of texts (a common phrase
+   in ever new surroundings) is taken apart right there, so that its runs never gather in one group; a
+   mark tells the digit's group to take apart the runs that other blocks sent.
 
 Equal groups are found by 64-bit hashes of the strings. Every pass first drops what a block of texts
 can settle by itself, so a passage that a third of all texts hold sends one record per block.
@@ -32,12 +34,14 @@ LENGTH = 50
 DIGIT_BYTES = 24
 # Text whose runs one sorting group holds on average.
 GROUP_BYTES = 16 << 20
+# Where a block has more different runs with one first digit, they skip the second digit.
+CROWD = 64
 # A block's byte positions fill the low bits of its suffixes' first digits.
 PLACE_BITS = np.uint64(26)
 LONGEST = 1 << 26
 
 RECORD = np.dtype([("content", "<u8"), ("digit", "<u4"), ("key", "<i8"), ("row", "<i8"), ("start", "<i4"), ("count", "<i4")])
-MESSAGE = "group bigint, settled boolean, records binary"
+MESSAGE = "group bigint, open boolean, records binary"
 RUN = "key bigint, row bigint, start int, count int, open boolean"
 
 
@@ -93,19 +97,36 @@ def settle_copies(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return records, records["key"] > lowest
 
 
-def messages(records: np.ndarray, groups: int) -> Iterator[tuple[int, bool, bytes]]:
-    """A block's records by sorting group; those that the block can settle are marked as such."""
+def by_digit(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Records in order of their first digit; for each digit where it starts, how many records it has and
+    whether they must be taken apart: they are of several texts, or one is a mark (a count of 0)."""
+    records = records[np.argsort(records["digit"], kind="stable")]
+    first = np.flatnonzero(np.concatenate([[True], records["digit"][1:] != records["digit"][:-1]]))
+    differ = np.minimum.reduceat(records["key"], first) != np.maximum.reduceat(records["key"], first)
+    return records, first, np.diff(np.append(first, len(records))), differ | (np.minimum.reduceat(records["count"], first) == 0)
+
+
+def messages(records: np.ndarray, groups: int, crowd: int = CROWD) -> Iterator[tuple[int, bool | None, bytes]]:
+    """A block's records by sorting group, and whether they are open: None until the group tells. What the
+    block can tell by itself goes to any group, chosen by a key, as blocks share texts but not keys."""
     records, copies = settle_copies(records)
+    anywhere = int((records["key"][:1].astype(np.uint64) * MIX >> np.uint64(32))[0] % np.uint64(groups))
     if copies.any():
-        yield int(records["content"][0] % np.uint64(groups)), True, records[copies].tobytes()
-    records = records[~copies]
+        yield anywhere, False, records[copies].tobytes()
+    records, first, sizes, differ = by_digit(records[~copies])
+    full = differ & (sizes > crowd)
+    if full.any():
+        crowded, marks = np.repeat(full, sizes), records[first[full]]
+        yield anywhere, True, records[crowded].tobytes()
+        marks["content"], marks["key"], marks["count"] = marks["digit"], 0, 0
+        records = np.concatenate([records[~crowded], marks])
     group = records["digit"] % np.uint32(groups)
     order = np.argsort(group, kind="stable")
     records, group = records[order], group[order]
     cuts = np.flatnonzero(np.diff(group)) + 1
-    for part, number in zip(np.split(records, cuts), group[np.concatenate([[0], cuts])] if len(group) else []):
+    for part, number in zip(np.split(records, cuts), group[np.concatenate([[0], cuts])]):
         # Column by column, like values compress together.
-        yield int(number), False, b"".join(np.ascontiguousarray(part[name]).tobytes() for name in RECORD.names)
+        yield int(number), None, b"".join(np.ascontiguousarray(part[name]).tobytes() for name in RECORD.names)
 
 
 def unpack(columns: bytes) -> np.ndarray:
@@ -116,10 +137,10 @@ def unpack(columns: bytes) -> np.ndarray:
     return records
 
 
-def message_batch(found: Iterable[tuple[int, bool, bytes]]) -> pa.RecordBatch:
-    group, settled, records = zip(*found) if (found := list(found)) else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(group, pa.int64()), pa.array(settled, pa.bool_()), pa.array(records, pa.binary())],
-                                      ["group", "settled", "records"])
+def message_batch(found: Iterable[tuple[int, bool | None, bytes]]) -> pa.RecordBatch:
+    group, opened, records = zip(*found) if (found := list(found)) else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(group, pa.int64()), pa.array(opened, pa.bool_()), pa.array(records, pa.binary())],
+                                      ["group", "open", "records"])
 
 
 def make_records(body: np.ndarray, key: np.ndarray, row: np.ndarray, starts: np.ndarray, count: np.ndarray, local: np.ndarray, length: int,
@@ -165,7 +186,7 @@ def single_suffixes(opened: DataFrame, groups: int, length: int) -> DataFrame:
                 t = np.repeat(t, c)
                 low, high = offsets[t[0]], offsets[t[-1] + 1]
                 records = make_records(data[low:high], key[t], row[t], local + offsets[t] - low, np.ones(len(t), np.int64), local, length, None)
-                yield message_batch(messages(records, groups))
+                yield message_batch(messages(records, groups, len(records)))
 
     return opened.mapInArrow(cut, MESSAGE)
 
@@ -176,9 +197,9 @@ def sort_groups(sent: DataFrame) -> DataFrame:
     def order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, []
         for batch in batches:
-            for number, settled, packed in zip(*(batch[name].to_pylist() for name in ("group", "settled", "records"))):
-                if settled:
-                    yield run_batch(np.frombuffer(packed, RECORD), False)
+            for number, opened, packed in zip(*(batch[name].to_pylist() for name in ("group", "open", "records"))):
+                if opened is not None:
+                    yield run_batch(np.frombuffer(packed, RECORD), opened)
                     continue
                 if number != group and held:
                     yield from sort_group(held)
@@ -194,12 +215,8 @@ def sort_groups(sent: DataFrame) -> DataFrame:
 def sort_group(packed: list[bytes]) -> Iterator[pa.RecordBatch]:
     records, copies = settle_copies(np.concatenate([unpack(p) for p in packed]))
     yield run_batch(records[copies], False)
-    rest = records[~copies]
-    rest = rest[np.argsort(rest["digit"], kind="stable")]
-    first = np.flatnonzero(np.concatenate([[True], rest["digit"][1:] != rest["digit"][:-1]]))
-    sizes = np.diff(np.append(first, len(rest)))
-    differ = np.minimum.reduceat(rest["key"], first) != np.maximum.reduceat(rest["key"], first)
-    yield run_batch(rest[np.repeat(differ, sizes)], True)
+    rest, _, sizes, differ = by_digit(records[~copies])
+    yield run_batch(rest[np.repeat(differ, sizes) & (rest["count"] > 0)], True)
 
 
 def run_batch(records: np.ndarray, opened: bool) -> pa.RecordBatch:
