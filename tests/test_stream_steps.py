@@ -5,9 +5,12 @@ import json
 
 from pyspark.sql import functions as F
 
+from tremorflow.operators import feed as FD
 from tremorflow.operators import rules as R
 from tremorflow.session import work_path
+from tremorflow.sources.lines import read_feed_stream
 from tremorflow.streaming import jobs as J
+from tremorflow.streaming.state import first_arrivals, mark_unseen, use_rocksdb_state
 
 
 def _line(pid, text, created="2023-01-17T04:49:57.000Z"):
@@ -72,6 +75,26 @@ def test_first_arrival_judges_earliest_line(spark):
     assert [(r["value"], r["reason"]) for r in quarantined] == [("{bad", "corrupt")]
 
 
+def test_seen_posts_are_kept_as_bare_ids(spark):
+    """The state has one key per post and no Python function per post; each post comes once, on its earliest line."""
+    work = work_path(spark, "test-seen-posts")
+    use_rocksdb_state(spark)
+    found = []
+
+    def run(*rows):
+        _batch(spark, rows).write.mode("append").parquet(f"{work}/landing")
+        valid = FD.valid_envelopes(read_feed_stream(spark, f"{work}/landing"))
+        query = (mark_unseen(valid).writeStream.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
+                 .foreachBatch(lambda batch, _: found.append(sorted((r["post_id"], r["value"]) for r in first_arrivals(batch).collect()))).start())
+        query.awaitTermination()
+        return [(state["operatorName"], state["numRowsTotal"]) for state in query.recentProgress[0]["stateOperators"]]
+
+    assert run(("2023-01-17 05:00:02", _line("1", "later")), ("2023-01-17 05:00:01", _line("1", "b")),
+               ("2023-01-17 05:00:01", _line("1", "a")), ("2023-01-17 05:00:03", _line("2", "c"))) == [("dedupe", 2)]
+    assert run(("2023-01-17 05:00:00", _line("1", "again")), ("2023-01-17 06:00:00", _line("3", "d"))) == [("dedupe", 3)]
+    assert found == [[("1", _line("1", "a")), ("2", _line("2", "c"))], [("3", _line("3", "d"))]]
+
+
 def test_file_stream_restart(spark, tmp_path):
     work = work_path(spark, "test-file-stream")
     src = f"{work}/landing"

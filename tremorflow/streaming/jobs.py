@@ -18,7 +18,7 @@ from tremorflow.operators import feed as FD
 from tremorflow.operators import rules as R
 from tremorflow.operators import store as S
 from tremorflow.sources.lines import read_feed_stream, read_line_stream
-from tremorflow.streaming.state import first_arrival_stream, latest_per_key, use_rocksdb_state, write_batch
+from tremorflow.streaming.state import first_arrivals, latest_per_key, mark_unseen, use_rocksdb_state, write_batch
 
 
 def _run(stream: DataFrame, checkpoint: str, *, batch_fn=None, mode: str = "append", trigger: dict | None = None) -> None:
@@ -39,10 +39,11 @@ def _quarantine_stream(spark: SparkSession, source: str, work: str, checkpoint:
     query.awaitTermination()
 
 
-def _first_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int) -> DataFrame:
-    """Each post id's first valid line, as a stream (state keyed by post id)."""
+def _run_on_first_arrivals(spark: SparkSession, source: str, checkpoint: str, step, max_files_per_trigger: int | None) -> None:
+    """Run ``step`` on every micro-batch of first valid lines: each post id comes once over the whole stream."""
+    use_rocksdb_state(spark)
     valid = FD.valid_envelopes(read_feed_stream(spark, source, max_files_per_trigger))
-    return first_arrival_stream(valid.select("post_id", "received_at", "value"))
+    _run(mark_unseen(valid), checkpoint, batch_fn=lambda batch, batch_id: step(first_arrivals(batch), batch_id))
 
 
 def _reparsed(firsts: DataFrame) -> DataFrame:
@@ -64,14 +65,13 @@ def collect_stream(spark: SparkSession, source: str, rules: DataFrame, store_pat
                    checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """The live collector: quarantine bad lines, keep rule-matching posts judged on each id's first
     arrival, flatten them to documents and append ids the raw store lacks."""
-    use_rocksdb_state(spark)
     rows = R.collect_rule_set(rules)
     _quarantine_stream(spark, source, work, checkpoint, max_files_per_trigger)
 
     def batch_fn(firsts: DataFrame, batch_id: int) -> None:
         collect_step(spark, firsts, batch_id, rules, rows, store_path, work)
 
-    _run(_first_arrivals(spark, source, max_files_per_trigger), f"{checkpoint}/collect", batch_fn=batch_fn)
+    _run_on_first_arrivals(spark, source, f"{checkpoint}/collect", batch_fn, max_files_per_trigger)
 
 
 def ingest_step(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str, work: str) -> None:
@@ -96,7 +96,6 @@ def enrich_stream(spark: SparkSession, source: str, rules: DataFrame, lexicon: D
                   max_files_per_trigger: int | None = None, seed: int = EN.LABEL_SEED) -> None:
     """Enrich rule-matched posts as they stream in; write rejects aside and insert new ids into the
     processed table, first write winning."""
-    use_rocksdb_state(spark)
     rows = R.collect_rule_set(rules)
 
     def batch_fn(firsts: DataFrame, batch_id: int) -> None:
@@ -111,7 +110,7 @@ def enrich_stream(spark: SparkSession, source: str, rules: DataFrame, lexicon: D
         good = EN.to_processed(enriched.filter(F.col("reject_reason").isNull()), keep=("received_at",))
         S.insert_processed(spark, table_path, good, f"{work}/inserted/batch_id={batch_id}", order="received_at")
 
-    _run(_first_arrivals(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
+    _run_on_first_arrivals(spark, source, checkpoint, batch_fn, max_files_per_trigger)
 
 
 def _changelog_sink(table: str):
@@ -126,12 +125,11 @@ def _count_first_arrivals(spark: SparkSession, source: str, work: str, checkpoin
 
     As no post comes twice, the counts of the micro-batches add up; each is written under its batch id.
     No watermark is involved, so a wrong date in one post cannot shut out the posts after it."""
-    use_rocksdb_state(spark)
 
     def batch_fn(firsts: DataFrame, batch_id: int) -> None:
         write_batch(count(_reparsed(firsts)), f"{work}/counts", batch_id)
 
-    _run(_first_arrivals(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
+    _run_on_first_arrivals(spark, source, checkpoint, batch_fn, max_files_per_trigger)
     return spark.read.parquet(f"{work}/counts").groupBy(*keys).agg(F.sum("posts").alias("posts"))
 
 
@@ -282,7 +280,6 @@ def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon:
     :func:`merge_sessions`), so a late report that bridges two sessions merges them, and a batch
     costs in proportion to the sessions near its reports. The live sessions of the changelog are
     the result."""
-    use_rocksdb_state(spark)
     rows = R.collect_rule_set(rules)
     gap_us = gap_minutes * 60 * 1_000_000
 
@@ -297,7 +294,7 @@ def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon:
         staged = S.stage(reports, f"{work}/reports/batch_id={batch_id}")
         merge_sessions(spark, f"{work}/sessions", staged, batch_id, gap_us)
 
-    _run(_first_arrivals(spark, source, max_files_per_trigger), checkpoint, batch_fn=batch_fn)
+    _run_on_first_arrivals(spark, source, checkpoint, batch_fn, max_files_per_trigger)
     return _live_sessions(spark.read.parquet(f"{work}/sessions")).select(
         F.col("place_id").cast("bigint"), "session_start", "session_end", "reports", "max_magnitude")
 

@@ -1,4 +1,4 @@
-"""Streaming state helpers: batch-id keyed tables and the first-arrival operator.
+"""Streaming state helpers: batch-id keyed tables and the first arrivals of posts.
 
 A micro-batch may be replayed after a failure. Every table written from ``foreachBatch`` is kept
 as one folder per batch id, which appears whole or not at all and stays as it is on replay, so a
@@ -45,32 +45,21 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-FIRST_ARRIVAL_SCHEMA = "post_id string, received_us long, value string"
+def mark_unseen(valid: DataFrame) -> DataFrame:
+    """A stream of valid lines (post_id, received_at, value) in which each post id that no earlier micro-batch
+    held has one more row, without a line. :func:`first_arrivals` reads its micro-batches.
 
+    The state holds the seen ids alone, no lines, and is kept without Python, so each micro-batch costs in
+    proportion to its own size."""
+    lines = valid.select("post_id", "received_at", "value")
+    unseen = valid.select("post_id").dropDuplicates(["post_id"]).select(
+        "post_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("string").alias("value"))
+    return lines.unionByName(unseen)
 
-def first_arrival_stream(valid: DataFrame) -> DataFrame:
-    """A stream of each post id's first line, from a stream of valid lines (post_id, received_at,
-    value). Seen ids are kept in Structured Streaming state keyed by post id, so each micro-batch
-    costs in proportion to its own size; the earliest line of a new id within its batch wins.
-    Output: post_id, received_at, value."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    # Defined here so that it travels to the Python workers by value.
-    def first_arrival(key, frames, state):
-        """Emit the id's earliest line (by arrival, then text) the first time the id is seen; the
-        state is one flag per id."""
-        import pandas as pd
-
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        state.update((True,))
-        yield rows.sort_values(["received_us", "value"], kind="mergesort").head(1)
-
-    lines = valid.select("post_id", F.unix_micros("received_at").alias("received_us"), "value")
-    firsts = lines.groupBy("post_id").applyInPandasWithState(
-        first_arrival, outputStructType=FIRST_ARRIVAL_SCHEMA, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return firsts.select("post_id", F.timestamp_micros("received_us").alias("received_at"), "value")
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """The earliest line (ties: smaller value) of each post id that is new in a micro-batch of :func:`mark_unseen`."""
+    line = F.struct(F.col("received_at").isNull().alias("undated"), "received_at", "value")
+    return (batch.groupBy("post_id").agg(F.min(F.when(F.col("value").isNotNull(), line)).alias("first"),
+                                         F.bool_or(F.col("value").isNull()).alias("unseen"))
+            .filter("unseen").select("post_id", "first.received_at", "first.value"))
