@@ -48,6 +48,11 @@ def test_full_record_keeps_every_field(spark):
     assert empty["id"] == "2" and set(empty) == {"2", None}
 
 
+def test_full_record_parses_a_line_once(spark):
+    """Not once for every field, which took most of the collector's time."""
+    assert str(full_record(F.col("value"))).count("from_json(value,") == 1
+
+
 def test_full_records_do_not_depend_on_landing_order(spark):
     work = work_path(spark, "test-full")
     feed, table, checkpoint = f"{work}/feed", f"{work}/table", f"{work}/checkpoint"
