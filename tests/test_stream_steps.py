@@ -133,3 +133,24 @@ def test_session_merge_with_bridging_late_report(spark):
     assert before == 2
     assert live == [(1, "2024-01-01 00:00:00", "2024-01-01 01:10:00", 4, Decimal("3.5")),
                     (2, "2024-01-01 00:00:00", "2024-01-01 00:00:00", 1, None)]
+
+
+def _feed_of_a_burst(spark, name):
+    """Six posts of one account within ten minutes, one delivered twice and one off topic, as a landed feed."""
+    work = work_path(spark, name)
+    posts = [(f"2023-01-17 05:0{i}:00", _line(str(i), "quiet" if i == 5 else "earthquake", created=f"2023-01-17T05:0{i}:00.000Z")) for i in range(6)]
+    _batch(spark, [*posts, ("2023-01-17 05:09:00", _line("1", "earthquake again"))]).write.parquet(f"{work}/feed")
+    return f"{work}/feed", work, f"{work}/checkpoint"
+
+
+def _parse_no_line_again(monkeypatch):
+    def again(firsts):
+        raise AssertionError("the line was parsed in the stream already")
+
+    monkeypatch.setattr(J, "_reparsed", again)
+
+
+def test_author_alerts_parse_no_line_again(spark, monkeypatch):
+    _parse_no_line_again(monkeypatch)
+    found = J.author_rate_alerts(spark, *_feed_of_a_burst(spark, "test-authors")).collect()
+    assert [(r["author_id"], str(r["window_start"]), r["posts"]) for r in found] == [("1", "2023-01-17 05:00:00", 6)]

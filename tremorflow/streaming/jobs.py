@@ -9,7 +9,7 @@ replayed batch never duplicates rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorflow.functions import envelope as E
@@ -39,11 +39,42 @@ def _quarantine_stream(spark: SparkSession, source: str, work: str, checkpoint:
     query.awaitTermination()
 
 
-def _run_on_first_arrivals(spark: SparkSession, source: str, checkpoint: str, step, max_files_per_trigger: int | None) -> None:
-    """Run ``step`` on every micro-batch of first valid lines: each post id comes once over the whole stream."""
+def _run_on_first_arrivals(spark: SparkSession, source: str, checkpoint: str, step, max_files_per_trigger: int | None,
+                           facts: tuple = (), rule_rows: list | None = None) -> None:
+    """Run ``step`` on every micro-batch of first valid lines: each post id comes once over the whole stream.
+
+    ``facts`` are columns over the parsed line (``env``, and ``rule_ids`` if ``rule_rows`` are given) that come
+    with it, so that a step need not parse the line again."""
     use_rocksdb_state(spark)
     valid = FD.valid_envelopes(read_feed_stream(spark, source, max_files_per_trigger))
-    _run(mark_unseen(valid), checkpoint, batch_fn=lambda batch, batch_id: step(first_arrivals(batch), batch_id))
+    judged = valid if rule_rows is None else R.with_rule_ids(valid, rule_rows)
+    lines = judged.select("post_id", "received_at", "value", *facts)
+    _run(mark_unseen(valid, lines), checkpoint, batch_fn=lambda batch, batch_id: step(first_arrivals(batch), batch_id))
+
+
+def _run_on_kept_posts(spark: SparkSession, source: str, rules: DataFrame, checkpoint: str, step,
+                       max_files_per_trigger: int | None, *facts: Column) -> None:
+    """Run ``step`` on every micro-batch of the posts that some rule keeps, judged on their first lines: post_id,
+    received_at, ``rule_ids`` and ``facts``. Large rule sets are joined to the micro-batch."""
+    rows = R.collect_rule_set(rules)
+    facts = ("rule_ids", *facts)
+
+    def batch_fn(firsts: DataFrame, batch_id: int) -> None:
+        if rows is None:
+            kept = R.match_rules_join(_reparsed(firsts), rules).select("post_id", "received_at", *facts)
+        else:
+            kept = firsts.filter(F.size("rule_ids") > 0).drop("value")
+        step(kept, batch_id)
+
+    _run_on_first_arrivals(spark, source, checkpoint, batch_fn, max_files_per_trigger, () if rows is None else facts, rows)
+
+
+def _text() -> Column:
+    return F.col("env.data.text").alias("text")
+
+
+def _created() -> Column:
+    return E.created_at_ts(F.col("env.data.created_at")).alias("created")
 
 
 def _reparsed(firsts: DataFrame) -> DataFrame:
@@ -96,12 +127,8 @@ def enrich_stream(spark: SparkSession, source: str, rules: DataFrame, lexicon: D
                   max_files_per_trigger: int | None = None, seed: int = EN.LABEL_SEED) -> None:
     """Enrich rule-matched posts as they stream in; write rejects aside and insert new ids into the
     processed table, first write winning."""
-    rows = R.collect_rule_set(rules)
-
-    def batch_fn(firsts: DataFrame, batch_id: int) -> None:
-        posts = _reparsed(firsts)
-        kept = R.match_rules_expr(posts, rows) if rows is not None else R.match_rules_join(posts, rules)
-        texts = kept.select("post_id", "received_at", F.col("env.data.text").alias("text"))
+    def step(kept: DataFrame, batch_id: int) -> None:
+        texts = kept.select("post_id", "received_at", "text")
         enriched = S.stage(EN.with_reject_reason(EN.enrich(texts, "post_id", "text", lexicon, gazetteer, seed,
                                                            keep=("received_at",))),
                            f"{work}/enriched/batch_id={batch_id}")
@@ -110,7 +137,7 @@ def enrich_stream(spark: SparkSession, source: str, rules: DataFrame, lexicon: D
         good = EN.to_processed(enriched.filter(F.col("reject_reason").isNull()), keep=("received_at",))
         S.insert_processed(spark, table_path, good, f"{work}/inserted/batch_id={batch_id}", order="received_at")
 
-    _run_on_first_arrivals(spark, source, checkpoint, batch_fn, max_files_per_trigger)
+    _run_on_kept_posts(spark, source, rules, checkpoint, step, max_files_per_trigger, _text())
 
 
 def _changelog_sink(table: str):
@@ -119,26 +146,19 @@ def _changelog_sink(table: str):
     return batch_fn
 
 
-def _count_first_arrivals(spark: SparkSession, source: str, work: str, checkpoint: str, keys: list[str], count,
-                          max_files_per_trigger: int | None) -> DataFrame:
-    """Sum of ``count(posts)`` over the stream, where each post comes once, on its earliest line.
+def _counts_step(work: str, count):
+    """Write ``count(posts)`` of each micro-batch under its batch id.
 
-    As no post comes twice, the counts of the micro-batches add up; each is written under its batch id.
-    No watermark is involved, so a wrong date in one post cannot shut out the posts after it."""
+    As no post comes twice, the counts of the micro-batches add up. No watermark is involved, so a wrong
+    date in one post cannot shut out the posts after it."""
+    return lambda posts, batch_id: write_batch(count(posts), f"{work}/counts", batch_id)
 
-    def batch_fn(firsts: DataFrame, batch_id: int) -> None:
-        write_batch(count(_reparsed(firsts)), f"{work}/counts", batch_id)
 
-    _run_on_first_arrivals(spark, source, checkpoint, batch_fn, max_files_per_trigger)
+def _summed_counts(spark: SparkSession, work: str, *keys: str) -> DataFrame:
     return spark.read.parquet(f"{work}/counts").groupBy(*keys).agg(F.sum("posts").alias("posts"))
 
 
-def _kept(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Posts of a micro-batch that some rule keeps, with their creation time."""
-    return R.match_rules(posts, rules).withColumn("created", E.created_at_ts(F.col("env.data.created_at")))
-
-
-def _window_start() -> F.Column:
+def _window_start() -> Column:
     return F.window("created", "10 minutes")["start"].alias("window_start")
 
 
@@ -147,11 +167,12 @@ def rule_counts_windowed(spark: SparkSession, source: str, rules: DataFrame, wor
     """Distinct matched posts per rule and ten-minute window of creation time, admitting a post only
     when its first line arrived at most one hour after its creation."""
     def count(posts: DataFrame) -> DataFrame:
-        on_time = _kept(posts, rules).filter(F.col("received_at") <= F.col("created") + F.expr("INTERVAL 1 HOUR"))
+        on_time = posts.filter(F.col("received_at") <= F.col("created") + F.expr("INTERVAL 1 HOUR"))
         return (on_time.select("created", F.explode("rule_ids").alias("rule_id"))
                 .groupBy(_window_start(), "rule_id").agg(F.count("*").alias("posts")))
 
-    return _count_first_arrivals(spark, source, work, checkpoint, ["window_start", "rule_id"], count, max_files_per_trigger)
+    _run_on_kept_posts(spark, source, rules, checkpoint, _counts_step(work, count), max_files_per_trigger, _created())
+    return _summed_counts(spark, work, "window_start", "rule_id")
 
 
 def first_delivery(spark: SparkSession, source: str, work: str, checkpoint: str,
@@ -178,21 +199,22 @@ def author_rate_alerts(spark: SparkSession, source: str, work: str, checkpoint:
     """Authors with at least ``threshold`` distinct posts in a ten-minute window of creation time, each
     post judged on its earliest line."""
     def count(posts: DataFrame) -> DataFrame:
-        named = posts.select(F.col("env.data.author_id").alias("author_id"), E.created_at_ts(F.col("env.data.created_at")).alias("created"))
-        return (named.filter("created is not null and author_id is not null")
+        return (posts.filter("created is not null and author_id is not null")
                 .groupBy("author_id", _window_start()).agg(F.count("*").alias("posts")))
 
-    counts = _count_first_arrivals(spark, source, work, checkpoint, ["author_id", "window_start"], count, max_files_per_trigger)
-    return counts.filter(F.col("posts") >= threshold)
+    _run_on_first_arrivals(spark, source, checkpoint, _counts_step(work, count), max_files_per_trigger,
+                           (F.col("env.data.author_id").alias("author_id"), _created()))
+    return _summed_counts(spark, work, "author_id", "window_start").filter(F.col("posts") >= threshold)
 
 
 def window_counts(spark: SparkSession, source: str, rules: DataFrame, work: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Rule-matched posts per ten-minute window of creation time, each post counted once."""
     def count(posts: DataFrame) -> DataFrame:
-        return _kept(posts, rules).filter("created is not null").groupBy(_window_start()).agg(F.count("*").alias("posts"))
+        return posts.filter("created is not null").groupBy(_window_start()).agg(F.count("*").alias("posts"))
 
-    return _count_first_arrivals(spark, source, work, checkpoint, ["window_start"], count, max_files_per_trigger)
+    _run_on_kept_posts(spark, source, rules, checkpoint, _counts_step(work, count), max_files_per_trigger, _created())
+    return _summed_counts(spark, work, "window_start")
 
 
 def burst_alerts(counts: DataFrame, windows_back: int = 144, min_posts: int = 10, factor: float = 5.0) -> DataFrame:
@@ -280,21 +302,17 @@ def event_sessions(spark: SparkSession, source: str, rules: DataFrame, lexicon:
     :func:`merge_sessions`), so a late report that bridges two sessions merges them, and a batch
     costs in proportion to the sessions near its reports. The live sessions of the changelog are
     the result."""
-    rows = R.collect_rule_set(rules)
     gap_us = gap_minutes * 60 * 1_000_000
 
-    def batch_fn(firsts: DataFrame, batch_id: int) -> None:
-        parsed = _reparsed(firsts)
-        kept = R.match_rules_expr(parsed, rows) if rows is not None else R.match_rules_join(parsed, rules)
-        posts = kept.select("post_id", F.col("env.data.text").alias("text"),
-                            E.created_at_ts(F.col("env.data.created_at")).alias("created"))
+    def step(kept: DataFrame, batch_id: int) -> None:
+        posts = kept.select("post_id", "text", "created")
         reports = EN.accepted(EN.enrich(posts, "post_id", "text", lexicon, gazetteer, seed, keep=("created",))) \
             .filter(F.col("place_id").isNotNull() & F.col("created").isNotNull()) \
             .select(F.col("place_id").cast("bigint").alias("place_id"), "created", "ml_magnitude")
         staged = S.stage(reports, f"{work}/reports/batch_id={batch_id}")
         merge_sessions(spark, f"{work}/sessions", staged, batch_id, gap_us)
 
-    _run_on_first_arrivals(spark, source, checkpoint, batch_fn, max_files_per_trigger)
+    _run_on_kept_posts(spark, source, rules, checkpoint, step, max_files_per_trigger, _text(), _created())
     return _live_sessions(spark.read.parquet(f"{work}/sessions")).select(
         F.col("place_id").cast("bigint"), "session_start", "session_end", "reports", "max_magnitude")
 

@@ -45,21 +45,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def mark_unseen(valid: DataFrame) -> DataFrame:
+def mark_unseen(valid: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """A stream of valid lines (post_id, received_at, value) in which each post id that no earlier micro-batch
-    held has one more row, without a line. :func:`first_arrivals` reads its micro-batches.
+    held has one more row, without a line. :func:`first_arrivals` reads its micro-batches. ``lines`` may give
+    the same lines with more columns, read from the line, which are carried along.
 
     The state holds the seen ids alone, no lines, and is kept without Python, so each micro-batch costs in
     proportion to its own size."""
-    lines = valid.select("post_id", "received_at", "value")
-    unseen = valid.select("post_id").dropDuplicates(["post_id"]).select(
-        "post_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("string").alias("value"))
-    return lines.unionByName(unseen)
+    if lines is None:
+        lines = valid.select("post_id", "received_at", "value")
+    return lines.unionByName(valid.select("post_id").dropDuplicates(["post_id"]), allowMissingColumns=True)
 
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """The earliest line (ties: smaller value) of each post id that is new in a micro-batch of :func:`mark_unseen`."""
-    line = F.struct(F.col("received_at").isNull().alias("undated"), "received_at", "value")
+    carried = [c for c in batch.columns if c not in ("post_id", "received_at", "value")]
+    line = F.struct(F.col("received_at").isNull().alias("undated"), "received_at", "value", *carried)
     return (batch.groupBy("post_id").agg(F.min(F.when(F.col("value").isNotNull(), line)).alias("first"),
                                          F.bool_or(F.col("value").isNull()).alias("unseen"))
-            .filter("unseen").select("post_id", "first.received_at", "first.value"))
+            .filter("unseen").select("post_id", *[f"first.{c}" for c in ("received_at", "value", *carried)]))
