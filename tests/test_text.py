@@ -92,3 +92,9 @@ def test_placeholder_label_matches_md5_rule(spark):
 def test_normalize_text(spark):
     got = _one(spark, T.normalize_text, "RT @Quake_Bot1:  Big  QUAKE https://t.example/x now\n ")
     assert got == "big quake now"
+
+
+def test_mentions_are_taken_apart_once(spark):
+    """Each group of a pattern is extracted once, however often the date or time is built from it."""
+    groups = [str(parse(F.col("m"))).lower().count("regexp_extract(") for parse in (T.parse_date_mention, T.parse_time_mention)]
+    assert groups == [4 * 3, 4]
