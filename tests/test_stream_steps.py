@@ -154,3 +154,16 @@ def test_author_alerts_parse_no_line_again(spark, monkeypatch):
     _parse_no_line_again(monkeypatch)
     found = J.author_rate_alerts(spark, *_feed_of_a_burst(spark, "test-authors")).collect()
     assert [(r["author_id"], str(r["window_start"]), r["posts"]) for r in found] == [("1", "2023-01-17 05:00:00", 6)]
+
+
+def test_sessions_parse_no_line_again(spark, monkeypatch):
+    _parse_no_line_again(monkeypatch)
+    source, work, checkpoint = _feed_of_a_burst(spark, "test-session-stream")
+    _batch(spark, [("2023-01-17 06:00:00", _line(str(i), "earthquake in Arki M4.5", created=f"2023-01-17T0{i}:30:00.000Z")) for i in (7, 8)]) \
+        .write.mode("append").parquet(source)
+    lexicon = spark.createDataFrame([("Arki", "GPE")], "term string, label string")
+    gazetteer = spark.createDataFrame([(3, "Arki", "1.5", "2.5")], "place_id bigint, name string, lat string, lng string").selectExpr(
+        "*", "string(null) region", "string(null) country", "bigint(null) population")
+    found = J.event_sessions(spark, source, _rules(spark), lexicon, gazetteer, work, checkpoint).collect()
+    assert sorted((r["place_id"], str(r["session_start"]), r["reports"], str(r["max_magnitude"])) for r in found) == [
+        (3, "2023-01-17 07:30:00", 1, "4.5"), (3, "2023-01-17 08:30:00", 1, "4.5")]
