@@ -167,3 +167,10 @@ def test_sessions_parse_no_line_again(spark, monkeypatch):
     found = J.event_sessions(spark, source, _rules(spark), lexicon, gazetteer, work, checkpoint).collect()
     assert sorted((r["place_id"], str(r["session_start"]), r["reports"], str(r["max_magnitude"])) for r in found) == [
         (3, "2023-01-17 07:30:00", 1, "4.5"), (3, "2023-01-17 08:30:00", 1, "4.5")]
+
+
+def test_window_counts_parse_no_line_again(spark, monkeypatch):
+    _parse_no_line_again(monkeypatch)
+    source, work, checkpoint = _feed_of_a_burst(spark, "test-window-counts")
+    found = J.window_counts(spark, source, _rules(spark), work, checkpoint).collect()
+    assert [(str(r["window_start"]), r["posts"]) for r in found] == [("2023-01-17 05:00:00", 5)]
