@@ -3,6 +3,7 @@ ignored, late posts kept, and a real file stream stopped and restarted."""
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tremorflow.operators import feed as FD
@@ -174,3 +175,15 @@ def test_window_counts_parse_no_line_again(spark, monkeypatch):
     source, work, checkpoint = _feed_of_a_burst(spark, "test-window-counts")
     found = J.window_counts(spark, source, _rules(spark), work, checkpoint).collect()
     assert [(str(r["window_start"]), r["posts"]) for r in found] == [("2023-01-17 05:00:00", 5)]
+
+
+@pytest.mark.parametrize("inline", [True, False])
+def test_rule_counts_parse_no_line_again(spark, monkeypatch, inline):
+    """Large rule sets are joined to the micro-batch, which does need the parsed lines; the counts are the same."""
+    if inline:
+        _parse_no_line_again(monkeypatch)
+    else:
+        monkeypatch.setattr(R, "collect_rule_set", lambda rules: None)
+    source, work, checkpoint = _feed_of_a_burst(spark, "test-rule-counts")
+    found = J.rule_counts_windowed(spark, source, _rules(spark), work, checkpoint).collect()
+    assert [(str(r["window_start"]), r["rule_id"], r["posts"]) for r in found] == [("2023-01-17 05:00:00", 1, 5)]
